@@ -497,3 +497,150 @@ def replay_from_offsets_job(spark: SparkSession, root: str) -> DataFrame:
 def retention_window_job(spark: SparkSession, root: str,
                          now: str = "2026-03-30 00:00:00", keep_hours: float = 72) -> DataFrame:
     return retention_window(_tables(spark, root).truck_feed, now, keep_hours)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the reports return, for checking
+# --------------------------------------------------------------------------
+
+def _sql_strip(x: str) -> str:
+    return f"regexp_replace({x}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+
+
+def _sql_int(x: str) -> str:
+    s = _sql_strip(x)
+    return f"CASE WHEN regexp_matches({s}, '^[+-]?[0-9]+$') THEN TRY_CAST({s} AS INTEGER) END"
+
+
+def _sql_double(x: str) -> str:
+    s = _sql_strip(x)
+    return (f"CASE WHEN regexp_matches({s}, '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
+            f"THEN TRY_CAST({s} AS DOUBLE) END")
+
+
+# Accepted events: unique records whose message splits into exactly eight fields.
+ACCEPTED_EVENTS_SQL = f"""
+WITH recs AS (SELECT DISTINCT * FROM truck_feed),
+split AS (SELECT *, string_split(value, ',') AS f FROM recs WHERE value IS NOT NULL),
+accepted AS (
+  SELECT kafka_partition, kafka_offset, kafka_ts, msg_key,
+         {_sql_int('f[1]')} AS driver_id, {_sql_int('f[2]')} AS truck_id, f[3] AS event_type,
+         {_sql_double('f[4]')} AS longitude, {_sql_double('f[5]')} AS latitude,
+         f[4] AS longitude_text, f[5] AS latitude_text, f[6] AS route_name,
+         f[7] AS event_time_text, try_strptime(f[7], '%Y-%m-%d %H:%M:%S') AS event_time,
+         {_sql_double('f[8]')} AS miles
+  FROM split WHERE len(f) = 8),
+violations AS (SELECT * FROM accepted WHERE event_type IS DISTINCT FROM 'Perfect Driving'),
+totals AS (SELECT driver_id, CAST(sum(hours) AS BIGINT) AS total_hours,
+                  CAST(sum(miles) AS BIGINT) AS total_miles
+           FROM driver_weeks GROUP BY driver_id),
+drivers AS (SELECT DISTINCT * FROM truck_drivers)
+"""
+
+FLEET_VIOLATION_DETAILS_SQL = ACCEPTED_EVENTS_SQL + """
+SELECT v.driver_id, d.name, d.location, d.certified, v.truck_id, v.event_type,
+       t.total_hours, t.total_miles, count(*) AS number_of_events,
+       CAST(trunc(sum(v.miles)) AS INTEGER) AS current_miles,
+       CAST(trunc(sum(v.miles) / count(*)) AS INTEGER) AS avg_driven
+FROM violations v JOIN totals t ON v.driver_id = t.driver_id
+LEFT JOIN drivers d ON v.driver_id = d.driver_id
+GROUP BY v.driver_id, d.name, d.location, d.certified, v.truck_id, v.event_type,
+         t.total_hours, t.total_miles
+"""
+
+FLEET_VIOLATIONS_SQL = ACCEPTED_EVENTS_SQL + """
+SELECT DISTINCT driver_id, truck_id, event_type, route_name, event_time_text AS event_time
+FROM violations
+"""
+
+FLEET_VIOLATION_COUNTS_SQL = ACCEPTED_EVENTS_SQL + """
+SELECT v.driver_id, v.truck_id, v.event_type, t.total_hours, t.total_miles, count(*) AS events
+FROM violations v JOIN totals t ON v.driver_id = t.driver_id
+GROUP BY ALL
+"""
+
+FLEET_GEO_EVENTS_SQL = ACCEPTED_EVENTS_SQL + """
+SELECT DISTINCT v.driver_id, v.truck_id, v.event_type, v.longitude, v.latitude,
+       CASE WHEN v.latitude_text <> '' AND v.longitude_text <> ''
+            THEN v.latitude_text || ',' || v.longitude_text END AS location,
+       d.name AS driver_name, v.route_name, v.event_time
+FROM violations v JOIN drivers d ON v.driver_id = d.driver_id
+"""
+
+FLEET_DRIVER_PAY_SQL = """
+WITH w AS (SELECT driver_id, week, CAST(sum(hours) AS BIGINT) AS hours,
+                  CAST(sum(miles) AS BIGINT) AS miles FROM driver_weeks GROUP BY ALL),
+d AS (SELECT DISTINCT * FROM truck_drivers)
+SELECT w.driver_id, d.name, d.certified, d.wage, w.week, w.hours, w.miles,
+       CASE WHEN d.certified = 'Y' THEN w.hours * 25.0 ELSE w.miles * 0.5 END AS pay
+FROM w JOIN d ON w.driver_id = d.driver_id
+"""
+
+DRIVER_TIMESHEET_TOTALS_SQL = """
+SELECT driver_id, CAST(sum(hours) AS BIGINT) AS total_hours, CAST(sum(miles) AS BIGINT) AS total_miles,
+       count(DISTINCT week) AS weeks_reported
+FROM driver_weeks GROUP BY driver_id
+"""
+
+FLEET_FEED_REJECTS_SQL = """
+SELECT DISTINCT kafka_partition, kafka_offset, value,
+       CASE WHEN value IS NOT NULL THEN len(string_split(value, ',')) END AS field_count,
+       CASE WHEN value IS NULL THEN 'null_value' ELSE 'wrong_field_count' END AS reason
+FROM truck_feed WHERE value IS NULL OR len(string_split(value, ',')) <> 8
+"""
+
+FLEET_DRIVER_COVERAGE_SQL = ACCEPTED_EVENTS_SQL + """
+, ids AS (SELECT driver_id FROM truck_drivers UNION SELECT driver_id FROM driver_weeks
+          UNION SELECT driver_id FROM accepted)
+SELECT i.driver_id,
+       i.driver_id IN (SELECT driver_id FROM truck_drivers WHERE driver_id IS NOT NULL) AS in_master,
+       i.driver_id IN (SELECT driver_id FROM driver_weeks WHERE driver_id IS NOT NULL) AS has_timesheet,
+       (SELECT count(*) FROM accepted a WHERE a.driver_id = i.driver_id) AS events
+FROM ids i WHERE i.driver_id IS NOT NULL
+"""
+
+CERTIFIED_DRIVER_VIOLATIONS_SQL = ACCEPTED_EVENTS_SQL + """
+SELECT kafka_partition, kafka_offset, driver_id, event_type, event_time_text AS event_time
+FROM violations WHERE driver_id IN (SELECT driver_id FROM truck_drivers WHERE certified = 'Y')
+"""
+
+UNKNOWN_DRIVER_EVENTS_SQL = ACCEPTED_EVENTS_SQL + """
+SELECT kafka_partition, kafka_offset, driver_id, event_type, event_time_text AS event_time
+FROM accepted a WHERE NOT EXISTS (SELECT 1 FROM truck_drivers d WHERE d.driver_id = a.driver_id)
+"""
+
+DRIVER_VIOLATION_RATE_SQL = ACCEPTED_EVENTS_SQL + """
+, vc AS (SELECT driver_id, count(*) AS n FROM violations GROUP BY driver_id)
+SELECT t.driver_id, t.total_miles, coalesce(vc.n, 0) AS violations,
+       CASE WHEN t.total_miles <> 0 THEN coalesce(vc.n, 0) * 1000.0 / t.total_miles END AS rate
+FROM totals t LEFT JOIN vc ON t.driver_id = vc.driver_id
+"""
+
+DAILY_ROUTE_VIOLATIONS_SQL = ACCEPTED_EVENTS_SQL + """
+SELECT route_name, CAST(event_time AS DATE) AS day, event_type, count(*) AS violations,
+       count(DISTINCT driver_id) AS drivers
+FROM violations WHERE event_time IS NOT NULL GROUP BY ALL
+"""
+
+LATE_EVENT_REPORT_SQL = ACCEPTED_EVENTS_SQL + """
+, d AS (SELECT CAST(event_time AS DATE) AS day,
+               epoch_us(kafka_ts) - epoch_us(CAST(event_time AS TIMESTAMPTZ)) AS delay
+        FROM accepted WHERE event_time IS NOT NULL)
+SELECT day, count(*) AS events, count(*) FILTER (WHERE delay > 60000000) AS late,
+       count(*) FILTER (WHERE delay > 3600000000) AS very_late,
+       CAST(floor(max(delay) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM d GROUP BY day
+"""
+
+DISTINCT_TRUCKS_PER_ROUTE_SQL = ACCEPTED_EVENTS_SQL + """
+SELECT route_name, count(DISTINCT truck_id) AS trucks FROM accepted
+WHERE route_name IS NOT NULL GROUP BY route_name
+"""
+
+FEED_REPLAY_FROM_OFFSETS_SQL = """
+SELECT DISTINCT * FROM truck_feed WHERE kafka_partition BETWEEN 0 AND 3 AND kafka_offset >= 0
+"""
+
+FEED_RETENTION_WINDOW_SQL = """
+SELECT * FROM truck_feed WHERE kafka_ts >= TIMESTAMPTZ '2026-03-30 00:00:00+00' - INTERVAL 72 HOUR
+"""
