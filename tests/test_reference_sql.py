@@ -2,10 +2,10 @@
 
 import pytest
 
-from tidewater.plans import fleet
+from tidewater.plans import documents, fleet, insurance, quotes, retail, social, transactions, weblog
 
 from .compare import assert_same
-from .conftest import DATA_DIR, data
+from .conftest import data
 
 CASES = [
     (fleet.fleet_violation_details_job, fleet.FLEET_VIOLATION_DETAILS_SQL),
@@ -32,3 +32,48 @@ CASES = [
 def test_matches_reference_sql(spark, job, sql, folder):
     root = data(folder)
     assert_same(job(spark, root), root, sql)
+
+
+MORE = [
+    (transactions.txn_ingest_job, transactions.TXN_INGEST_SQL),
+    (transactions.txn_city_stats_job, transactions.TXN_CITY_STATS_SQL),
+    (transactions.txn_type_counts_job, transactions.TXN_TYPE_COUNTS_SQL),
+    (transactions.txn_amount_moments_job, transactions.TXN_AMOUNT_MOMENTS_SQL),
+    (transactions.cash_sales_report_job, transactions.CASH_SALES_REPORT_SQL),
+    (transactions.txn_customer_join_job, transactions.TXN_CUSTOMER_JOIN_SQL),
+    (transactions.txn_fee_lookup_job, transactions.TXN_FEE_LOOKUP_SQL),
+    (transactions.txn_exercise_or_jump_job, transactions.TXN_EXERCISE_OR_JUMP_SQL),
+    (transactions.txn_without_credit_job, transactions.TXN_WITHOUT_CREDIT_SQL),
+    (transactions.customer_age_groups_job, transactions.CUSTOMER_AGE_GROUPS_SQL),
+    (transactions.customer_profession_stats_job, transactions.CUSTOMER_PROFESSION_STATS_SQL),
+    (insurance.insurance_reconcile_counts_job, insurance.INSURANCE_RECONCILE_COUNTS_SQL),
+    (insurance.insurance_cleanse_job, insurance.INSURANCE_CLEANSE_SQL),
+    (insurance.insurance_duplicate_count_job, insurance.INSURANCE_DUPLICATE_COUNT_SQL),
+    (insurance.insurance_feed_overlap_job, insurance.INSURANCE_FEED_OVERLAP_SQL),
+    (insurance.insurance_feed_a_only_job, insurance.INSURANCE_FEED_A_ONLY_SQL),
+    (quotes.scd1_merge_job, quotes.SCD1_MERGE_SQL),
+    (quotes.scd1_replay_job, quotes.SCD1_REPLAY_LOADS_SQL),
+    (quotes.quote_key_range_scan_job, quotes.QUOTE_KEY_RANGE_SCAN_SQL),
+    (quotes.quote_snapshot_as_of_job, quotes.QUOTE_SNAPSHOT_AS_OF_SQL),
+    (quotes.quote_recent_versions_job, quotes.QUOTE_RECENT_VERSIONS_SQL),
+    (retail.retail_top_products_job, retail.RETAIL_TOP_PRODUCTS_SQL),
+    (retail.retail_product_line_sales_job, retail.RETAIL_PRODUCT_LINE_SALES_SQL),
+    (retail.retail_customer_tax_job, retail.RETAIL_CUSTOMER_TAX_SQL),
+    (retail.retail_credit_ratio_job, retail.RETAIL_CREDIT_RATIO_SQL),
+    (retail.retail_payment_export_job, retail.RETAIL_PAYMENT_EXPORT_SQL),
+    (weblog.top_ips_job, weblog.TOP_IPS_SQL),
+    (weblog.top_ips_by_octet_job, weblog.TOP_IPS_BY_OCTET_SQL),
+    (social.changelog_apply_deletes_job, social.CHANGELOG_APPLY_DELETES_SQL),
+    (social.changelog_snapshot_job, social.CHANGELOG_SNAPSHOT_SQL),
+    (social.follow_relations_job, social.FOLLOW_RELATIONS_SQL),
+    (social.tweet_digest_job, social.TWEET_DIGEST_SQL),
+    (documents.long_lines_job, documents.LONG_LINES_SQL),
+    (documents.term_frequencies_job, documents.TERM_FREQUENCIES_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_more_jobs_match_reference_sql(spark, job, sql, folder):
+    root = data(folder)
+    assert_same(job(spark, root), root, sql)

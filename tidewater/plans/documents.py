@@ -96,3 +96,21 @@ def longest_token_job(spark: SparkSession, root: str) -> DataFrame:
 
 def long_lines_job(spark: SparkSession, root: str) -> DataFrame:
     return long_lines(_docs(spark, root))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the jobs return, for checking
+# --------------------------------------------------------------------------
+
+LONG_LINES_SQL = """
+WITH l AS (SELECT doc_id, generate_subscripts(string_split(text, chr(10)), 1) AS line_no,
+                  unnest(string_split(text, chr(10))) AS line FROM documents),
+m AS (SELECT doc_id, CAST(line_no AS INTEGER) AS line_no, CAST(length(line) AS INTEGER) AS length,
+             CAST(max(length(line)) OVER (PARTITION BY doc_id) AS INTEGER) AS max_length FROM l)
+SELECT * FROM m WHERE length > 80
+"""
+
+TERM_FREQUENCIES_SQL = """
+WITH t AS (SELECT unnest(regexp_split_to_array(lower(text), '[ ,!.]+')) AS term FROM documents)
+SELECT term, count(*) AS count FROM t WHERE term <> '' GROUP BY term
+"""

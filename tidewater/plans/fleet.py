@@ -644,3 +644,13 @@ SELECT DISTINCT * FROM truck_feed WHERE kafka_partition BETWEEN 0 AND 3 AND kafk
 FEED_RETENTION_WINDOW_SQL = """
 SELECT * FROM truck_feed WHERE kafka_ts >= TIMESTAMPTZ '2026-03-30 00:00:00+00' - INTERVAL 72 HOUR
 """
+
+# The streaming fleet job's final result: per (driver, truck, type) among violations of
+# drivers with a timesheet, the driver's attributes, the record count and summed miles.
+FLEET_EVENT_STREAM_SQL = ACCEPTED_EVENTS_SQL + """
+SELECT v.driver_id, v.truck_id, v.event_type, d.name, d.location, d.certified,
+       count(*) AS number_of_events, sum(v.miles) AS event_miles
+FROM violations v LEFT JOIN drivers d ON v.driver_id = d.driver_id
+WHERE v.driver_id IN (SELECT driver_id FROM driver_weeks)
+GROUP BY v.driver_id, v.truck_id, v.event_type, d.name, d.location, d.certified
+"""

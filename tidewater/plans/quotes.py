@@ -158,3 +158,41 @@ def quote_key_range_scan_job(spark: SparkSession, root: str) -> DataFrame:
 
 def quote_wide_by_load_job(spark: SparkSession, root: str) -> DataFrame:
     return wide_by_load(_loads(spark, root))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the jobs return, for checking
+# --------------------------------------------------------------------------
+
+SCD1_MERGE_SQL = """
+WITH h AS (SELECT id, exchang, company, quote_date, value FROM quote_loads WHERE load_no = 0),
+i AS (SELECT id, exchang, company, quote_date, value FROM quote_loads WHERE load_no = 1)
+SELECT * FROM h WHERE id IS NULL OR id NOT IN (SELECT id FROM i WHERE id IS NOT NULL)
+UNION ALL SELECT * FROM i
+"""
+
+SCD1_REPLAY_LOADS_SQL = """
+SELECT id, exchang, company, quote_date, value FROM quote_loads q
+WHERE id IS NULL OR load_no = (SELECT max(load_no) FROM quote_loads m WHERE m.id = q.id)
+"""
+
+QUOTE_KEY_RANGE_SCAN_SQL = """
+SELECT id, load_no, quote_date, value FROM quote_loads WHERE id >= 1 AND id < 1001
+"""
+
+QUOTE_SNAPSHOT_AS_OF_SQL = """
+SELECT load_no, id, exchang, company, quote_date, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY quote_date DESC, load_no DESC,
+         value DESC NULLS LAST, company DESC NULLS LAST, exchang DESC NULLS LAST) AS r
+  FROM quote_loads WHERE id IS NOT NULL AND quote_date <= DATE '2026-02-28') WHERE r = 1
+"""
+
+QUOTE_RECENT_VERSIONS_SQL = """
+WITH d AS (SELECT DISTINCT load_no, id, exchang, company, quote_date, value FROM quote_loads
+           WHERE id IS NOT NULL),
+r AS (SELECT *, row_number() OVER w AS recency, lead(value) OVER w AS previous_value FROM d
+      WINDOW w AS (PARTITION BY id ORDER BY load_no DESC, quote_date DESC, value DESC NULLS LAST,
+                   company DESC NULLS LAST, exchang DESC NULLS LAST))
+SELECT id, CAST(recency AS INTEGER) AS recency, load_no, quote_date, value, previous_value
+FROM r WHERE recency <= 3
+"""

@@ -218,3 +218,48 @@ def retail_customer_tax_job(spark: SparkSession, root: str) -> DataFrame:
 
 def retail_credit_ratio_job(spark: SparkSession, root: str) -> DataFrame:
     return credit_ratio(_tables(spark, root).shop_payments)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the jobs return, for checking
+# --------------------------------------------------------------------------
+
+RETAIL_TOP_PRODUCTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY units DESC, product_code) AS INTEGER) AS rank,
+       product_code, product_name, units
+FROM (SELECT product_code, max(product_name) AS product_name,
+             CAST(sum(quantity_ordered) AS BIGINT) AS units FROM shop_order_lines GROUP BY 1)
+ORDER BY units DESC, product_code LIMIT 10
+"""
+
+RETAIL_PRODUCT_LINE_SALES_SQL = """
+SELECT product_line, strftime(order_date, '%Y-%m') AS month,
+       CAST(sum(quantity_ordered * price_each) AS DECIMAL(38,2)) AS revenue,
+       CAST(sum(quantity_ordered) AS BIGINT) AS units, count(DISTINCT order_number) AS orders
+FROM shop_order_lines GROUP BY ALL
+"""
+
+RETAIL_CUSTOMER_TAX_SQL = """
+WITH t AS (SELECT customer_number, CAST(sum(amount) AS DECIMAL(38,2)) AS total
+           FROM shop_payments GROUP BY 1)
+SELECT customer_number, total,
+       CAST(0.10 * greatest(least(total, 400000) - 300000, 0)
+          + 0.20 * greatest(least(total, 500000) - 400000, 0)
+          + 0.30 * greatest(total - 500000, 0) AS DECIMAL(38,2)) AS tax
+FROM t
+"""
+
+RETAIL_CREDIT_RATIO_SQL = """
+WITH t AS (SELECT customer_number, max(customer_name) AS customer_name,
+                  CAST(sum(amount) AS DECIMAL(38,2)) AS total, max(credit_limit) AS credit_limit
+           FROM shop_payments GROUP BY 1)
+SELECT customer_number, customer_name, total, credit_limit,
+       CAST(total AS DOUBLE) / CAST(credit_limit AS DOUBLE) AS ratio
+FROM t WHERE credit_limit <> 0 AND CAST(total AS DOUBLE) / CAST(credit_limit AS DOUBLE) > 1.0
+"""
+
+RETAIL_PAYMENT_EXPORT_SQL = """
+SELECT CAST(customer_number AS VARCHAR) || '~' || check_number || '~' || CAST(credit_limit AS VARCHAR)
+       || '$' || CAST(amount AS VARCHAR) || '~' || strftime(payment_date, '%Y-%m-%d') AS line
+FROM shop_payments
+"""

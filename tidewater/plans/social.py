@@ -161,3 +161,48 @@ def build_timelines_job(spark: SparkSession, root: str) -> DataFrame:
 
 def tweet_digest_job(spark: SparkSession, root: str) -> DataFrame:
     return max_favourites_per_place(tweets_from_events(_events(spark, root)))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the jobs return, for checking
+# --------------------------------------------------------------------------
+
+CHANGE_LOG_SQL = """
+WITH w AS (SELECT CAST(user_id AS VARCHAR) AS row_key, event_type AS qualifier, event_id AS version,
+                  CASE WHEN event_id % 97 = 0 THEN 'delete_row' WHEN event_id % 50 = 0 THEN 'delete_column'
+                       ELSE 'put' END AS op, props AS value
+           FROM (SELECT DISTINCT * FROM events)
+           WHERE user_id IS NOT NULL AND event_type IS NOT NULL AND event_id IS NOT NULL),
+alive AS (SELECT DISTINCT row_key, qualifier, version, value FROM w p WHERE op = 'put'
+  AND NOT EXISTS (SELECT 1 FROM w d WHERE d.op = 'delete_row' AND d.row_key = p.row_key
+                  AND d.version >= p.version)
+  AND NOT EXISTS (SELECT 1 FROM w d WHERE d.op = 'delete_column' AND d.row_key = p.row_key
+                  AND d.qualifier = p.qualifier AND d.version >= p.version))
+"""
+
+CHANGELOG_APPLY_DELETES_SQL = CHANGE_LOG_SQL + "SELECT * FROM alive"
+
+CHANGELOG_SNAPSHOT_SQL = CHANGE_LOG_SQL + """
+SELECT row_key, qualifier, version, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key, qualifier
+                               ORDER BY version DESC, value DESC NULLS LAST) AS r FROM alive)
+WHERE r = 1
+"""
+
+FOLLOW_RELATIONS_SQL = """
+WITH e AS (SELECT DISTINCT user_id AS follower,
+                  TRY_CAST(json_extract_string(props, '$.k') AS BIGINT) AS followee FROM events),
+edges AS (SELECT * FROM e WHERE follower IS NOT NULL AND followee IS NOT NULL AND follower <> followee),
+users AS (SELECT follower AS user_id FROM edges UNION SELECT followee FROM edges)
+SELECT u.user_id,
+       (SELECT count(*) FROM edges WHERE follower = u.user_id) AS following,
+       (SELECT count(*) FROM edges WHERE followee = u.user_id) AS followers,
+       (SELECT count(*) FROM edges a JOIN edges b ON a.followee = b.follower AND b.followee = a.follower
+        WHERE a.follower = u.user_id) AS mutual
+FROM users u
+"""
+
+TWEET_DIGEST_SQL = """
+SELECT event_type AS place, CAST(max(CAST(trunc(value) AS INTEGER)) AS BIGINT) AS retweets
+FROM events GROUP BY event_type
+"""

@@ -300,3 +300,96 @@ def customer_age_groups_job(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_profession_stats_job(spark: SparkSession, root: str) -> DataFrame:
     return customer_profession_stats(_lines(spark, root))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the jobs return, for checking
+# --------------------------------------------------------------------------
+
+_STRIP = "regexp_replace({x}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+
+
+def _sql_num(x: str, typ: str, pattern: str) -> str:
+    s = _STRIP.format(x=x)
+    return f"CASE WHEN regexp_matches({s}, '{pattern}') THEN TRY_CAST({s} AS {typ}) END"
+
+
+_INT_RE = "^[+-]?[0-9]+$"
+_DEC_RE = "^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+# Valid transaction lines (nine fields) and customer lines (five fields).
+TRANSACTIONS_SQL = f"""
+WITH t0 AS (SELECT file_name, line_no, value, string_split(value, ',') AS f FROM txn_lines
+            WHERE starts_with(file_name, 'txns/')),
+txns AS (SELECT file_name, line_no, f[1] AS txnid, f[2] AS dt, f[3] AS cid, f[4] AS amt,
+                f[5] AS category, f[6] AS product, f[7] AS city, f[8] AS state, f[9] AS transtype,
+                {_sql_num('f[4]', 'DOUBLE', _DEC_RE)} AS amount
+         FROM t0 WHERE len(f) = 9),
+c0 AS (SELECT file_name, line_no, string_split(value, ',') AS f FROM txn_lines
+       WHERE starts_with(file_name, 'custs/')),
+custs AS (SELECT file_name, line_no, {_sql_num('f[1]', 'BIGINT', _INT_RE)} AS custid, f[2] AS fname,
+                 f[3] AS lname, {_sql_num('f[4]', 'INTEGER', _INT_RE)} AS age, f[5] AS profession
+          FROM c0 WHERE len(f) = 5)
+"""
+
+TXN_INGEST_SQL = TRANSACTIONS_SQL + f"""
+SELECT file_name, line_no, {_sql_num('txnid', 'BIGINT', _INT_RE)} AS txnid,
+       CAST(try_strptime(dt, '%m-%d-%Y') AS DATE) AS dt, {_sql_num('cid', 'BIGINT', _INT_RE)} AS cid,
+       amount, category, product, city, state, transtype
+FROM txns
+"""
+
+TXN_CITY_STATS_SQL = TRANSACTIONS_SQL + """
+SELECT city, count(*) AS txns, sum(amount) AS total, min(amount) AS min_amount,
+       max(amount) AS max_amount FROM txns GROUP BY city
+"""
+
+TXN_TYPE_COUNTS_SQL = TRANSACTIONS_SQL + "SELECT transtype, count(*) AS txns FROM txns GROUP BY transtype"
+
+TXN_AMOUNT_MOMENTS_SQL = TRANSACTIONS_SQL + """
+SELECT count(amount) AS n, sum(amount) AS total, sum(amount * amount) AS sum_of_squares,
+       avg(amount) AS mean, min(amount) AS min, max(amount) AS max FROM txns
+"""
+
+CASH_SALES_REPORT_SQL = TRANSACTIONS_SQL + """
+SELECT sum(amount) AS total, max(amount) AS max, min(amount) AS min, count(amount) AS count,
+       avg(amount) AS mean
+FROM txns WHERE state = 'California' AND transtype = 'cash' AND amount IS NOT NULL
+"""
+
+TXN_CUSTOMER_JOIN_SQL = TRANSACTIONS_SQL + f"""
+SELECT c.custid, c.profession, t.amount, t.transtype
+FROM txns t JOIN custs c ON c.custid = {_sql_num('t.cid', 'BIGINT', _INT_RE)}
+"""
+
+TXN_FEE_LOOKUP_SQL = TRANSACTIONS_SQL + """
+, fees AS (SELECT * FROM (VALUES ('credit', 2), ('cash', 1)) AS v(transtype, fee))
+SELECT t.file_name, t.line_no, t.txnid, t.amount, t.transtype, CAST(fees.fee AS INTEGER) AS fee,
+       t.amount + fees.fee AS total
+FROM txns t LEFT JOIN fees ON t.transtype = fees.transtype
+"""
+
+TXN_EXERCISE_OR_JUMP_SQL = """
+SELECT file_name, line_no, f[5] AS category, f[6] AS product
+FROM (SELECT *, string_split(value, ',') AS f FROM txn_lines WHERE starts_with(file_name, 'txns/'))
+WHERE len(f) >= 6 AND (contains(upper(f[5]), 'EXERCISE') OR starts_with(upper(f[6]), 'JUMP'))
+"""
+
+TXN_WITHOUT_CREDIT_SQL = """
+SELECT file_name, line_no, value FROM txn_lines
+WHERE starts_with(file_name, 'txns/') AND NOT list_contains(string_split(value, ','), 'credit')
+"""
+
+CUSTOMER_AGE_GROUPS_SQL = TRANSACTIONS_SQL + f"""
+SELECT file_name, line_no, custid, fname, lname,
+       CASE WHEN age < 40 THEN 'Middle Aged' ELSE 'Old Age' END AS agegrp,
+       coalesce(contains(profession, 'Pilot'), false) AS pilot,
+       upper({_STRIP.format(x='profession')}) AS profession_upper
+FROM custs
+"""
+
+CUSTOMER_PROFESSION_STATS_SQL = TRANSACTIONS_SQL + """
+SELECT profession, max(age) AS max_age, min(age) AS min_age,
+       count(*) FILTER (WHERE age > 50 AND custid IS NOT NULL) AS over_50
+FROM custs GROUP BY profession
+"""
