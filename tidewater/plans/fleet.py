@@ -499,6 +499,10 @@ def retention_window_job(spark: SparkSession, root: str,
     return retention_window(_tables(spark, root).truck_feed, now, keep_hours)
 
 
+def fleet_feed_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    return feed_counts(_tables(spark, root).truck_feed)
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what the reports return, for checking
 # --------------------------------------------------------------------------
@@ -654,3 +658,4 @@ FROM violations v LEFT JOIN drivers d ON v.driver_id = d.driver_id
 WHERE v.driver_id IN (SELECT driver_id FROM driver_weeks)
 GROUP BY v.driver_id, v.truck_id, v.event_type, d.name, d.location, d.certified
 """
+

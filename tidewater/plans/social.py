@@ -163,6 +163,9 @@ def tweet_digest_job(spark: SparkSession, root: str) -> DataFrame:
     return max_favourites_per_place(tweets_from_events(_events(spark, root)))
 
 
+def tweet_documents_job(spark: SparkSession, root: str) -> DataFrame:
+    return tweet_documents(tweets_from_events(_events(spark, root)))
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what the jobs return, for checking
 # --------------------------------------------------------------------------

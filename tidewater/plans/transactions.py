@@ -302,6 +302,13 @@ def customer_profession_stats_job(spark: SparkSession, root: str) -> DataFrame:
     return customer_profession_stats(_lines(spark, root))
 
 
+def txn_rejects_job(spark: SparkSession, root: str) -> DataFrame:
+    return txn_rejects(_lines(spark, root))
+
+
+def txn_dialect_dropped_job(spark: SparkSession, root: str) -> DataFrame:
+    return txn_dialect_dropped(_lines(spark, root))
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what the jobs return, for checking
 # --------------------------------------------------------------------------
