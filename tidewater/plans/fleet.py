@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import columns as C
-from tidewater.operators.aggregates import distinct_count_by
 from tidewater.session import ensure_utc
 from tidewater.sources.tables import Tables
 
@@ -292,24 +291,20 @@ def driver_event_mix(events: DataFrame) -> DataFrame:
 
 
 def driver_route_sets(events: DataFrame) -> DataFrame:
-    """Per driver the sorted routes driven, with violations, and clean."""
-    e = events.where(F.col("driver_id").isNotNull() & F.col("route_name").isNotNull())
+    """Per driver the sorted routes driven, with violations, and clean.
+
+    Two aggregations: (driver, route) pairs with a violation flag, then per
+    driver.  ``collect_list`` skips null routes, so a driver whose events
+    have no route still gets a row with empty arrays.
+    """
+    e = events.where(F.col("driver_id").isNotNull())
     is_violation = ~F.col("event_type").eqNullSafe(F.lit(NORMAL_EVENT))
-    per_route = e.groupBy("driver_id", "route_name").agg(
-        F.max(is_violation.cast("int")).alias("v")
-    )
+    per_route = e.groupBy("driver_id", "route_name").agg(F.max(is_violation.cast("int")).alias("v"))
     grouped = per_route.groupBy("driver_id").agg(
         F.array_sort(F.collect_list("route_name")).alias("routes"),
         F.array_sort(F.collect_list(F.when(F.col("v") == 1, F.col("route_name")))).alias("violation_routes"),
     )
-    drivers = events.where(F.col("driver_id").isNotNull()).select("driver_id").distinct()
-    empty = F.array().cast("array<string>")
-    out = drivers.join(grouped, "driver_id", "left").select(
-        "driver_id",
-        F.coalesce("routes", empty).alias("routes"),
-        F.coalesce("violation_routes", empty).alias("violation_routes"),
-    )
-    return out.select(
+    return grouped.select(
         "driver_id", "routes", "violation_routes",
         F.array_sort(F.array_except("routes", "violation_routes")).alias("clean_routes"),
         F.size("routes").alias("n_routes"),
@@ -320,14 +315,11 @@ def distinct_trucks_per_route(events: DataFrame) -> DataFrame:
     """Distinct trucks per route.
 
     The (route, truck) pairs are few, so the count is exact at the cost of a
-    partial aggregation; exact counts satisfy any error bound.
+    partial aggregation; exact counts satisfy any error bound.  ``count``
+    skips the null truck, so a route seen only without a truck counts 0.
     """
-    e = events.where(F.col("route_name").isNotNull())
-    counted = distinct_count_by(e, ["route_name"], "truck_id", "trucks")
-    routes = e.select("route_name").distinct()
-    return routes.join(counted, "route_name", "left").select(
-        "route_name", F.coalesce("trucks", F.lit(0)).cast("bigint").alias("trucks")
-    )
+    pairs = events.where(F.col("route_name").isNotNull()).select("route_name", "truck_id").distinct()
+    return pairs.groupBy("route_name").agg(F.count("truck_id").alias("trucks"))
 
 
 def violation_messages(events: DataFrame, weeks: DataFrame) -> DataFrame:

@@ -43,38 +43,48 @@ def change_log_from_events(events: DataFrame) -> DataFrame:
 # Follower graph and timelines
 # --------------------------------------------------------------------------
 
-def follow_edges(events: DataFrame) -> DataFrame:
-    """Distinct (follower, followee) edges: user id to the integer field k of props."""
+def follow_rows(events: DataFrame) -> DataFrame:
+    """(follower, followee) for every event: user id to the integer field k of props;
+    rows with a null side or a self-follow are skipped; repeats are kept."""
     k = C.parse_int(F.get_json_object("props", "$.k"), "bigint")
     e = events.select(F.col("user_id").alias("follower"), k.alias("followee"))
     return e.where(
         F.col("follower").isNotNull() & F.col("followee").isNotNull()
         & (F.col("follower") != F.col("followee"))
-    ).distinct()
+    )
+
+
+def follow_edges(events: DataFrame) -> DataFrame:
+    """Distinct (follower, followee) edges."""
+    return follow_rows(events).distinct()
 
 
 def follow_relations(edges: DataFrame) -> DataFrame:
     """Per user: following, followers and mutual follows.
 
-    Degrees come from one tagged union and one aggregation; mutual pairs are
-    found by joining each edge to its reverse on the (pair) key, which
-    matches at most one edge, so nothing multiplies.
+    Each edge is keyed by its unordered pair {a, b} (a < b) and one
+    aggregation records whether a→b and b→a exist; that also removes repeated
+    edges.  Each pair then contributes to both of its users, and a second
+    aggregation sums per user.  One scan, two shuffles with map-side
+    combining, and no self-join, so a user with very many follows is summed
+    in partial aggregates rather than joined.
     """
-    rev = edges.select(F.col("followee").alias("follower"), F.col("follower").alias("followee"))
-    mutual = edges.join(rev, ["follower", "followee"], "left_semi")
-    one, zero = F.lit(1), F.lit(0)
-    tagged = (
-        edges.select(F.col("follower").alias("user_id"), one.alias("o"), zero.alias("i"), zero.alias("m"))
-        .unionByName(edges.select(F.col("followee").alias("user_id"), zero.alias("o"), one.alias("i"),
-                                  zero.alias("m")))
-        .unionByName(mutual.select(F.col("follower").alias("user_id"), zero.alias("o"), zero.alias("i"),
-                                   one.alias("m")))
-    )
-    return tagged.groupBy("user_id").agg(
+    a = F.least("follower", "followee")
+    b = F.greatest("follower", "followee")
+    forward = (F.col("follower") < F.col("followee")).cast("int")
+    pairs = edges.select(a.alias("a"), b.alias("b"), forward.alias("fwd")).groupBy("a", "b").agg(
+        F.max("fwd").alias("ab"), F.max(1 - F.col("fwd")).alias("ba"))
+    both = F.col("ab") * F.col("ba")
+    per_user = pairs.select(F.explode(F.array(
+        F.struct(F.col("a").alias("user_id"), F.col("ab").alias("o"), F.col("ba").alias("i"), both.alias("m")),
+        F.struct(F.col("b").alias("user_id"), F.col("ba").alias("o"), F.col("ab").alias("i"), both.alias("m")),
+    )).alias("u")).select("u.*")
+    out = per_user.groupBy("user_id").agg(
         F.sum("o").cast("bigint").alias("following"),
         F.sum("i").cast("bigint").alias("followers"),
         F.sum("m").cast("bigint").alias("mutual"),
     )
+    return out
 
 
 def posts_from_events(events: DataFrame) -> DataFrame:
@@ -151,7 +161,7 @@ def changelog_versions_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def follow_relations_job(spark: SparkSession, root: str) -> DataFrame:
-    return follow_relations(follow_edges(_events(spark, root)))
+    return follow_relations(follow_rows(_events(spark, root)))
 
 
 def build_timelines_job(spark: SparkSession, root: str) -> DataFrame:
