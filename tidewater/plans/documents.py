@@ -114,3 +114,20 @@ TERM_FREQUENCIES_SQL = """
 WITH t AS (SELECT unnest(regexp_split_to_array(lower(text), '[ ,!.]+')) AS term FROM documents)
 SELECT term, count(*) AS count FROM t WHERE term <> '' GROUP BY term
 """
+
+WORD_COUNT_SQL = """
+WITH l AS (SELECT unnest(string_split(text, chr(10))) AS line FROM documents),
+t AS (SELECT unnest(CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                         ELSE string_split(rtrim(line, ' '), ' ') END) AS word FROM l)
+SELECT word, count(*) AS count FROM t GROUP BY word
+"""
+
+LONGEST_TOKEN_SQL = """
+WITH t AS (SELECT doc_id, list_filter(regexp_split_to_array(text, ' +'), lambda x: x <> '') AS tokens
+           FROM documents),
+l AS (SELECT doc_id, tokens, list_transform(tokens, lambda x: length(x)) AS lens FROM t WHERE len(tokens) > 0)
+SELECT doc_id, tokens[list_position(lens, list_max(lens))] AS token,
+       CAST(list_position(lens, list_max(lens)) - 1 AS INTEGER) AS position,
+       CAST(list_max(lens) AS INTEGER) AS length
+FROM l
+"""

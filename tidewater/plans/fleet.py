@@ -651,3 +651,48 @@ WHERE v.driver_id IN (SELECT driver_id FROM driver_weeks)
 GROUP BY v.driver_id, v.truck_id, v.event_type, d.name, d.location, d.certified
 """
 
+
+DRIVER_EVENT_MIX_SQL = ACCEPTED_EVENTS_SQL + """
+, per_type AS (SELECT driver_id, event_type, count(*) AS n FROM accepted
+               WHERE driver_id IS NOT NULL GROUP BY ALL)
+SELECT driver_id,
+       map_from_entries(list(struct_pack(k := event_type, v := n) ORDER BY event_type)
+                        FILTER (WHERE event_type IS NOT NULL)) AS event_counts,
+       CAST(sum(n) AS BIGINT) AS total
+FROM per_type GROUP BY driver_id
+"""
+
+DRIVER_ROUTE_SETS_SQL = ACCEPTED_EVENTS_SQL + """
+, d AS (SELECT driver_id,
+               coalesce(list_sort(list(DISTINCT route_name) FILTER (WHERE route_name IS NOT NULL)),
+                        []) AS routes,
+               coalesce(list_sort(list(DISTINCT route_name) FILTER (
+                   WHERE route_name IS NOT NULL AND event_type IS DISTINCT FROM 'Perfect Driving')),
+                        []) AS violation_routes
+        FROM accepted WHERE driver_id IS NOT NULL GROUP BY driver_id)
+SELECT driver_id, routes, violation_routes,
+       list_sort(list_filter(routes, lambda r: NOT list_contains(violation_routes, r))) AS clean_routes,
+       CAST(len(routes) AS INTEGER) AS n_routes
+FROM d
+"""
+
+VIOLATION_MESSAGES_SQL = ACCEPTED_EVENTS_SQL + """
+, g AS (SELECT driver_id, truck_id, event_type, count(*) AS events FROM violations
+        WHERE driver_id IN (SELECT driver_id FROM driver_weeks) GROUP BY ALL)
+SELECT CAST(driver_id AS VARCHAR) AS key,
+       '{' || concat_ws(',', '"driver_id":' || driver_id,
+                        CASE WHEN truck_id IS NOT NULL THEN '"truck_id":' || truck_id END,
+                        CASE WHEN event_type IS NOT NULL THEN '"event_type":' || to_json(event_type) END,
+                        '"events":' || events) || '}' AS value
+FROM g
+"""
+
+HOT_KEY_SPREAD_SQL = """
+WITH k AS (SELECT msg_key, count(*) > 0.01 * (SELECT count(*) FROM truck_feed) AS hot
+           FROM truck_feed GROUP BY msg_key),
+b AS (SELECT f.msg_key, k.hot,
+             CASE WHEN k.hot THEN CAST(((f.kafka_offset % 8) + 8) % 8 AS INTEGER) ELSE 0 END AS bucket
+      FROM truck_feed f JOIN k ON f.msg_key IS NOT DISTINCT FROM k.msg_key)
+SELECT msg_key, bucket, msg_key || '#' || CAST(bucket AS VARCHAR) AS salted_key, hot, count(*) AS records
+FROM b GROUP BY msg_key, bucket, hot
+"""
