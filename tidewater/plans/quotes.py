@@ -196,3 +196,37 @@ r AS (SELECT *, row_number() OVER w AS recency, lead(value) OVER w AS previous_v
 SELECT id, CAST(recency AS INTEGER) AS recency, load_no, quote_date, value, previous_value
 FROM r WHERE recency <= 3
 """
+
+SCD2_MERGE_SQL = """
+WITH h AS (SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY quote_date NULLS FIRST, value NULLS FIRST,
+                                              company NULLS FIRST, exchang NULLS FIRST) AS INTEGER) AS ver,
+                  exchang, company, quote_date, value FROM quote_loads WHERE load_no = 0),
+base AS (SELECT id, max(ver) AS b FROM h WHERE id IS NOT NULL GROUP BY id),
+i AS (SELECT q.id, CAST(row_number() OVER (PARTITION BY q.id ORDER BY quote_date NULLS FIRST, value NULLS FIRST,
+                                           company NULLS FIRST, exchang NULLS FIRST) + coalesce(base.b, 0) AS INTEGER) AS ver,
+             exchang, company, quote_date, value
+      FROM quote_loads q LEFT JOIN base ON q.id = base.id WHERE q.load_no = 1)
+SELECT * FROM h UNION SELECT * FROM i
+"""
+
+SCD2_REPLAY_LOADS_SQL = """
+SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY load_no, quote_date NULLS FIRST, value NULLS FIRST,
+                                   company NULLS FIRST, exchang NULLS FIRST) AS INTEGER) AS ver,
+       exchang, company, quote_date, value
+FROM quote_loads WHERE id IS NOT NULL
+UNION
+SELECT id, CAST(row_number() OVER (PARTITION BY load_no ORDER BY quote_date NULLS FIRST, value NULLS FIRST,
+                                   company NULLS FIRST, exchang NULLS FIRST) AS INTEGER) AS ver,
+       exchang, company, quote_date, value
+FROM quote_loads WHERE id IS NULL
+"""
+
+QUOTE_WIDE_BY_LOAD_SQL = """
+WITH c AS (SELECT id, load_no, value FROM (
+             SELECT *, row_number() OVER (PARTITION BY id, load_no ORDER BY quote_date DESC NULLS LAST,
+                                          value DESC NULLS LAST) AS r
+             FROM quote_loads WHERE id IS NOT NULL AND load_no IN (0, 1, 2, 3)) WHERE r = 1)
+SELECT id, max(value) FILTER (WHERE load_no = 0) AS value_load0, max(value) FILTER (WHERE load_no = 1) AS value_load1,
+       max(value) FILTER (WHERE load_no = 2) AS value_load2, max(value) FILTER (WHERE load_no = 3) AS value_load3
+FROM c GROUP BY id
+"""

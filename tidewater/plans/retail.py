@@ -263,3 +263,35 @@ SELECT CAST(customer_number AS VARCHAR) || '~' || check_number || '~' || CAST(cr
        || '$' || CAST(amount AS VARCHAR) || '~' || strftime(payment_date, '%Y-%m-%d') AS line
 FROM shop_payments
 """
+
+RETAIL_MART_SQL = """
+SELECT CAST(p.customer_number AS VARCHAR) AS customernumber, p.customer_name AS customername,
+       p.contact_first_name || ' ' || p.contact_last_name AS contactfullname, p.address_line1 AS addressline1,
+       p.city, p.state, p.country,
+       CASE WHEN regexp_matches(p.phone, '^[0-9]+$') THEN TRY_CAST(p.phone AS BIGINT) END AS phone,
+       CAST(p.credit_limit AS FLOAT) AS creditlimit, p.check_number AS checknum,
+       CAST(trunc(p.amount) AS INTEGER) AS checkamt, CAST(l.order_number AS VARCHAR) AS ordernumber,
+       l.shipped_date AS shippeddate, l.status, l.comments, l.product_code AS productcode,
+       l.quantity_ordered AS quantityordered, CAST(l.price_each AS DOUBLE) AS priceeach,
+       l.order_line_number AS orderlinenumber, l.product_name AS productname, l.product_line AS productline,
+       l.product_scale AS productscale, l.product_vendor AS productvendor,
+       l.product_description AS productdescription, l.quantity_in_stock AS quantityinstock,
+       CAST(l.buy_price AS DOUBLE) AS buyprice, CAST(l.msrp AS DOUBLE) AS msrp, l.order_date AS orderdate
+FROM shop_payments p JOIN shop_order_lines l ON p.customer_number = l.customer_number
+"""
+
+RETAIL_STOCK_DOCUMENTS_SQL = """
+SELECT CAST(p.customer_number AS VARCHAR) AS customernumber, p.customer_name AS customername, p.city,
+       l.quantity_in_stock AS quantityinstock, CAST(l.msrp AS DOUBLE) AS msrp, l.order_date AS orderdate
+FROM shop_payments p JOIN shop_order_lines l ON p.customer_number = l.customer_number
+"""
+
+RETAIL_CUSTOMER_ACTIVITY_SQL = """
+WITH ids AS (SELECT customer_number FROM shop_payments UNION SELECT customer_number FROM shop_order_lines)
+SELECT i.customer_number,
+       coalesce((SELECT list_sort(list(DISTINCT check_number)) FROM shop_payments p
+                 WHERE p.customer_number = i.customer_number AND check_number IS NOT NULL), []) AS checks,
+       coalesce((SELECT list_sort(list(DISTINCT order_number)) FROM shop_order_lines l
+                 WHERE l.customer_number = i.customer_number AND order_number IS NOT NULL), []) AS orders
+FROM ids i
+"""

@@ -219,3 +219,22 @@ TWEET_DIGEST_SQL = """
 SELECT event_type AS place, CAST(max(CAST(trunc(value) AS INTEGER)) AS BIGINT) AS retweets
 FROM events GROUP BY event_type
 """
+
+CHANGELOG_VERSIONS_SQL = CHANGE_LOG_SQL + """
+SELECT row_key, qualifier, CAST(recency AS INTEGER) AS recency, version, value, previous_value FROM (
+  SELECT *, row_number() OVER w AS recency, lead(value) OVER w AS previous_value FROM alive
+  WINDOW w AS (PARTITION BY row_key, qualifier ORDER BY version DESC, value DESC NULLS LAST))
+WHERE recency <= 3
+"""
+
+BUILD_TIMELINES_SQL = """
+WITH e AS (SELECT DISTINCT user_id AS follower,
+                  TRY_CAST(json_extract_string(props, '$.k') AS BIGINT) AS followee FROM events),
+edges AS (SELECT * FROM e WHERE follower IS NOT NULL AND followee IS NOT NULL AND follower <> followee),
+posts AS (SELECT event_id AS post_id, user_id AS author, CAST(ts AS TIMESTAMP) AS ts, event_type AS text
+          FROM (SELECT DISTINCT * FROM events) WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+r AS (SELECT e.follower AS user_id, p.*, row_number() OVER (PARTITION BY e.follower
+          ORDER BY p.ts DESC, p.post_id DESC, p.text DESC NULLS LAST) AS rank
+      FROM edges e JOIN posts p ON e.followee = p.author)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, post_id, author, ts, text FROM r WHERE rank <= 5
+"""

@@ -400,3 +400,18 @@ SELECT profession, max(age) AS max_age, min(age) AS min_age,
        count(*) FILTER (WHERE age > 50 AND custid IS NOT NULL) AS over_50
 FROM custs GROUP BY profession
 """
+
+TXN_DIALECT_READ_SQL = f"""
+WITH t AS (SELECT file_name, line_no, list_transform(string_split(value, ','),
+                  lambda x: CASE WHEN x = 'n/a' OR x = '' THEN NULL ELSE x END) AS f
+           FROM txn_lines WHERE starts_with(file_name, 'txns/')),
+typed AS (SELECT file_name, line_no, f, {_sql_num('f[1]', 'BIGINT', _INT_RE)} AS txnid,
+                 CAST(try_strptime(f[2], '%m-%d-%Y') AS DATE) AS dt, {_sql_num('f[3]', 'BIGINT', _INT_RE)} AS cid,
+                 {_sql_num('f[4]', 'DOUBLE', _DEC_RE)} AS amt
+          FROM t WHERE len(f) = 9)
+SELECT file_name, line_no, txnid, dt, cid, amt, f[5] AS category, f[6] AS product, f[7] AS city,
+       f[8] AS state, f[9] AS transtype
+FROM typed
+WHERE (f[1] IS NULL OR txnid IS NOT NULL) AND (f[2] IS NULL OR dt IS NOT NULL)
+  AND (f[3] IS NULL OR cid IS NOT NULL) AND (f[4] IS NULL OR amt IS NOT NULL)
+"""
