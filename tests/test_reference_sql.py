@@ -2,7 +2,8 @@
 
 import pytest
 
-from tidewater.plans import documents, fleet, insurance, quotes, retail, social, transactions, weblog
+from tidewater.plans import documents, fleet, insurance, quotes, retail, social, transactions, weblog, webusers
+from tidewater.streaming import jobs as streams
 
 from .compare import assert_same
 from .conftest import data
@@ -77,3 +78,52 @@ MORE = [
 def test_more_jobs_match_reference_sql(spark, job, sql, folder):
     root = data(folder)
     assert_same(job(spark, root), root, sql)
+
+
+LATER = [
+    (fleet.driver_event_mix_job, fleet.DRIVER_EVENT_MIX_SQL),
+    (fleet.driver_route_sets_job, fleet.DRIVER_ROUTE_SETS_SQL),
+    (fleet.violation_messages_job, fleet.VIOLATION_MESSAGES_SQL),
+    (fleet.hot_key_spread_job, fleet.HOT_KEY_SPREAD_SQL),
+    (documents.word_count_job, documents.WORD_COUNT_SQL),
+    (documents.longest_token_job, documents.LONGEST_TOKEN_SQL),
+    (weblog.access_log_table_job, weblog.ACCESS_LOG_TABLE_SQL),
+    (weblog.web_status_by_hour_job, weblog.WEB_STATUS_BY_HOUR_SQL),
+    (weblog.web_error_paths_job, weblog.WEB_ERROR_PATHS_SQL),
+    (weblog.approx_distinct_clients_per_day_job, weblog.DISTINCT_CLIENTS_PER_DAY_SQL),
+    (webusers.web_user_quarantine_job, webusers.WEB_USER_QUARANTINE_SQL),
+    (webusers.email_domains_job, webusers.EMAIL_DOMAINS_SQL),
+    (webusers.user_contact_masking_job, webusers.USER_CONTACT_MASKING_SQL),
+    (webusers.user_notifications_job, webusers.USER_NOTIFICATIONS_SQL),
+    (webusers.latest_user_documents_job, webusers.WEB_USER_STREAM_SQL),
+    (insurance.insurance_curate_job, insurance.INSURANCE_CURATE_SQL),
+    (insurance.insurance_enrich_job, insurance.INSURANCE_ENRICH_SQL),
+    (insurance.insurance_summary_job, insurance.INSURANCE_SUMMARY_SQL),
+    (insurance.insurance_customer_master_job, insurance.INSURANCE_CUSTOMER_MASTER_SQL),
+    (insurance.insurance_sentinel_ids_job, insurance.INSURANCE_SENTINEL_IDS_SQL),
+    (insurance.plan_csv_typed_read_job, insurance.PLAN_CSV_TYPED_READ_SQL),
+    (quotes.scd2_merge_job, quotes.SCD2_MERGE_SQL),
+    (quotes.scd2_replay_job, quotes.SCD2_REPLAY_LOADS_SQL),
+    (quotes.quote_wide_by_load_job, quotes.QUOTE_WIDE_BY_LOAD_SQL),
+    (retail.retail_mart_job, retail.RETAIL_MART_SQL),
+    (retail.retail_stock_documents_job, retail.RETAIL_STOCK_DOCUMENTS_SQL),
+    (retail.retail_customer_activity_job, retail.RETAIL_CUSTOMER_ACTIVITY_SQL),
+    (social.changelog_versions_job, social.CHANGELOG_VERSIONS_SQL),
+    (social.build_timelines_job, social.BUILD_TIMELINES_SQL),
+    (transactions.txn_dialect_read_job, transactions.TXN_DIALECT_READ_SQL),
+    (streams.feed_dedupe_redelivered_job, streams.FEED_DEDUPE_REDELIVERED_SQL),
+    (streams.latest_event_per_driver_job, streams.LATEST_EVENT_PER_DRIVER_SQL),
+    (streams.trending_violation_routes_job, streams.TRENDING_VIOLATION_ROUTES_SQL),
+    (streams.overspeed_braking_pairs_job, streams.OVERSPEED_BRAKING_PAIRS_SQL),
+    (streams.stream_word_count_job, streams.STREAM_WORD_COUNT_SQL),
+    (streams.resumable_word_count_job, streams.STREAM_WORD_COUNT_SQL),
+    (streams.web_user_stream_job, streams.WEB_USER_STREAM_SQL),
+    (streams.fleet_event_stream_job, streams.FLEET_EVENT_STREAM_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", LATER, ids=[c[0].__name__ for c in LATER])
+def test_later_jobs_match_reference_sql(spark, job, sql, folder):
+    root = data(folder)
+    assert_same(job(spark, root), root, sql)

@@ -409,3 +409,38 @@ def web_user_stream_job(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
     return web_user_documents(spark, table_stream(spark, root, "user_feed"),
                               new_work_dir(spark, "web_user_stream"))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating the final results of the streams, for checking
+# --------------------------------------------------------------------------
+
+FEED_DEDUPE_REDELIVERED_SQL = "SELECT DISTINCT kafka_partition, kafka_offset, kafka_ts, msg_key, value FROM truck_feed"
+
+LATEST_EVENT_PER_DRIVER_SQL = """
+SELECT msg_key, kafka_partition, kafka_offset, kafka_ts, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY msg_key ORDER BY kafka_ts DESC, kafka_partition DESC,
+                               kafka_offset DESC) AS r
+  FROM truck_feed WHERE msg_key IS NOT NULL) WHERE r = 1
+"""
+
+TRENDING_VIOLATION_ROUTES_SQL = fleet.ACCEPTED_EVENTS_SQL + """
+, c AS (SELECT date_trunc('hour', event_time) AS window_start, route_name, count(*) AS violations
+        FROM violations WHERE event_time IS NOT NULL AND route_name IS NOT NULL GROUP BY ALL)
+SELECT window_start, route_name, violations, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY violations DESC, route_name) AS rank FROM c)
+WHERE rank <= 3
+"""
+
+OVERSPEED_BRAKING_PAIRS_SQL = fleet.ACCEPTED_EVENTS_SQL + """
+SELECT o.driver_id, o.truck_id, o.kafka_partition AS overspeed_partition, o.kafka_offset AS overspeed_offset,
+       o.event_time AS overspeed_time, b.kafka_partition AS braking_partition, b.kafka_offset AS braking_offset,
+       b.event_time AS braking_time
+FROM accepted o JOIN accepted b ON o.driver_id = b.driver_id AND o.truck_id = b.truck_id
+WHERE o.event_type = 'Overspeed' AND b.event_type = 'Hard Braking'
+  AND b.event_time BETWEEN o.event_time AND o.event_time + INTERVAL 10 MINUTE
+"""
+
+STREAM_WORD_COUNT_SQL = documents.WORD_COUNT_SQL
+WEB_USER_STREAM_SQL = webusers.WEB_USER_STREAM_SQL
+FLEET_EVENT_STREAM_SQL = fleet.FLEET_EVENT_STREAM_SQL
