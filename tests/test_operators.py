@@ -202,3 +202,16 @@ def test_longest_token_first_wins_and_long_lines(spark):
     docs = spark.createDataFrame([(1, "ab  cd x"), (2, "   "), (3, "xyz\nabcdef")], "doc_id long, text string")
     assert rows(documents.longest_token(docs)) == [(1, "ab", 0, 2), (3, "xyz\nabcdef", 0, 10)]
     assert rows(documents.long_lines(docs, width=3)) == [(1, 1, 8, 8), (3, 2, 6, 6)]
+
+
+def test_numbering_spreads_a_hot_key_and_matches_row_number(spark):
+    from pyspark.sql import Window
+    from tidewater.operators.aggregates import number_rows
+    # A made-up table where one key holds most rows, with null keys and ties broken by id.
+    data = [("hot", i % 7, i) for i in range(3000)] + [(f"k{i % 50}", i % 3, i) for i in range(3000, 4000)] \
+        + [(None, i % 2, i) for i in range(4000, 4100)]
+    df = spark.createDataFrame(data, "k string, t int, id int")
+    want = rows(df.withColumn("rn", F.row_number().over(Window.partitionBy("k").orderBy("t", "id")).cast("int")))
+    for mode in ("always", "never", "auto"):
+        got = number_rows(df, ["k"], [F.asc("t"), F.asc("id")], "rn", skew=mode, hot_rows=1000)
+        assert rows(got.select("k", "t", "id", "rn")) == want, mode

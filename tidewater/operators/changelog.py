@@ -7,9 +7,11 @@ before they meet the puts, so the joins carry one small row per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators.aggregates import newest_with_previous
+
 CELL = ["row_key", "qualifier"]
 
 
@@ -40,9 +42,6 @@ def snapshot(changes: DataFrame, as_of: int | None = None) -> DataFrame:
 def versions(changes: DataFrame, n: int = 3) -> DataFrame:
     """The newest ``n`` surviving versions per cell, each with the value it replaced."""
     p = surviving_puts(changes)
-    w = Window.partitionBy(*CELL).orderBy(F.desc("version"), F.desc_nulls_last("value"))
-    ranked = p.withColumn("recency", F.row_number().over(w)) \
-        .withColumn("previous_value", F.lead("value").over(w))
-    return ranked.where(F.col("recency") <= n).select(
-        *CELL, F.col("recency").cast("int").alias("recency"), "version", "value", "previous_value"
-    )
+    order = [F.desc("version"), F.desc_nulls_last("value")]
+    ranked = newest_with_previous(p, CELL, order, n, "value", "recency", "previous_value")
+    return ranked.select(*CELL, "recency", "version", "value", "previous_value")

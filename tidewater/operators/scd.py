@@ -8,9 +8,11 @@ applied, so a stopped run resumes at the next load.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.aggregates import number_rows
+
 
 # --------------------------------------------------------------------------
 # Type 1
@@ -47,14 +49,16 @@ def scd1_latest_load(loads: DataFrame, key: str, load_col: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def version_rows(df: DataFrame, key: str, order: list[Column], ver: str = "ver",
-                 offset: DataFrame | None = None) -> DataFrame:
+                 offset: DataFrame | None = None, skew: str = "auto") -> DataFrame:
     """Number each key's rows from 1 in ``order`` (plus the key's ``offset`` when given).
 
     ``offset`` holds (key, _base); keys without a row start at 1.  Null keys
-    form one group that never takes an offset.
+    form one group that never takes an offset.  ``skew`` chooses how keys
+    are numbered (see ``number_rows``): by default a key holding more than
+    a task's share of the rows is spread over several tasks, otherwise a
+    plain window numbers each key in one task.
     """
-    w = Window.partitionBy(key).orderBy(*order)
-    numbered = df.withColumn("_rn", F.row_number().over(w))
+    numbered = number_rows(df, [key], order, "_rn", skew)
     if offset is None:
         return numbered.withColumn(ver, F.col("_rn").cast("int")).drop("_rn")
     joined = numbered.join(offset, key, "left")
@@ -64,19 +68,20 @@ def version_rows(df: DataFrame, key: str, order: list[Column], ver: str = "ver",
 
 
 def scd2_merge(history: DataFrame, increment: DataFrame, key: str, order: list[Column],
-               ver: str = "ver") -> DataFrame:
+               ver: str = "ver", skew: str = "auto") -> DataFrame:
     """Append every incoming row as its key's next version; keep all history.
 
     ``history`` already carries ``ver``.  There is no change detection: an
     unchanged row still gets a new version.  The result is the set union.
     """
     base = history.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(ver).alias("_base"))
-    new = version_rows(increment, key, order, ver, base)
+    new = version_rows(increment, key, order, ver, base, skew)
     return history.unionByName(new.select(*history.columns)).distinct()
 
 
-def scd2_first_load(rows: DataFrame, key: str, order: list[Column], ver: str = "ver") -> DataFrame:
-    return version_rows(rows, key, order, ver)
+def scd2_first_load(rows: DataFrame, key: str, order: list[Column], ver: str = "ver",
+                    skew: str = "auto") -> DataFrame:
+    return version_rows(rows, key, order, ver, skew=skew)
 
 
 # --------------------------------------------------------------------------

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import scd
+from tidewater.operators.aggregates import newest_with_previous
 from tidewater.session import ensure_utc, new_work_dir
 from tidewater.sources.tables import Tables
 
@@ -88,16 +89,10 @@ def snapshot_as_of(loads: DataFrame, as_of: str = "2026-02-28") -> DataFrame:
 def recent_versions(loads: DataFrame, n: int = 3) -> DataFrame:
     """The newest ``n`` distinct rows of each stock with the value each replaced."""
     q = loads.where(F.col("id").isNotNull()).select("load_no", *QUOTE_COLUMNS).distinct()
-    w = Window.partitionBy("id").orderBy(
-        F.desc("load_no"), F.desc("quote_date"), F.desc_nulls_last("value"),
-        F.desc_nulls_last("company"), F.desc_nulls_last("exchang"),
-    )
-    ranked = q.withColumn("recency", F.row_number().over(w)) \
-        .withColumn("previous_value", F.lead("value").over(w))
-    return ranked.where(F.col("recency") <= n).select(
-        "id", F.col("recency").cast("int").alias("recency"), "load_no", "quote_date", "value",
-        "previous_value",
-    )
+    order = [F.desc("load_no"), F.desc("quote_date"), F.desc_nulls_last("value"),
+             F.desc_nulls_last("company"), F.desc_nulls_last("exchang")]
+    ranked = newest_with_previous(q, ["id"], order, n, "value", "recency", "previous_value")
+    return ranked.select("id", "recency", "load_no", "quote_date", "value", "previous_value")
 
 
 def key_range_scan(loads: DataFrame, start: int = 1, stop: int = 1001) -> DataFrame:
