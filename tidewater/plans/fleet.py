@@ -495,6 +495,12 @@ def fleet_feed_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return feed_counts(_tables(spark, root).truck_feed)
 
 
+def publish_violation_messages(messages: DataFrame, target: str, batch_id: int | None = None,
+                               kafka_servers: str | None = None) -> None:
+    """Write the keyed violation messages to a topic, or to files keyed by batch id."""
+    from tidewater.sources.io import publish_messages
+    publish_messages(messages, target, batch_id, kafka_servers)
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what the reports return, for checking
 # --------------------------------------------------------------------------

@@ -155,6 +155,27 @@ def quote_wide_by_load_job(spark: SparkSession, root: str) -> DataFrame:
     return wide_by_load(_loads(spark, root))
 
 
+def apply_scd1_increment(spark: SparkSession, base: str, increment: DataFrame) -> str:
+    """Apply a type 1 increment to the current snapshot below ``base``: the new
+    state goes to a fresh snapshot folder, so the input is never overwritten
+    while it is read.  Returns the new snapshot's path."""
+    from tidewater.sources.io import current_snapshot, write_new_snapshot
+    cur = current_snapshot(spark, base)
+    state = spark.read.parquet(cur) if cur else increment.limit(0)
+    return write_new_snapshot(scd.scd1_merge(state, increment.select(*QUOTE_COLUMNS), "id"), base)
+
+
+def apply_scd2_increment(spark: SparkSession, base: str, increment: DataFrame) -> str:
+    """Append an increment to the type 2 history below ``base`` as a new snapshot."""
+    from tidewater.sources.io import current_snapshot, write_new_snapshot
+    cur = current_snapshot(spark, base)
+    rows = increment.select(*QUOTE_COLUMNS)
+    if cur is None:
+        state = scd.scd2_first_load(rows, "id", version_order()).distinct()
+    else:
+        state = scd.scd2_merge(spark.read.parquet(cur), rows, "id", version_order())
+    return write_new_snapshot(state.select("id", "ver", "exchang", "company", "quote_date", "value"), base)
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what the jobs return, for checking
 # --------------------------------------------------------------------------

@@ -220,6 +220,52 @@ def retail_credit_ratio_job(spark: SparkSession, root: str) -> DataFrame:
     return credit_ratio(_tables(spark, root).shop_payments)
 
 
+# --------------------------------------------------------------------------
+# Sources and outputs
+# --------------------------------------------------------------------------
+
+# The joins the shop database runs for the two extracts, read as subqueries.
+PAYMENTS_QUERY = ("(SELECT c.customerNumber AS customer_number, c.customerName AS customer_name, "
+                  "c.contactFirstName AS contact_first_name, c.contactLastName AS contact_last_name, "
+                  "c.phone, c.addressLine1 AS address_line1, c.city, c.state, c.postalCode AS postal_code, "
+                  "c.country, c.salesRepEmployeeNumber AS sales_rep_employee_number, "
+                  "c.creditLimit AS credit_limit, p.checkNumber AS check_number, "
+                  "p.paymentDate AS payment_date, p.amount "
+                  "FROM customers c JOIN payments p ON c.customerNumber = p.customerNumber) payments")
+ORDER_LINES_QUERY = ("(SELECT o.customerNumber AS customer_number, o.orderNumber AS order_number, "
+                     "o.orderDate AS order_date, o.shippedDate AS shipped_date, o.status, o.comments, "
+                     "d.quantityOrdered AS quantity_ordered, d.priceEach AS price_each, "
+                     "d.orderLineNumber AS order_line_number, d.productCode AS product_code, "
+                     "p.productName AS product_name, p.productLine AS product_line, "
+                     "p.productScale AS product_scale, p.productVendor AS product_vendor, "
+                     "p.productDescription AS product_description, p.quantityInStock AS quantity_in_stock, "
+                     "p.buyPrice AS buy_price, p.MSRP AS msrp "
+                     "FROM orders o JOIN orderdetails d ON o.orderNumber = d.orderNumber "
+                     "JOIN products p ON d.productCode = p.productCode) order_lines")
+
+
+def read_shop_sources(spark: SparkSession, url: str, properties: dict, lower: int, upper: int,
+                      partitions: int = 8) -> tuple[DataFrame, DataFrame]:
+    """Both extracts from the shop database: the database runs the joins, and
+    Spark reads each result in ``partitions`` parallel ranges of customer number."""
+    from tidewater.sources.io import read_jdbc_partitioned
+    payments = read_jdbc_partitioned(spark, url, PAYMENTS_QUERY, "customer_number", lower, upper,
+                                     partitions, properties)
+    lines = read_jdbc_partitioned(spark, url, ORDER_LINES_QUERY, "customer_number", lower, upper,
+                                  partitions, properties)
+    return payments, lines
+
+
+def export_payment_lines(payments: DataFrame, path: str) -> None:
+    """The packed payment lines as a CSV folder with a header, replacing earlier output."""
+    payment_export_lines(payments).write.mode("overwrite").options(header=True).csv(path)
+
+
+def publish_stock_documents(docs: DataFrame, target: str) -> None:
+    """Append the documents to a search index (JSON documents without an id)."""
+    from tidewater.sources.io import append_documents
+    append_documents(docs, target, "json")
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what the jobs return, for checking
 # --------------------------------------------------------------------------

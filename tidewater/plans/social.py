@@ -176,6 +176,16 @@ def tweet_digest_job(spark: SparkSession, root: str) -> DataFrame:
 def tweet_documents_job(spark: SparkSession, root: str) -> DataFrame:
     return tweet_documents(tweets_from_events(_events(spark, root)))
 
+def upsert_tweet_documents(spark: SparkSession, tweets: DataFrame, base: str) -> str:
+    """Upsert tweet documents by id into the newest snapshot below ``base`` (a
+    later document replaces an earlier one of the same id); returns the new snapshot."""
+    from tidewater.sources.io import current_snapshot, upsert_documents, write_new_snapshot
+    cur = current_snapshot(spark, base)
+    docs = tweet_documents(tweets).withColumn("_seq", F.lit(0).cast("long"))
+    current = spark.read.parquet(cur).withColumn("_seq", F.lit(-1).cast("long")) if cur else None
+    merged = upsert_documents(current, docs, "id", ["_seq"]).drop("_seq")
+    return write_new_snapshot(merged, base)
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what the jobs return, for checking
 # --------------------------------------------------------------------------

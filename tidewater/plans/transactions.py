@@ -309,6 +309,22 @@ def txn_rejects_job(spark: SparkSession, root: str) -> DataFrame:
 def txn_dialect_dropped_job(spark: SparkSession, root: str) -> DataFrame:
     return txn_dialect_dropped(_lines(spark, root))
 
+# --------------------------------------------------------------------------
+# Publishing the outputs
+# --------------------------------------------------------------------------
+
+def run_ingest(lines: DataFrame, reject_path: str, table: str) -> None:
+    """Write invalid lines (file, line number, field count) to a reject folder and
+    append the typed rows to a managed table."""
+    txn_rejects(lines).write.mode("overwrite").parquet(reject_path)
+    txn_ingest(lines).write.mode("append").format("parquet").saveAsTable(table)
+
+
+def write_fee_lines(fees: DataFrame, path: str) -> None:
+    """The fee lookup result as '~'-separated text lines, replacing earlier output."""
+    from tidewater.sources.io import write_text
+    write_text(fees, path, sep="~", mode="overwrite")
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what the jobs return, for checking
 # --------------------------------------------------------------------------
