@@ -215,3 +215,28 @@ def test_numbering_spreads_a_hot_key_and_matches_row_number(spark):
     for mode in ("always", "never", "auto"):
         got = number_rows(df, ["k"], [F.asc("t"), F.asc("id")], "rn", skew=mode, hot_rows=1000)
         assert rows(got.select("k", "t", "id", "rn")) == want, mode
+
+
+def test_user_functions(spark):
+    import pandas as pd
+
+    from tidewater.functions import udf
+    udf.register_sql_function(spark, "tw_trim_upper", "s STRING", "STRING",
+                              "upper(regexp_replace(s, '^[\\\\x00-\\\\x20]+|[\\\\x00-\\\\x20]+$', ''))")
+    assert spark.sql("SELECT tw_trim_upper(' \\tpilot ') AS v").first().v == "PILOT"
+    double_it = udf.pandas_column(lambda s: s * 2, "double")
+    df = spark.createDataFrame([("a", 3.0), ("a", 1.5), ("b", 2.0), ("b", None)], "k string, v double")
+    assert sorted(r[0] for r in df.select(double_it("v")).collect() if r[0] is not None) == [3.0, 4.0, 6.0]
+
+    def smallest(s: pd.Series) -> float:
+        return s.min()
+
+    assert rows(udf.reduce_by_key(df, "k", "v", smallest)) == [("a", 1.5), ("b", 2.0)]
+
+    def words(text):
+        for i, w in enumerate((text or "").split(" ")):
+            yield w, i
+
+    out = udf.rows_per_input(spark.createDataFrame([(1, "x y"), (2, None)], "id int, t string"),
+                             words, "word string, pos int", ["t"])
+    assert rows(out.select("id", "word", "pos")) == [(1, "x", 0), (1, "y", 1), (2, "", 0)]

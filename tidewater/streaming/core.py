@@ -12,7 +12,6 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,5 +99,13 @@ def for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], chec
     return run(writer, checkpoint, trigger)
 
 
-def sink_dirs(work_dir: str, *names: str) -> dict[str, str]:
-    return {n: os.path.join(work_dir, n) for n in names}
+def line_stream(spark: SparkSession, path: str | None = None, host: str | None = None,
+                port: int | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of text lines (``value``): from a socket when ``host`` is given,
+    otherwise from new text files landing in ``path``."""
+    if host:
+        return spark.readStream.format("socket").option("host", host).option("port", port).load()
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(path)
