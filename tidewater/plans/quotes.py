@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import scd
-from tidewater.operators.aggregates import newest_with_previous
+from tidewater.operators.aggregates import largest_key_share, newest_with_previous
 from tidewater.session import ensure_utc, new_work_dir
 from tidewater.sources.tables import Tables
 
@@ -47,11 +47,18 @@ def scd1_replay(spark: SparkSession, loads: DataFrame, state_dir: str) -> DataFr
 
 
 def scd2_replay(spark: SparkSession, loads: DataFrame, state_dir: str) -> DataFrame:
-    """Type 2 history after versioning the first load and appending each later one."""
+    """Type 2 history after versioning the first load and appending each later one.
+
+    Whether an id is hot enough to spread its numbering is decided once, from
+    the largest id over all loads, instead of once per load.
+    """
+    largest, total = largest_key_share(loads.where(F.col("id").isNotNull()), ["id"])
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    skew = "always" if largest > max(total / max(tasks, 1), 100_000) else "never"
     out = scd.replay_loads(
         spark, loads.select("load_no", *QUOTE_COLUMNS), "load_no", state_dir,
-        first=lambda rows: scd.scd2_first_load(rows, "id", version_order()).distinct(),
-        apply=lambda state, rows: scd.scd2_merge(state, rows, "id", version_order()),
+        first=lambda rows: scd.scd2_first_load(rows, "id", version_order(), skew=skew).distinct(),
+        apply=lambda state, rows: scd.scd2_merge(state, rows, "id", version_order(), skew=skew),
     )
     return out.select("id", "ver", "exchang", "company", "quote_date", "value")
 
