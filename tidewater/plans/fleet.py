@@ -71,9 +71,16 @@ def parse_events(records: DataFrame) -> DataFrame:
     )
 
 
-def accepted_events(feed: DataFrame) -> DataFrame:
-    """Unique records whose message has exactly eight fields, typed."""
-    return parse_events(unique_records(feed)).where(F.col("field_count") == EVENT_FIELDS)
+def accepted_events(feed: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Unique records whose message has exactly eight fields, typed.
+
+    Reports whose result is a set of values derived from the message (a
+    distinct or a set per key) pass ``dedupe=False``: a redelivered copy
+    yields the same values and the set absorbs it, which saves a shuffle of
+    the whole feed.
+    """
+    records = unique_records(feed) if dedupe else feed
+    return parse_events(records).where(F.col("field_count") == EVENT_FIELDS)
 
 
 def violations(events: DataFrame) -> DataFrame:
@@ -399,12 +406,12 @@ def fleet_violation_details_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fleet_violations_job(spark: SparkSession, root: str) -> DataFrame:
-    return fleet_violations(accepted_events(_tables(spark, root).truck_feed))
+    return fleet_violations(accepted_events(_tables(spark, root).truck_feed, dedupe=False))
 
 
 def fleet_geo_events_job(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return fleet_geo_events(accepted_events(t.truck_feed), t.truck_drivers)
+    return fleet_geo_events(accepted_events(t.truck_feed, dedupe=False), t.truck_drivers)
 
 
 def fleet_violation_counts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -458,11 +465,11 @@ def driver_event_mix_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def driver_route_sets_job(spark: SparkSession, root: str) -> DataFrame:
-    return driver_route_sets(accepted_events(_tables(spark, root).truck_feed))
+    return driver_route_sets(accepted_events(_tables(spark, root).truck_feed, dedupe=False))
 
 
 def distinct_trucks_per_route_job(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_trucks_per_route(accepted_events(_tables(spark, root).truck_feed))
+    return distinct_trucks_per_route(accepted_events(_tables(spark, root).truck_feed, dedupe=False))
 
 
 def violation_messages_job(spark: SparkSession, root: str) -> DataFrame:
