@@ -119,6 +119,14 @@ LATER = [
     (streams.resumable_word_count_job, streams.STREAM_WORD_COUNT_SQL),
     (streams.web_user_stream_job, streams.WEB_USER_STREAM_SQL),
     (streams.fleet_event_stream_job, streams.FLEET_EVENT_STREAM_SQL),
+    (fleet.fleet_feed_counts_job, fleet.FLEET_FEED_COUNTS_SQL),
+    (insurance.insurance_cleanse_rejects_job, insurance.INSURANCE_CLEANSE_REJECTS_SQL),
+    (insurance.insurance_file_report_job, insurance.INSURANCE_FILE_REPORT_SQL),
+    (insurance.insurance_reference_states_job, insurance.INSURANCE_REFERENCE_STATES_SQL),
+    (transactions.txn_rejects_job, transactions.TXN_REJECTS_SQL),
+    (transactions.txn_dialect_dropped_job, transactions.TXN_DIALECT_DROPPED_SQL),
+    (weblog.access_log_rejects_job, weblog.ACCESS_LOG_REJECTS_SQL),
+    (social.tweet_documents_job, social.TWEET_DOCUMENTS_SQL),
 ]
 
 

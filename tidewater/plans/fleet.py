@@ -709,3 +709,10 @@ b AS (SELECT f.msg_key, k.hot,
 SELECT msg_key, bucket, msg_key || '#' || CAST(bucket AS VARCHAR) AS salted_key, hot, count(*) AS records
 FROM b GROUP BY msg_key, bucket, hot
 """
+
+FLEET_FEED_COUNTS_SQL = """
+SELECT count(*) AS records_read,
+       count(*) FILTER (WHERE value IS NOT NULL AND len(string_split(value, ',')) = 8) AS accepted,
+       count(*) FILTER (WHERE value IS NULL OR len(string_split(value, ',')) <> 8) AS rejected
+FROM (SELECT DISTINCT * FROM truck_feed)
+"""

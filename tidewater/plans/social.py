@@ -248,3 +248,7 @@ r AS (SELECT e.follower AS user_id, p.*, row_number() OVER (PARTITION BY e.follo
       FROM edges e JOIN posts p ON e.followee = p.author)
 SELECT user_id, CAST(rank AS INTEGER) AS rank, post_id, author, ts, text FROM r WHERE rank <= 5
 """
+
+TWEET_DOCUMENTS_SQL = """
+SELECT event_id AS id, props AS text, user_id AS followers_count, []::VARCHAR[] AS urls FROM events
+"""

@@ -431,3 +431,15 @@ FROM typed
 WHERE (f[1] IS NULL OR txnid IS NOT NULL) AND (f[2] IS NULL OR dt IS NOT NULL)
   AND (f[3] IS NULL OR cid IS NOT NULL) AND (f[4] IS NULL OR amt IS NOT NULL)
 """
+
+TXN_REJECTS_SQL = """
+SELECT file_name, line_no, value, CAST(len(string_split(value, ',')) AS INTEGER) AS field_count
+FROM txn_lines WHERE starts_with(file_name, 'txns/') AND len(string_split(value, ',')) <> 9
+"""
+
+TXN_DIALECT_DROPPED_SQL = f"""
+SELECT (SELECT count(*) FROM txn_lines WHERE starts_with(file_name, 'txns/')) AS lines,
+       count(*) AS kept,
+       (SELECT count(*) FROM txn_lines WHERE starts_with(file_name, 'txns/')) - count(*) AS dropped
+FROM ({TXN_DIALECT_READ_SQL})
+"""
