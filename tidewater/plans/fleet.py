@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import columns as C
+from tidewater.operators.joins import bounded_broadcast
 from tidewater.session import ensure_utc
 from tidewater.sources.tables import Tables
 
@@ -376,9 +377,9 @@ def replay_from_offsets(feed: DataFrame, starts: DataFrame) -> DataFrame:
     """Records at or after a per-partition start offset; other partitions give nothing.
 
     ``starts`` is a small (kafka_partition, start_offset) table, one row per
-    partition of the topic, so it is broadcast.
+    partition of the topic; it is broadcast once a capped count confirms that.
     """
-    s = F.broadcast(starts.select("kafka_partition", "start_offset"))
+    s = bounded_broadcast(starts.select("kafka_partition", "start_offset"))
     picked = feed.join(s, "kafka_partition", "inner").where(
         F.col("kafka_offset") >= F.col("start_offset")
     )

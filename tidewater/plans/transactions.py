@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import columns as C
 from tidewater.operators.aggregates import global_stats
+from tidewater.operators.joins import broadcast_lookup
 from tidewater.session import ensure_utc
 from tidewater.sources.tables import Tables
 
@@ -116,10 +117,11 @@ def txn_fee_lookup(lines: DataFrame, fees: DataFrame) -> DataFrame:
     """Each valid transaction with its payment-type fee and amount plus fee.
 
     ``fees`` is a lookup of (transtype, fee) with one row per payment type;
-    it is broadcast, so the transactions are never shuffled for the join.
+    it is broadcast after a capped row count confirms it is small, so the
+    transactions are never shuffled for the join.
     """
     t = transactions(lines)
-    out = t.join(F.broadcast(fees.select("transtype", F.col("fee").cast("int"))), "transtype", "left")
+    out = broadcast_lookup(t, fees.select("transtype", F.col("fee").cast("int")), "transtype", "left")
     return out.select(
         "file_name", "line_no", "txnid", "amount", "transtype", "fee",
         (F.col("amount") + F.col("fee")).alias("total"),
