@@ -89,6 +89,23 @@ def test_scd2_worked_case(spark):
     assert got == {(1, 1, 10.0), (1, 2, 11.0), (1, 3, 11.0), (1, 4, 13.0), (2, 1, 20.0)}
 
 
+def test_scd2_merge_onto_a_set_history_matches_the_distinct_union(spark):
+    # Null ids restart at 1 in each increment, so the null-key rows are the only ones
+    # that can repeat a history row; repeated increment rows still get versions of their own.
+    schema = "id bigint, quote_date date, value double"
+    first = spark.createDataFrame([(1, dt.date(2024, 1, 1), 10.0), (None, dt.date(2024, 1, 1), 5.0),
+                                   (None, dt.date(2024, 1, 2), None)], schema)
+    inc = spark.createDataFrame([(1, dt.date(2024, 1, 1), 10.0), (1, dt.date(2024, 1, 1), 10.0),
+                                 (None, dt.date(2024, 1, 1), 5.0), (None, dt.date(2024, 1, 3), 7.0),
+                                 (None, dt.date(2024, 1, 2), None), (3, None, None)], schema)
+    order = [F.asc_nulls_first("quote_date"), F.asc_nulls_first("value")]
+    history = scd.scd2_first_load(first, "id", order)
+    plain = scd.scd2_merge(history, inc, "id", order)
+    as_set = scd.scd2_merge(history, inc, "id", order, history_is_set=True)
+    assert rows(as_set) == rows(plain)
+    assert as_set.count() == as_set.distinct().count()
+
+
 def test_replay_resumes_after_the_last_written_load(spark, scratch):
     base = [(0, 1, "X", "A", dt.date(2024, 1, 1), 1.0), (1, 1, "X", "A", dt.date(2024, 1, 2), 2.0),
             (1, None, "X", "B", dt.date(2024, 1, 2), 3.0), (2, 2, "X", "C", dt.date(2024, 1, 3), 4.0)]

@@ -68,19 +68,36 @@ def version_rows(df: DataFrame, key: str, order: list[Column], ver: str = "ver",
 
 
 def scd2_merge(history: DataFrame, increment: DataFrame, key: str, order: list[Column],
-               ver: str = "ver", skew: str = "auto") -> DataFrame:
+               ver: str = "ver", skew: str = "auto", history_is_set: bool = False) -> DataFrame:
     """Append every incoming row as its key's next version; keep all history.
 
     ``history`` already carries ``ver``.  There is no change detection: an
     unchanged row still gets a new version.  The result is the set union.
+
+    A non-null key's new rows take versions above the key's highest one, so
+    they can never equal a history row; only null-key rows (numbered from 1
+    in every increment) can.  With ``history_is_set`` (true of any state this
+    module wrote) the history is therefore kept as it is and only the new
+    null-key rows are checked against the history's null-key rows, so a
+    merge never shuffles the whole history.  Otherwise the union is made
+    distinct as a whole.
     """
     base = history.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(ver).alias("_base"))
-    new = version_rows(increment, key, order, ver, base, skew)
-    return history.unionByName(new.select(*history.columns)).distinct()
+    new = version_rows(increment, key, order, ver, base, skew).select(*history.columns)
+    if not history_is_set:
+        return history.unionByName(new).distinct()
+    new_null = new.where(F.col(key).isNull())
+    unseen_null = new_null.subtract(history.where(F.col(key).isNull()))
+    return history.unionByName(new.where(F.col(key).isNotNull())).unionByName(unseen_null)
 
 
 def scd2_first_load(rows: DataFrame, key: str, order: list[Column], ver: str = "ver",
                     skew: str = "auto") -> DataFrame:
+    """Version the first load: each key's rows numbered from 1 in ``order``.
+
+    Every row gets a (key, version) pair of its own (null keys form one
+    group), so the result is already a set.
+    """
     return version_rows(rows, key, order, ver, skew=skew)
 
 

@@ -57,8 +57,9 @@ def scd2_replay(spark: SparkSession, loads: DataFrame, state_dir: str) -> DataFr
     skew = "always" if largest > max(total / max(tasks, 1), 100_000) else "never"
     out = scd.replay_loads(
         spark, loads.select("load_no", *QUOTE_COLUMNS), "load_no", state_dir,
-        first=lambda rows: scd.scd2_first_load(rows, "id", version_order(), skew=skew).distinct(),
-        apply=lambda state, rows: scd.scd2_merge(state, rows, "id", version_order(), skew=skew),
+        first=lambda rows: scd.scd2_first_load(rows, "id", version_order(), skew=skew),
+        apply=lambda state, rows: scd.scd2_merge(state, rows, "id", version_order(), skew=skew,
+                                                 history_is_set=True),
     )
     return out.select("id", "ver", "exchang", "company", "quote_date", "value")
 
@@ -178,9 +179,9 @@ def apply_scd2_increment(spark: SparkSession, base: str, increment: DataFrame) -
     cur = current_snapshot(spark, base)
     rows = increment.select(*QUOTE_COLUMNS)
     if cur is None:
-        state = scd.scd2_first_load(rows, "id", version_order()).distinct()
+        state = scd.scd2_first_load(rows, "id", version_order())
     else:
-        state = scd.scd2_merge(spark.read.parquet(cur), rows, "id", version_order())
+        state = scd.scd2_merge(spark.read.parquet(cur), rows, "id", version_order(), history_is_set=True)
     return write_new_snapshot(state.select("id", "ver", "exchang", "company", "quote_date", "value"), base)
 
 # --------------------------------------------------------------------------
