@@ -12,26 +12,43 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.aggregates import number_rows
+from tidewater.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
 
 # --------------------------------------------------------------------------
 # Type 1
 # --------------------------------------------------------------------------
 
-def scd1_merge(history: DataFrame, increment: DataFrame, key: str) -> DataFrame:
+def scd1_merge(history: DataFrame, increment: DataFrame, key: str,
+               increment_rows: int | None = None) -> DataFrame:
     """History rows whose key is not in the increment, plus every increment row.
 
-    Null keys never match, so null-key history rows stay.  Repeated keys and
+    Null keys never match, so null-key history rows stay.  Only the
+    increment's keys are shuffled or broadcast; see ``_increment_keys``.  Repeated keys and
     rows of the increment are all kept; nothing but the key is compared.
     Empty inputs need no special case: an empty increment leaves the history,
     an empty history gives the increment.  Applying an increment twice gives
     the same result.
     """
-    keys = increment.select(key).where(F.col(key).isNotNull()).distinct()
-    kept = history.join(keys, key, "left_anti")
+    kept = history.join(_increment_keys(increment, key, increment_rows), key, "left_anti")
     return kept.unionByName(increment)
 
 
+def _increment_keys(increment: DataFrame, key: str, increment_rows: int | None = None) -> DataFrame:
+    """The increment's distinct non-null keys, broadcast when they are few, so
+    the (much larger) history is streamed past them instead of being shuffled
+    on the key at every load.
+
+    The keys are at most the increment's rows: a caller that already knows
+    that count (``increment_rows``) spares the capped count that otherwise
+    checks the bound.
+    """
+    keys = increment.select(key).where(F.col(key).isNotNull()).distinct()
+    if increment_rows is None:
+        return bounded_broadcast(keys)
+    return F.broadcast(keys) if increment_rows <= DEFAULT_BROADCAST_ROWS else keys
+
+
 def scd1_latest_load(loads: DataFrame, key: str, load_col: str) -> DataFrame:
     """The result of applying every load in order by the type 1 rule, in one pass.
 
@@ -68,7 +85,8 @@ def version_rows(df: DataFrame, key: str, order: list[Column], ver: str = "ver",
 
 
 def scd2_merge(history: DataFrame, increment: DataFrame, key: str, order: list[Column],
-               ver: str = "ver", skew: str = "auto", history_is_set: bool = False) -> DataFrame:
+               ver: str = "ver", skew: str = "auto", history_is_set: bool = False,
+               increment_rows: int | None = None) -> DataFrame:
     """Append every incoming row as its key's next version; keep all history.
 
     ``history`` already carries ``ver``.  There is no change detection: an
@@ -82,7 +100,8 @@ def scd2_merge(history: DataFrame, increment: DataFrame, key: str, order: list[C
     merge never shuffles the whole history.  Otherwise the union is made
     distinct as a whole.
     """
-    base = history.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(ver).alias("_base"))
+    touched = history.join(_increment_keys(increment, key, increment_rows), key, "left_semi")
+    base = touched.groupBy(key).agg(F.max(ver).alias("_base"))
     new = version_rows(increment, key, order, ver, base, skew).select(*history.columns)
     if not history_is_set:
         return history.unionByName(new).distinct()
@@ -105,9 +124,10 @@ def scd2_first_load(rows: DataFrame, key: str, order: list[Column], ver: str = "
 # Load-by-load replay with persisted state
 # --------------------------------------------------------------------------
 
-def _load_numbers(loads: DataFrame, load_col: str) -> list[int]:
-    # Only the distinct load numbers reach the driver, to drive the loop.
-    return [r[0] for r in loads.select(load_col).distinct().orderBy(load_col).collect()]
+def _load_sizes(loads: DataFrame, load_col: str) -> list[tuple[int, int]]:
+    # Only (load number, rows) per load reaches the driver, to drive the loop.
+    per_load = loads.groupBy(load_col).agg(F.count(F.lit(1)).alias("_n")).orderBy(load_col)
+    return [(r[0], r[1]) for r in per_load.collect()]
 
 
 def _completed_loads(spark: SparkSession, state_dir: str) -> list[int]:
@@ -130,25 +150,25 @@ def replay_loads(spark: SparkSession, loads: DataFrame, load_col: str, state_dir
     """Apply loads in ascending order, persisting the state after each one.
 
     ``first(rows)`` builds the state from the lowest load and
-    ``apply(state, rows)`` applies a later load.  After each load the state
+    ``apply(state, rows, n_rows)`` applies a later load of ``n_rows`` rows.  After each load the state
     is written to ``state_dir/load=<n>``; the committed folder (with its
     ``_SUCCESS`` marker) records progress, so a rerun with the same
     ``state_dir`` continues after the last load written.  Writing
     the state also cuts the lineage, so the plan stays small however many
     loads there are.
     """
-    numbers = _load_numbers(loads, load_col)
+    sizes = _load_sizes(loads, load_col)
     completed = _completed_loads(spark, state_dir)
     data_cols = [c for c in loads.columns if c != load_col]
     state = None
     done = completed[-1] if completed else None
     if done is not None:
         state = spark.read.parquet(f"{state_dir}/load={done}")
-    for n in numbers:
+    for n, n_rows in sizes:
         if done is not None and n <= done:
             continue
         rows = loads.where(F.col(load_col) == n).select(*data_cols)
-        new_state = first(rows) if state is None else apply(state, rows)
+        new_state = first(rows) if state is None else apply(state, rows, n_rows)
         path = f"{state_dir}/load={n}"
         new_state.write.mode("overwrite").parquet(path)
         state = spark.read.parquet(path)

@@ -42,7 +42,7 @@ def scd1_replay(spark: SparkSession, loads: DataFrame, state_dir: str) -> DataFr
     return scd.replay_loads(
         spark, loads.select("load_no", *QUOTE_COLUMNS), "load_no", state_dir,
         first=lambda rows: rows,
-        apply=lambda state, rows: scd.scd1_merge(state, rows, "id"),
+        apply=lambda state, rows, n_rows: scd.scd1_merge(state, rows, "id", n_rows),
     )
 
 
@@ -58,8 +58,8 @@ def scd2_replay(spark: SparkSession, loads: DataFrame, state_dir: str) -> DataFr
     out = scd.replay_loads(
         spark, loads.select("load_no", *QUOTE_COLUMNS), "load_no", state_dir,
         first=lambda rows: scd.scd2_first_load(rows, "id", version_order(), skew=skew),
-        apply=lambda state, rows: scd.scd2_merge(state, rows, "id", version_order(), skew=skew,
-                                                 history_is_set=True),
+        apply=lambda state, rows, n_rows: scd.scd2_merge(state, rows, "id", version_order(), skew=skew,
+                                                         history_is_set=True, increment_rows=n_rows),
     )
     return out.select("id", "ver", "exchang", "company", "quote_date", "value")
 
