@@ -60,6 +60,27 @@ def test_driver_pay_worked_case(spark):
     assert pay == {1: 1000.0, 2: 500.5, 3: 500.5, 4: 500.5}
 
 
+def test_route_review_and_violation_mix_worked_case(spark):
+    events = spark.createDataFrame([
+        (1, "Perfect Driving", "A"), (1, "Overspeed", "A"), (1, "Overspeed", "B"), (1, "Lane Departure", "B"),
+        (1, "Perfect Driving", "C"), (1, None, None), (2, "Perfect Driving", None), (None, "Overspeed", "A"),
+    ], "driver_id int, event_type string, route_name string")
+    r = {x.driver_id: x for x in fleet.driver_route_review(events).collect()}
+    assert set(r) == {1, 2}
+    one = r[1]
+    assert (one.normal_routes, one.violation_routes) == (["A", "C"], ["A", "B"])
+    assert (one.all_routes, one.mixed_routes, one.violation_only_routes) == (["A", "B", "C"], ["A"], ["B"])
+    assert one.repeat_violation_routes == ["B"]
+    assert one.review_order == ["B", "A", "C"]
+    assert (one.route_list, one.n_routes) == ("A|B|C", 3)
+    assert (r[2].all_routes, r[2].route_list, r[2].n_routes) == ([], "", 0)
+    m = {x.driver_id: x for x in fleet.driver_violation_mix(events).collect()}
+    assert m[1].violation_counts == {"Overspeed": 2, "Lane Departure": 1}
+    assert m[1].review_counts == {"Overspeed": 2, "Lane Departure": 1, "all violations": 3}
+    assert (m[1].focus_events, m[1].total) == (2, 6)
+    assert (m[2].violation_counts, m[2].review_counts, m[2].focus_events) == ({}, {"all violations": 0}, 0)
+
+
 def test_hot_key_spread_salts_only_hot_keys(spark):
     rows = [(0, i, TS, "hot", "v") for i in range(200)] + [(1, i, TS, f"k{i}", "v") for i in range(150)] \
         + [(2, 1, TS, None, "v")]

@@ -83,6 +83,8 @@ def test_more_jobs_match_reference_sql(spark, job, sql, folder):
 LATER = [
     (fleet.driver_event_mix_job, fleet.DRIVER_EVENT_MIX_SQL),
     (fleet.driver_route_sets_job, fleet.DRIVER_ROUTE_SETS_SQL),
+    (fleet.driver_route_review_job, fleet.DRIVER_ROUTE_REVIEW_SQL),
+    (fleet.driver_violation_mix_job, fleet.DRIVER_VIOLATION_MIX_SQL),
     (fleet.violation_messages_job, fleet.VIOLATION_MESSAGES_SQL),
     (fleet.hot_key_spread_job, fleet.HOT_KEY_SPREAD_SQL),
     (documents.word_count_job, documents.WORD_COUNT_SQL),

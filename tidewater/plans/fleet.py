@@ -319,6 +319,69 @@ def driver_route_sets(events: DataFrame) -> DataFrame:
     )
 
 
+def driver_route_review(events: DataFrame) -> DataFrame:
+    """Per driver, routes compared as sets: where they drove cleanly, where
+    they had violations, both, and a review order for a safety officer.
+
+    One aggregation to (driver, route) counts, one per driver to two sorted
+    route lists; the rest are array functions on those lists in the same
+    stage: union (all routes), intersection (mixed), difference (violation
+    only and clean only), a filter (routes with two or more violations),
+    concatenation (the review order: violation-only, then mixed, then clean
+    routes) and the route list as text.  A null event type counts as a
+    violation; null routes are left out, so a driver with no named route has
+    empty lists.
+    """
+    e = events.where(F.col("driver_id").isNotNull())
+    is_normal = F.col("event_type").eqNullSafe(F.lit(NORMAL_EVENT))
+    per_route = e.groupBy("driver_id", "route_name").agg(
+        F.count_if(is_normal).alias("ok"), F.count_if(~is_normal).alias("bad"))
+    named = F.col("route_name").isNotNull()
+    grouped = per_route.groupBy("driver_id").agg(
+        F.array_sort(F.collect_list(F.when(named & (F.col("ok") > 0), F.col("route_name")))).alias("normal_routes"),
+        F.array_sort(F.collect_list(F.when(named & (F.col("bad") > 0), F.col("route_name")))).alias("violation_routes"),
+        F.collect_list(F.when(named, F.struct("route_name", "bad"))).alias("_counts"),
+    )
+    normal, bad = F.col("normal_routes"), F.col("violation_routes")
+    violation_only = F.array_sort(F.array_except(bad, normal))
+    mixed = F.array_sort(F.array_intersect(bad, normal))
+    clean_only = F.array_sort(F.array_except(normal, bad))
+    all_routes = F.array_sort(F.array_union(normal, bad))
+    repeat = F.array_sort(F.transform(F.filter("_counts", lambda c: c["bad"] >= 2), lambda c: c["route_name"]))
+    return grouped.select(
+        "driver_id", "normal_routes", "violation_routes",
+        all_routes.alias("all_routes"), mixed.alias("mixed_routes"),
+        violation_only.alias("violation_only_routes"), repeat.alias("repeat_violation_routes"),
+        F.concat(violation_only, mixed, clean_only).alias("review_order"),
+        F.array_join(all_routes, "|").alias("route_list"),
+        F.size(all_routes).alias("n_routes"),
+    )
+
+
+def driver_violation_mix(events: DataFrame, focus: str = "Overspeed") -> DataFrame:
+    """Per driver the event-count map edited for a violation review.
+
+    From ``driver_event_mix``'s map (event type to count): the normal
+    event's key removed, the violation total added under the key
+    ``all violations`` (any existing entry of that key removed first, so the
+    merge never meets a duplicate key), and a look-up of one ``focus``
+    event type (0 when the driver has none).
+    """
+    mix = driver_event_mix(events)
+    total_key = "all violations"
+    violations = F.map_filter("event_counts", lambda k, v: k != F.lit(NORMAL_EVENT))
+    violation_total = F.aggregate(F.map_values(violations), F.lit(0).cast("bigint"), lambda acc, v: acc + v)
+    merged = F.map_concat(
+        F.map_filter(violations, lambda k, v: k != F.lit(total_key)),
+        F.create_map(F.lit(total_key), violation_total),
+    )
+    return mix.select(
+        "driver_id", violations.alias("violation_counts"), merged.alias("review_counts"),
+        F.coalesce(F.try_element_at("event_counts", F.lit(focus)), F.lit(0).cast("bigint")).alias("focus_events"),
+        "total",
+    )
+
+
 def distinct_trucks_per_route(events: DataFrame) -> DataFrame:
     """Distinct trucks per route.
 
@@ -469,6 +532,15 @@ def driver_route_sets_job(spark: SparkSession, root: str) -> DataFrame:
     return driver_route_sets(accepted_events(_tables(spark, root).truck_feed, dedupe=False))
 
 
+def driver_route_review_job(spark: SparkSession, root: str) -> DataFrame:
+    # Counts of violations per route need each topic record once.
+    return driver_route_review(accepted_events(_tables(spark, root).truck_feed))
+
+
+def driver_violation_mix_job(spark: SparkSession, root: str) -> DataFrame:
+    return driver_violation_mix(accepted_events(_tables(spark, root).truck_feed))
+
+
 def distinct_trucks_per_route_job(spark: SparkSession, root: str) -> DataFrame:
     return distinct_trucks_per_route(accepted_events(_tables(spark, root).truck_feed, dedupe=False))
 
@@ -690,6 +762,53 @@ SELECT driver_id, routes, violation_routes,
 FROM d
 """
 
+DRIVER_ROUTE_REVIEW_SQL = ACCEPTED_EVENTS_SQL + """
+, d AS (SELECT driver_id,
+               coalesce(list_sort(list(DISTINCT route_name) FILTER (
+                   WHERE route_name IS NOT NULL AND event_type IS NOT DISTINCT FROM 'Perfect Driving')),
+                        []) AS normal_routes,
+               coalesce(list_sort(list(DISTINCT route_name) FILTER (
+                   WHERE route_name IS NOT NULL AND event_type IS DISTINCT FROM 'Perfect Driving')),
+                        []) AS violation_routes
+        FROM accepted WHERE driver_id IS NOT NULL GROUP BY driver_id),
+r AS (SELECT driver_id, list_sort(list(route_name)) AS repeat_violation_routes
+      FROM (SELECT driver_id, route_name FROM accepted
+            WHERE driver_id IS NOT NULL AND route_name IS NOT NULL
+              AND event_type IS DISTINCT FROM 'Perfect Driving'
+            GROUP BY ALL HAVING count(*) >= 2)
+      GROUP BY driver_id),
+s AS (SELECT driver_id, normal_routes, violation_routes,
+             list_sort(list_distinct(list_concat(normal_routes, violation_routes))) AS all_routes,
+             list_sort(list_filter(violation_routes, lambda x: list_contains(normal_routes, x))) AS mixed_routes,
+             list_sort(list_filter(violation_routes, lambda x: NOT list_contains(normal_routes, x)))
+                 AS violation_only_routes,
+             list_sort(list_filter(normal_routes, lambda x: NOT list_contains(violation_routes, x))) AS clean_only
+      FROM d)
+SELECT s.driver_id, normal_routes, violation_routes, all_routes, mixed_routes, violation_only_routes,
+       coalesce(r.repeat_violation_routes, []) AS repeat_violation_routes,
+       list_concat(list_concat(violation_only_routes, mixed_routes), clean_only) AS review_order,
+       array_to_string(all_routes, '|') AS route_list,
+       CAST(len(all_routes) AS INTEGER) AS n_routes
+FROM s LEFT JOIN r ON s.driver_id = r.driver_id
+"""
+
+DRIVER_VIOLATION_MIX_SQL = ACCEPTED_EVENTS_SQL + """
+, per_type AS (SELECT driver_id, event_type, count(*) AS n FROM accepted
+               WHERE driver_id IS NOT NULL GROUP BY ALL),
+m AS (SELECT driver_id,
+             map_from_entries(list(struct_pack(k := event_type, v := n) ORDER BY event_type) FILTER (
+                 WHERE event_type IS NOT NULL AND event_type <> 'Perfect Driving')) AS violation_counts,
+             CAST(coalesce(sum(n) FILTER (WHERE event_type IS NOT NULL AND event_type <> 'Perfect Driving'), 0)
+                  AS BIGINT) AS vtotal,
+             CAST(coalesce(sum(n) FILTER (WHERE event_type = 'Overspeed'), 0) AS BIGINT) AS focus_events,
+             CAST(sum(n) AS BIGINT) AS total
+      FROM per_type GROUP BY driver_id)
+SELECT driver_id, violation_counts,
+       map_concat(violation_counts, MAP {'all violations': vtotal}) AS review_counts,
+       focus_events, total
+FROM m
+"""
+
 VIOLATION_MESSAGES_SQL = ACCEPTED_EVENTS_SQL + """
 , g AS (SELECT driver_id, truck_id, event_type, count(*) AS events FROM violations
         WHERE driver_id IN (SELECT driver_id FROM driver_weeks) GROUP BY ALL)
