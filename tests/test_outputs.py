@@ -49,6 +49,32 @@ def test_transaction_outputs(spark, scratch):
     assert text.where(F.size(F.split("value", "~", -1)) != 7).count() == 0
 
 
+def test_inferred_csv_table_load_and_sql_over_views(spark, scratch):
+    lines = Tables(spark, data("sf0.001")).txn_lines
+    txns = transactions.txn_ingest(lines).select("txnid", "amount", "transtype")
+    io.write_csv(txns, f"{scratch}/txn_csv", header=False)
+    inferred = io.read_csv_inferred(spark, f"{scratch}/txn_csv", ["id", "amt", "kind"])
+    assert inferred.columns == ["id", "amt", "kind"]
+    assert dict(inferred.dtypes)["amt"] == "double"
+    assert inferred.count() == txns.count()
+    spark.sql("DROP TABLE IF EXISTS txn_loaded")
+    spark.sql(f"CREATE TABLE txn_loaded (id bigint, amt double, kind string) USING parquet "
+              f"LOCATION '{scratch}/txn_loaded'")
+    io.load_into_table(spark, f"{scratch}/txn_csv", "txn_loaded")
+    io.load_into_table(spark, f"{scratch}/txn_csv", "txn_loaded")
+    loaded = io.read_table(spark, "txn_loaded")
+    assert loaded.count() == 2 * txns.count()
+    by_kind = io.sql_over_views(
+        spark,
+        "SELECT kind, count(*) AS n FROM (SELECT DISTINCT * FROM loaded WHERE amt >= :low) GROUP BY kind",
+        args={"low": 0.0}, loaded=loaded)
+    # CSV reads an empty field back as null, so an empty payment type comes back as null.
+    want = {(r.transtype or None): r.n for r in txns.where("amount >= 0").distinct().groupBy("transtype")
+            .count().withColumnRenamed("count", "n").collect()}
+    assert {r.kind: r.n for r in by_kind.collect()} == want
+    spark.sql("DROP TABLE txn_loaded")
+
+
 def test_retail_outputs(spark, scratch):
     t = Tables(spark, data("sf0.001"))
     retail.export_payment_lines(t.shop_payments, f"{scratch}/pay")
