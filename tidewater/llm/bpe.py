@@ -189,10 +189,17 @@ class Codec:
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
         """The text of each row of ids; bytes that form no character become U+FFFD."""
-        spelled, lengths = self.spelled.rows(ids)
-        ends = np.cumsum(sums(lengths, counts)).tolist()
-        raw = spelled.tobytes()
-        return [raw[start:end].decode("utf-8", "replace") for start, end in zip([0, *ends], ends)]
+        out: list[str] = []
+        ends = np.cumsum(counts)
+        at = start = 0
+        while at < len(counts):  # some rows at a time, to keep the arrays small
+            to = max(at + 1, int(np.searchsorted(ends, start + GROUP, "right")))
+            spelled, lengths = self.spelled.rows(ids[start:ends[to - 1]])
+            cuts = np.cumsum(sums(lengths, counts[at:to])).tolist()
+            raw = spelled.tobytes()
+            out += [raw[i:j].decode("utf-8", "replace") for i, j in zip([0, *cuts], cuts)]
+            at, start = to, int(ends[to - 1])
+        return out
 
 
 @lru_cache(maxsize=2)
@@ -222,6 +229,20 @@ def decoded(vocabulary: str, ids: Column) -> Column:
     return decode(ids)
 
 
+def round_trip(vocabulary: str, text: Column) -> Column:
+    """Struct column of the token ids of each text, ``ids``, and what they decode to, ``back``."""
+    @F.arrow_udf("ids array<int>, back string")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        codec = _codec(vocabulary)
+        ids, counts = codec.encode(texts.to_pylist())
+        offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
+        return pa.StructArray.from_arrays(
+            [pa.ListArray.from_arrays(offsets, pa.array(ids)), pa.array(codec.decode(ids, counts), pa.string())],
+            ["ids", "back"])
+
+    return there_and_back(text)
+
+
 def read_vocabulary(path: str | None = None) -> str:
     """The tokenizer file at ``path``; by default ``byte_bpe_50k.json`` in $TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
@@ -230,9 +251,8 @@ def read_vocabulary(path: str | None = None) -> str:
 
 def tokenized(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Length and digests of the tokens and of the decoded text of each document."""
-    ids = docs.select("doc_id", encoded(vocabulary, F.col("text")).alias("ids"))
-    back = ids.select("doc_id", "ids", decoded(vocabulary, F.col("ids")).alias("back"))
-    return back.select(
+    coded = docs.select("doc_id", round_trip(vocabulary, F.col("text")).alias("coded")).select("doc_id", "coded.*")
+    return coded.select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("back", 256).alias("decoded_sha256"))
