@@ -160,8 +160,8 @@ def _dealt(batches: Iterator[pa.RecordBatch], words: int, buckets: int) -> Itera
                               ["bucket", "keys", "counts", "hashes"])
 
 
-def _count_shared(bucket: pa.Table) -> pa.Table:
-    """For each set the shingles in this bucket that another set has too."""
+def _count_shared(bucket: pa.Table, slots: int) -> pa.Table:
+    """For each set the shingles in this bucket that another set has too, packed by slots of sets."""
     def joined(name: str, kind: type) -> np.ndarray:
         return np.frombuffer(b"".join(bucket.column(name).to_pylist()), kind)
 
@@ -174,7 +174,21 @@ def _count_shared(bucket: pa.Table) -> pa.Table:
     _, which, times = np.unique(hashes[kept], return_inverse=True, return_counts=True)
     shared = np.bincount(owner, times[which] > 1, len(keys))
     some = np.flatnonzero(shared)
-    return pa.table({"key": keys[some], "shared": shared[some].astype(np.int64)})
+    slot = keys[some] % slots
+    order = np.argsort(slot, kind="stable")
+    some, slot = some[order], slot[order]
+    cuts = np.flatnonzero(np.append(True, slot[1:] != slot[:-1])) if len(slot) else slot
+    parts = [some[i:j] for i, j in zip(cuts, [*cuts[1:], len(slot)])]
+    return pa.table({"slot": pa.array(slot[cuts], pa.int64()),
+                     "keys": pa.array([keys[p].tobytes() for p in parts], pa.binary()),
+                     "counts": pa.array([shared[p].astype(np.int64).tobytes() for p in parts], pa.binary())})
+
+
+def _sum_shared(slot: pa.Table) -> pa.Table:
+    """Shared shingles of each set over all buckets."""
+    keys, counts = (np.frombuffer(b"".join(slot.column(c).to_pylist()), np.int64) for c in ("keys", "counts"))
+    distinct, which = np.unique(keys, return_inverse=True)
+    return pa.table({"key": distinct, "shared": np.bincount(which, counts, len(distinct)).astype(np.int64)})
 
 
 def _search_task(rows: pa.Table, percent: int) -> pa.Table:
@@ -194,8 +208,9 @@ def _links(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> Dat
     buckets = max(width, total // BUCKET)
     dealt = docs.select("text").mapInArrow(
         lambda b: _dealt(b, words, buckets), "bucket bigint, keys binary, counts binary, hashes binary")
-    shared = dealt.groupBy("bucket").applyInArrow(_count_shared, "key bigint, shared bigint") \
-        .groupBy("key").agg(F.sum("shared").alias("shared"))
+    shared = dealt.groupBy("bucket") \
+        .applyInArrow(lambda rows: _count_shared(rows, buckets), "slot bigint, keys binary, counts binary") \
+        .groupBy("slot").applyInArrow(_sum_shared, "key bigint, shared bigint")
     hopeful = classes.join(shared, "key").where(F.col("shared") * 100 >= F.col("n_shingles") * percent).select("key", "doc_id")
 
     # The shingles of the sets that are left, read from one document of each class.
