@@ -100,26 +100,26 @@ def _cutoffs(sized: DataFrame, budgets: DataFrame) -> DataFrame:
         .drop("c_source", "f_source", "gap")
 
 
-def mix_plan(df: DataFrame, weigh=cyclic_weights, quality: DataFrame | None = None,
+def text_quality(text: Column) -> Column:
+    """Sampling weight of a text: the square of its share of letters and white space, 0.05 at least."""
+    other = F.regexp_count(text, F.lit(r"[^\p{L}\s]")) / F.greatest(F.length(text), F.lit(1))
+    return F.coalesce(F.greatest(F.pow(1 - other, F.lit(2.0)), F.lit(0.05)), F.lit(0.05))
+
+
+def mix_plan(df: DataFrame, weigh=cyclic_weights, quality=text_quality,
              id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
              seed: int = 17) -> DataFrame:
     """Every row of ``df`` as the struct ``doc`` with size, source_size, target and
     ``times``: how often the mix takes it (0 to 3).
 
-    ``weigh`` adds the column ``weight`` to a table of (source, source_size).
-    ``quality`` has (doc_id, weight above 0) of some documents; the others
-    weigh 1.  A null text has size 0; a null source is a source of its own.
+    ``weigh`` adds the column ``weight`` to a table of (source, source_size);
+    ``quality`` gives the sampling weight, above 0, of a text column.  A null text
+    has size 0; a null source is a source of its own.  Texts never leave the task
+    that reads them: only keys and sizes are shuffled.
     """
-    rows = df.select(F.struct("*").alias("doc"))
-    doc_id, text, source = (F.col("doc").getField(c) for c in (id_col, text_col, source_col))
-    rows = rows.withColumn("source", source)
-    weight = F.lit(1.0)
-    if quality is not None:
-        known = quality.where("doc_id is not null").groupBy("doc_id").agg(F.avg("weight").alias("q_weight")) \
-            .withColumnRenamed("doc_id", "q_id")
-        rows = rows.join(known, doc_id == F.col("q_id"), "left").drop("q_id")
-        weight = F.coalesce("q_weight", F.lit(1.0))
-    rows = rows.withColumn("key", _draw_key(doc_id, text, weight, seed)).withColumn("size", word_count(text))
+    doc_id, text = F.col(id_col), F.col(text_col)
+    rows = df.select(F.struct("*").alias("doc"), F.col(source_col).alias("source"),
+                     _draw_key(doc_id, text, quality(text), seed).alias("key"), word_count(text).alias("size"))
     sized = stored(rows.select("source", "key", "size"), "mixing")
     budgets = targets(weigh(sized.groupBy("source").agg(F.sum("size").alias("source_size"))))
     budgets = budgets.withColumn(
@@ -138,15 +138,8 @@ def mixed(df: DataFrame, **options) -> DataFrame:
     return plan.withColumn("nth", F.explode(F.sequence(F.lit(1), F.col("times")))).select("doc.*")
 
 
-def label_quality(labels: DataFrame) -> DataFrame:
-    """Sampling weights from quality labels: 2 for good, 0.5 for poor documents."""
-    return labels.where("quality is not null").select(
-        "doc_id", F.when(F.col("quality") > 0, 2.0).otherwise(0.5).alias("weight"))
-
-
 def mix_sources_job(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
     docs = load(spark, root, "documents").select("doc_id", "text", "source")
-    plan = mix_plan(docs, quality=label_quality(load(spark, root, "labels")))
-    return plan.select("doc.doc_id", "size", "source_size", "target",
-                       (F.col("size") * F.col("times")).alias("taken"))
+    return mix_plan(docs).select("doc.doc_id", "size", "source_size", "target",
+                                 (F.col("size") * F.col("times")).alias("taken"))
