@@ -63,7 +63,7 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
         F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string")),
     ]
     record = F.concat(F.concat_ws("\r\n", *header), F.lit(END), block)
-    rows.select(record.alias("value")).write.option("lineSep", END).text(path)
+    rows.select(record.alias("value")).write.option("lineSep", END).option("compression", "gzip").text(path)
 
 
 SCHEMA = ("record_type string, record_id string, target_uri string, payload_digest string, "
@@ -112,7 +112,8 @@ class WarcReader(DataSourceReader):
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
         store, _ = fs.FileSystem.from_uri(self.path)
-        with store.open_input_file(partition.value) as raw:
+        packed = partition.value.endswith(".gz")
+        with store.open_input_stream(partition.value) if packed else store.open_input_file(partition.value) as raw:
             yield from self.records(raw)
 
     def records(self, file, chunk: int = 1 << 20) -> Iterator[tuple]:
@@ -139,7 +140,7 @@ class WarcReader(DataSourceReader):
             if behind <= len(held):
                 at = behind
             else:
-                file.seek(behind - len(held), 1)
+                _pass_over(file, behind - len(held), chunk)
                 held, at = b"", 0
             if take:
                 full = int(header.get(b"warc-payload-length", length))
@@ -147,6 +148,15 @@ class WarcReader(DataSourceReader):
                        row["refers_to"], payload)
 
 
+def _pass_over(file, count: int, chunk: int) -> None:
+    """Go ``count`` bytes on; a compressed file has to be unpacked for that."""
+    if file.seekable():
+        file.seek(count, 1)
+    else:
+        while count > 0 and (part := file.read(min(count, chunk))):
+            count -= len(part)
+
+
 def read_archives(spark: SparkSession, path: str, payload: bool = True) -> DataFrame:
     """The records of all archives below ``path``."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
