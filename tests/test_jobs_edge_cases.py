@@ -136,4 +136,8 @@ def test_plan_line_classes_add_up(spark):
     assert {(x.issuer_id, x.business_date, x.network_url) for x in rows} == \
         {(1, dt.date(2026, 3, 2), "https://x"), (1, None, None)}
     sentinel = insurance.insurance_sentinel_ids(lines.withColumn("file_name", F.lit("plans/feed_b/y.csv")))
-    assert sorted(r.issuer_id for r in sentinel.collect()) == [1, 1, 999999]
+    # a field of spaces is not empty, and no number either
+    assert sorted((r.issuer_id for r in sentinel.collect()), key=str) == [1, 1, None]
+    empty = lines.where("line_no = 4").select(F.lit("plans/feed_b/y.csv").alias("file_name"), "line_no",
+                                              F.expr("substr(value, 2)").alias("value"))
+    assert [r.issuer_id for r in insurance.insurance_sentinel_ids(empty).collect()] == [999999]

@@ -128,3 +128,16 @@ def test_file_ingestion_takes_each_file_once(spark, scratch):
         fh.write("y")
     again = jobs.ingest_text_files(spark, landing, work, "plans/feed_", ".csv")
     assert again.count() == 4 and again.where(F.col("file_name") == "plans/feed_b/three.csv").count() == 1
+
+
+def test_first_deliveries_come_however_late(spark, scratch):
+    """Made-up records: the second and third file arrive over six hours behind the first, with a redelivery."""
+    schema = "kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value string"
+    t = dt.datetime(2026, 3, 10, 12)
+    files = [[(0, 1, t, "a")], [(1, 1, t - dt.timedelta(hours=9), "b"), (0, 1, t, "a")],
+             [(1, 2, t - dt.timedelta(days=3), "c"), (1, 1, t - dt.timedelta(hours=9), "b")]]
+    for rows in files:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/late")
+        feed = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/late")
+        got = jobs.deduplicated_feed(spark, feed, f"{scratch}/work")  # each call goes on where the last one stopped
+    assert sorted(r.value for r in got.collect()) == ["a", "b", "c"]

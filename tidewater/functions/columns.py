@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 # Leading or trailing characters from U+0000 to U+0020 (space and all ASCII
 # control characters), the set a JVM String.trim removes.
-_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 # A whole-number literal, optionally signed.
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # A plain decimal literal with an optional exponent.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Characters the network-name cleaner replaces: every digit and ; / : * ? " < > | & '
 SPECIAL_CHARS_CLASS = r"""[0-9;/:*?"<>|&']"""
 

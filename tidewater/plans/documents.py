@@ -25,7 +25,7 @@ def space_tokens(line: Column) -> Column:
     Empty tokens between or before spaces are words; trailing empty tokens
     are dropped; an empty line yields one empty token.
     """
-    trimmed = F.regexp_replace(line, " +$", "")
+    trimmed = F.regexp_replace(line, r" +\z", "")
     return (
         F.when(line == F.lit(""), F.array(F.lit("")))
         .when(trimmed == F.lit(""), F.array().cast("array<string>"))

@@ -187,8 +187,8 @@ def fleet_violation_details(events: DataFrame, weeks: DataFrame, drivers: DataFr
     return joined.select(
         "driver_id", "name", "location", "certified", "truck_id", "event_type",
         "total_hours", "total_miles", "number_of_events",
-        F.col("event_miles").cast("int").alias("current_miles"),
-        (F.col("event_miles") / F.col("number_of_events")).cast("int").alias("avg_driven"),
+        F.col("event_miles").try_cast("int").alias("current_miles"),
+        (F.col("event_miles") / F.col("number_of_events")).try_cast("int").alias("avg_driven"),
     )
 
 

@@ -65,7 +65,7 @@ def retail_mart(payments: DataFrame, lines: DataFrame) -> DataFrame:
         phone.alias("phone"),
         F.col("p.credit_limit").cast("float").alias("creditlimit"),
         F.col("p.check_number").alias("checknum"),
-        F.col("p.amount").cast("int").alias("checkamt"),
+        F.col("p.amount").try_cast("int").alias("checkamt"),
         F.col("l.order_number").cast("string").alias("ordernumber"),
         F.col("l.shipped_date").alias("shippeddate"),
         F.col("l.status").alias("status"),

@@ -124,7 +124,7 @@ def tweets_from_events(events: DataFrame) -> DataFrame:
     """One tweet per event: id, place, favourite count, text, followers and no links."""
     return events.select(
         F.col("event_id").alias("id"), F.col("event_type").alias("place"),
-        F.col("value").cast("int").alias("favorite_count"), F.col("props").alias("text"),
+        F.col("value").try_cast("bigint").alias("favorite_count"), F.col("props").alias("text"),
         F.col("user_id").alias("followers_count"), F.array().cast("array<string>").alias("urls"),
     )
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -72,6 +73,27 @@ def read_batches(spark: SparkSession, out_dir: str, schema=None) -> DataFrame:
     return reader.parquet(out_dir)
 
 
+def first_deliveries(batch: DataFrame, key: list[str], arrival: str, seen_dir: str, batch_id: int) -> DataFrame:
+    """The records of a micro-batch that no earlier batch delivered, one of each key.
+
+    ``seen_dir`` keeps the keys of every batch by arrival day.  Copies of a
+    record carry the same arrival time, so only the days that the batch touches
+    are read, however late it comes.  A replayed batch ignores its own keys.
+    """
+    day = F.coalesce(F.to_date(arrival), F.lit("1970-01-01").cast("date"))
+    fresh = batch.dropDuplicates(key).withColumn("_day", day)
+    path = f"{seen_dir}/batch_id={batch_id}"
+    fresh.select(*key, "_day").write.mode("overwrite").partitionBy("_day").parquet(path)
+    spark = batch.sparkSession
+    days = [r[0] for r in spark.read.parquet(path).select("_day").distinct().collect()]
+    seen = spark.read.parquet(seen_dir).where(F.col("_day").isin(days) & (F.col("batch_id") < batch_id)) \
+        .select("_day", *[F.col(k).alias(f"_seen_{k}") for k in key]).withColumnRenamed("_day", "_seen_day")
+    same = F.col("_day") == F.col("_seen_day")
+    for k in key:
+        same = same & F.col(k).eqNullSafe(F.col(f"_seen_{k}"))
+    return fresh.join(seen, same, "left_anti").drop("_day")
+
+
 def run(writer, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Start a stream writer with its checkpoint and wait until it has processed
     everything available (``availableNow``) or, with another trigger, return it running."""

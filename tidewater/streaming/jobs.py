@@ -16,7 +16,7 @@ from tidewater.functions import columns as C
 from tidewater.plans import documents, fleet, webusers
 from tidewater.session import ensure_utc, new_work_dir
 from tidewater.sources.tables import Tables
-from tidewater.streaming.core import for_each_batch, read_batches, run, table_stream, write_batch
+from tidewater.streaming.core import first_deliveries, for_each_batch, read_batches, run, table_stream, write_batch
 
 # --------------------------------------------------------------------------
 # Fleet
@@ -26,19 +26,13 @@ DETAIL_COLUMNS = ["driver_id", "truck_id", "event_type", "name", "location", "ce
                   "number_of_events", "event_miles"]
 
 
-def dedupe_records(stream: DataFrame, delay: str) -> DataFrame:
-    """Drop redelivered copies of a topic record across batches.
-
-    Copies carry the same arrival time, so state is kept only while the
-    arrival-time watermark (max arrival seen minus ``delay``) has not passed.
-    """
-    return stream.withWatermark("kafka_ts", delay) \
-        .dropDuplicatesWithinWatermark(fleet.RECORD_KEY)
+def new_records(batch: DataFrame, work_dir: str, batch_id: int) -> DataFrame:
+    """The topic records of a batch without redelivered copies, of this batch or earlier ones."""
+    return first_deliveries(batch, fleet.RECORD_KEY, "kafka_ts", f"{work_dir}/seen", batch_id)
 
 
 def fleet_event_stream(spark: SparkSession, feed: DataFrame, weeks: DataFrame, drivers: DataFrame,
-                       work_dir: str, trigger: dict | None = None, dedupe_delay: str = "6 hours",
-                       refresh_drivers=None) -> DataFrame:
+                       work_dir: str, trigger: dict | None = None, refresh_drivers=None) -> DataFrame:
     """The fleet streaming job.
 
     Per micro-batch: parse and type the messages, quarantine those without
@@ -55,7 +49,7 @@ def fleet_event_stream(spark: SparkSession, feed: DataFrame, weeks: DataFrame, d
     out = {k: f"{work_dir}/{k}" for k in ("details", "violations", "geo", "rejects")}
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = fleet.parse_events(batch.distinct()).persist()
+        parsed = fleet.parse_events(new_records(batch, work_dir, batch_id)).persist()
         drv = static_drivers
         if refresh_drivers is not None:
             drv = fleet.unique_drivers(refresh_drivers()).select(
@@ -74,7 +68,7 @@ def fleet_event_stream(spark: SparkSession, feed: DataFrame, weeks: DataFrame, d
         parsed.unpersist()
 
     try:
-        for_each_batch(dedupe_records(feed, dedupe_delay), per_batch,
+        for_each_batch(feed, per_batch,
                        f"{work_dir}/_checkpoint", trigger)
     finally:
         totals.unpersist()
@@ -114,17 +108,20 @@ def refreshed_lookup_violations(spark: SparkSession, feed: DataFrame, load_drive
     ).select(*fleet.RECORD_KEY, "r.*")
 
 
-def deduplicated_feed(spark: SparkSession, feed: DataFrame, work_dir: str, delay: str = "6 hours",
+def deduplicated_feed(spark: SparkSession, feed: DataFrame, work_dir: str,
                       trigger: dict | None = None) -> DataFrame:
-    """Topic records with redelivered copies removed, written once each to a file sink.
+    """Topic records with redelivered copies removed, written once each.
 
-    The file sink's commit log makes the output exactly-once across restarts.
+    Each batch writes its first deliveries under its batch id, so a batch that
+    is repeated after a failure replaces its own output.
     """
     out = f"{work_dir}/records"
-    writer = dedupe_records(feed, delay).writeStream.format("parquet").option("path", out) \
-        .outputMode("append")
-    run(writer, f"{work_dir}/_checkpoint", trigger)
-    return spark.read.schema(feed.schema).parquet(out)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch(new_records(batch, work_dir, batch_id), out, batch_id)
+
+    for_each_batch(feed, per_batch, f"{work_dir}/_checkpoint", trigger)
+    return read_batches(spark, out).select(*feed.columns)
 
 
 def latest_per_key(spark: SparkSession, feed: DataFrame, work_dir: str,
@@ -150,7 +147,7 @@ def latest_per_key(spark: SparkSession, feed: DataFrame, work_dir: str,
 
 
 def trending_routes(spark: SparkSession, feed: DataFrame, work_dir: str, k: int = 3,
-                    trigger: dict | None = None, dedupe_delay: str = "6 hours") -> DataFrame:
+                    trigger: dict | None = None) -> DataFrame:
     """Top ``k`` routes by violations in each tumbling hour of event time.
 
     Each batch adds its counts per (hour, route) under its batch id, then
@@ -165,7 +162,7 @@ def trending_routes(spark: SparkSession, feed: DataFrame, work_dir: str, k: int
         return counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        v = fleet.violations(fleet.accepted_events(batch)).where(
+        v = fleet.violations(fleet.accepted_events(new_records(batch, work_dir, batch_id))).where(
             F.col("event_time").isNotNull() & F.col("route_name").isNotNull())
         counts = v.groupBy(F.window("event_time", "1 hour").start.alias("window_start"),
                            "route_name").agg(F.count(F.lit(1)).alias("violations"))
@@ -177,7 +174,7 @@ def trending_routes(spark: SparkSession, feed: DataFrame, work_dir: str, k: int
             .groupBy("window_start", "route_name").agg(F.sum("violations").alias("violations"))
         write_batch(rank(upto), rank_dir, batch_id)
 
-    for_each_batch(dedupe_records(feed, dedupe_delay), per_batch, f"{work_dir}/_checkpoint", trigger)
+    for_each_batch(feed, per_batch, f"{work_dir}/_checkpoint", trigger)
     total = read_batches(spark, counts_dir).groupBy("window_start", "route_name") \
         .agg(F.sum("violations").cast("bigint").alias("violations"))
     return rank(total).select("window_start", "route_name", "violations", "rank")
