@@ -56,8 +56,8 @@ def targets(weighted: DataFrame, most: float = 3.0) -> DataFrame:
     left = F.sum("source_size").over(everything) - F.coalesce(F.sum(limit).over(before), F.lit(0.0))
     level = F.greatest(left, F.lit(0.0)) / F.sum("weight").over(onward)
     levelled = weighted.withColumn("level", level).withColumn("full", F.col("level") * F.col("weight") >= limit)
-    shared = F.min(F.when(~F.col("full"), F.struct(F.col("source_size") / F.col("weight"), "level"))).over(everything)
-    return levelled.withColumn("target", F.when(F.col("full"), limit).otherwise(shared["level"] * F.col("weight"))) \
+    shared = F.max(F.when(~F.col("full"), F.col("level"))).over(everything)  # later ones see less left
+    return levelled.withColumn("target", F.when(F.col("full"), limit).otherwise(shared * F.col("weight"))) \
         .drop("level", "full")
 
 
