@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def table_stream(spark: SparkSession, root: str, name: str,
@@ -73,6 +74,26 @@ def read_batches(spark: SparkSession, out_dir: str, schema=None) -> DataFrame:
     return reader.parquet(out_dir)
 
 
+def add_by_day(rows: DataFrame, time: str, store: str, batch_id: int, around: int = 0) -> DataFrame:
+    """Add a micro-batch's ``rows`` to a store kept by day of ``time``.
+
+    Returns the stored rows of the days that the batch touches (and of
+    ``around`` days before and after them), from this batch and earlier ones,
+    with their ``batch_id``.  A batch's cost thus follows the days in it and
+    not the age of the store, and rows may come however late.  A replayed
+    batch replaces its own rows.
+    """
+    spark = rows.sparkSession
+    by_day = rows.withColumn("_day", F.coalesce(F.unix_date(F.to_date(time)), F.lit(0)))
+    path = f"{store}/batch_id={batch_id}"
+    by_day.write.mode("overwrite").partitionBy("_day").parquet(path)
+    touched = spark.read.schema(by_day.schema).parquet(path).select("_day").distinct().collect()
+    days = sorted({r[0] + n for r in touched for n in range(-around, around + 1)})
+    schema = StructType([*by_day.schema.fields, StructField("batch_id", LongType())])
+    return spark.read.schema(schema).parquet(store) \
+        .where(F.col("_day").isin(days) & (F.col("batch_id") <= batch_id)).drop("_day")
+
+
 def first_deliveries(batch: DataFrame, key: list[str], arrival: str, seen_dir: str, batch_id: int) -> DataFrame:
     """The records of a micro-batch that no earlier batch delivered, one of each key.
 
@@ -80,18 +101,13 @@ def first_deliveries(batch: DataFrame, key: list[str], arrival: str, seen_dir: s
     record carry the same arrival time, so only the days that the batch touches
     are read, however late it comes.  A replayed batch ignores its own keys.
     """
-    day = F.coalesce(F.to_date(arrival), F.lit("1970-01-01").cast("date"))
-    fresh = batch.dropDuplicates(key).withColumn("_day", day)
-    path = f"{seen_dir}/batch_id={batch_id}"
-    fresh.select(*key, "_day").write.mode("overwrite").partitionBy("_day").parquet(path)
-    spark = batch.sparkSession
-    days = [r[0] for r in spark.read.parquet(path).select("_day").distinct().collect()]
-    seen = spark.read.parquet(seen_dir).where(F.col("_day").isin(days) & (F.col("batch_id") < batch_id)) \
-        .select("_day", *[F.col(k).alias(f"_seen_{k}") for k in key]).withColumnRenamed("_day", "_seen_day")
-    same = F.col("_day") == F.col("_seen_day")
+    fresh = batch.dropDuplicates(key)
+    seen = add_by_day(fresh.select(*dict.fromkeys([*key, arrival])), arrival, seen_dir, batch_id) \
+        .where(F.col("batch_id") < batch_id).select(*[F.col(k).alias(f"_seen_{k}") for k in key])
+    same = F.lit(True)
     for k in key:
         same = same & F.col(k).eqNullSafe(F.col(f"_seen_{k}"))
-    return fresh.join(seen, same, "left_anti").drop("_day")
+    return fresh.join(seen, same, "left_anti")
 
 
 def run(writer, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -107,18 +123,32 @@ def run(writer, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
 
 
 def for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
-                   trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
-    """Run ``fn(batch, batch_id)`` on every non-empty micro-batch."""
+                   trigger: dict | None = None, query_name: str | None = None,
+                   output_mode: str = "append") -> StreamingQuery:
+    """Run ``fn(batch, batch_id)`` on every micro-batch.
 
-    def guarded(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
+    A run that ends without any batch gives ``fn`` an empty one numbered -1,
+    so the outputs of an empty feed exist with all their columns.
+    """
+    done = []
+
+    def noted(batch: DataFrame, batch_id: int) -> None:
         fn(batch, batch_id)
+        done.append(batch_id)
 
-    writer = stream.writeStream.foreachBatch(guarded)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(noted)
     if query_name:
         writer = writer.queryName(query_name)
-    return run(writer, checkpoint, trigger)
+    query = run(writer, checkpoint, trigger)
+    if not query.isActive and not done:
+        fn(stream.sparkSession.createDataFrame([], stream.schema), -1)
+    return query
+
+
+def keep_lookup(df: DataFrame, path: str) -> DataFrame:
+    """Load a lookup once for the life of a query: written to ``path`` and read from there."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def line_stream(spark: SparkSession, path: str | None = None, host: str | None = None,

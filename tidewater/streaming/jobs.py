@@ -16,7 +16,8 @@ from tidewater.functions import columns as C
 from tidewater.plans import documents, fleet, webusers
 from tidewater.session import ensure_utc, new_work_dir
 from tidewater.sources.tables import Tables
-from tidewater.streaming.core import first_deliveries, for_each_batch, read_batches, run, table_stream, write_batch
+from tidewater.streaming.core import (add_by_day, first_deliveries, for_each_batch, keep_lookup, read_batches,
+                                      table_stream, write_batch)
 
 # --------------------------------------------------------------------------
 # Fleet
@@ -39,13 +40,13 @@ def fleet_event_stream(spark: SparkSession, feed: DataFrame, weeks: DataFrame, d
     eight fields, take the violations, and publish three outputs keyed by
     batch id (counts with driver details, distinct violations, geo events).
     Driver attributes and timesheet totals are lookups loaded once and
-    cached for the life of the query; with ``refresh_drivers`` (a function
+    kept for the life of the query; with ``refresh_drivers`` (a function
     returning the driver table) the drivers are reloaded for every batch.
     Returns the per-(driver, truck, type) totals summed over all batches.
     """
-    totals = fleet.timesheet_totals(weeks).select("driver_id").cache()
-    static_drivers = fleet.unique_drivers(drivers).select(
-        "driver_id", "name", "location", "certified").cache()
+    totals = keep_lookup(weeks.select("driver_id").distinct(), f"{work_dir}/lookups/totals")
+    static_drivers = keep_lookup(fleet.unique_drivers(drivers).select("driver_id", "name", "location", "certified"),
+                                 f"{work_dir}/lookups/drivers")
     out = {k: f"{work_dir}/{k}" for k in ("details", "violations", "geo", "rejects")}
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -67,12 +68,9 @@ def fleet_event_stream(spark: SparkSession, feed: DataFrame, weeks: DataFrame, d
                     out["geo"], batch_id)
         parsed.unpersist()
 
-    try:
-        for_each_batch(feed, per_batch,
-                       f"{work_dir}/_checkpoint", trigger)
-    finally:
-        totals.unpersist()
-        static_drivers.unpersist()
+    query = for_each_batch(feed, per_batch, f"{work_dir}/_checkpoint", trigger)
+    if query.isActive:
+        return query
     d = read_batches(spark, out["details"])
     return d.groupBy("driver_id", "truck_id", "event_type").agg(
         F.max("name").alias("name"), F.max("location").alias("location"),
@@ -99,7 +97,9 @@ def refreshed_lookup_violations(spark: SparkSession, feed: DataFrame, load_drive
             F.lit(batch_id).cast("bigint").alias("enriched_in_batch"))
         write_batch(enriched, out, batch_id)
 
-    for_each_batch(feed, per_batch, f"{work_dir}/_checkpoint", trigger)
+    query = for_each_batch(feed, per_batch, f"{work_dir}/_checkpoint", trigger)
+    if query.isActive:
+        return query
     # A record replayed in a later batch is reported once, from its latest enrichment.
     rows = read_batches(spark, out).drop("batch_id")
     return rows.groupBy(*fleet.RECORD_KEY).agg(
@@ -120,8 +120,8 @@ def deduplicated_feed(spark: SparkSession, feed: DataFrame, work_dir: str,
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(new_records(batch, work_dir, batch_id), out, batch_id)
 
-    for_each_batch(feed, per_batch, f"{work_dir}/_checkpoint", trigger)
-    return read_batches(spark, out).select(*feed.columns)
+    query = for_each_batch(feed, per_batch, f"{work_dir}/_checkpoint", trigger)
+    return query if query.isActive else read_batches(spark, out).select(*feed.columns)
 
 
 def latest_per_key(spark: SparkSession, feed: DataFrame, work_dir: str,
@@ -139,8 +139,9 @@ def latest_per_key(spark: SparkSession, feed: DataFrame, work_dir: str,
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out, batch_id)
 
-    writer = agg.writeStream.outputMode("update").foreachBatch(per_batch)
-    run(writer, f"{work_dir}/_checkpoint", trigger)
+    query = for_each_batch(agg, per_batch, f"{work_dir}/_checkpoint", trigger, output_mode="update")
+    if query.isActive:
+        return query
     u = read_batches(spark, out)
     cur = u.groupBy("msg_key").agg(F.max("r").alias("r"))
     return cur.select("msg_key", "r.kafka_partition", "r.kafka_offset", "r.kafka_ts", "r.value")
@@ -166,56 +167,61 @@ def trending_routes(spark: SparkSession, feed: DataFrame, work_dir: str, k: int
             F.col("event_time").isNotNull() & F.col("route_name").isNotNull())
         counts = v.groupBy(F.window("event_time", "1 hour").start.alias("window_start"),
                            "route_name").agg(F.count(F.lit(1)).alias("violations"))
-        write_batch(counts, counts_dir, batch_id)
-        touched = read_batches(spark, counts_dir).where(F.col("batch_id") == batch_id) \
-            .select("window_start").distinct()
-        upto = read_batches(spark, counts_dir).where(F.col("batch_id") <= batch_id) \
-            .join(touched, "window_start", "left_semi") \
+        upto = add_by_day(counts, "window_start", counts_dir, batch_id)
+        touched = upto.where(F.col("batch_id") == batch_id).select("window_start").distinct()
+        upto = upto.join(touched, "window_start", "left_semi") \
             .groupBy("window_start", "route_name").agg(F.sum("violations").alias("violations"))
         write_batch(rank(upto), rank_dir, batch_id)
 
-    for_each_batch(feed, per_batch, f"{work_dir}/_checkpoint", trigger)
-    total = read_batches(spark, counts_dir).groupBy("window_start", "route_name") \
+    query = for_each_batch(feed, per_batch, f"{work_dir}/_checkpoint", trigger)
+    if query.isActive:
+        return query
+    counts = read_batches(spark, counts_dir, "window_start timestamp, route_name string, violations bigint")
+    total = counts.groupBy("window_start", "route_name") \
         .agg(F.sum("violations").cast("bigint").alias("violations"))
     return rank(total).select("window_start", "route_name", "violations", "rank")
 
 
 def overspeed_braking_pairs(spark: SparkSession, feed: DataFrame, work_dir: str,
-                            within_minutes: int = 10, lateness: str = "4 days",
-                            trigger: dict | None = None) -> DataFrame:
-    """Stream-stream join: overspeed events followed within a time bound by hard
-    braking of the same driver and truck.
-
-    Watermarks on event time bound the join state: an event is kept for
-    ``lateness`` plus the join window, so events arriving up to ``lateness``
-    late still pair.  Redelivered copies produce identical pairs, which the
+                            within_minutes: int = 10, trigger: dict | None = None) -> DataFrame:
+    """Overspeed events followed within a time bound by hard braking of the same
+    driver and truck.
+
+    Both kinds of event are stored by day of event time.  A batch joins its
+    new events with the stored ones of the days around them, so events pair
+    however late they come and a wrong clock touches only its own day.  Time
+    slots as long as the bound are part of the join key, which spreads a busy
+    driver over tasks.  Redelivered copies give identical pairs, which the
     result collapses.
     """
-    e = fleet.parse_events(feed).where(
-        (F.col("field_count") == fleet.EVENT_FIELDS) & F.col("event_time").isNotNull()
-        & F.col("driver_id").isNotNull() & F.col("truck_id").isNotNull())
-    o = e.where(F.col("event_type") == "Overspeed").select(
-        F.col("driver_id").alias("o_driver"), F.col("truck_id").alias("o_truck"),
-        F.col("kafka_partition").alias("overspeed_partition"),
-        F.col("kafka_offset").alias("overspeed_offset"),
-        F.col("event_time").alias("overspeed_time")).withWatermark("overspeed_time", lateness)
-    b = e.where(F.col("event_type") == "Hard Braking").select(
-        F.col("driver_id").alias("b_driver"), F.col("truck_id").alias("b_truck"),
-        F.col("kafka_partition").alias("braking_partition"),
-        F.col("kafka_offset").alias("braking_offset"),
-        F.col("event_time").alias("braking_time")).withWatermark("braking_time", lateness)
-    cond = ((F.col("o_driver") == F.col("b_driver")) & (F.col("o_truck") == F.col("b_truck"))
-            & (F.col("braking_time") >= F.col("overspeed_time"))
-            & (F.col("braking_time") <= F.col("overspeed_time")
-               + F.expr(f"INTERVAL {int(within_minutes)} MINUTES")))
-    pairs = o.join(b, cond, "inner").select(
-        F.col("o_driver").alias("driver_id"), F.col("o_truck").alias("truck_id"),
-        "overspeed_partition", "overspeed_offset", "overspeed_time",
-        "braking_partition", "braking_offset", "braking_time")
-    out = f"{work_dir}/pairs"
-    writer = pairs.writeStream.format("parquet").option("path", out).outputMode("append")
-    run(writer, f"{work_dir}/_checkpoint", trigger)
-    return spark.read.schema(pairs.schema).parquet(out).distinct()
+    out, seconds = f"{work_dir}/pairs", 60 * within_minutes
+    keys = ["driver_id", "truck_id"]
+
+    def side(events: DataFrame, kind: str, name: str, slots: int) -> DataFrame:
+        slot = F.floor(F.unix_seconds("event_time") / seconds)
+        return events.where(F.col("event_type") == kind).select(
+            *keys, F.explode(F.sequence(slot, slot + slots - 1)).alias("slot"),
+            F.col("kafka_partition").alias(f"{name}_partition"), F.col("kafka_offset").alias(f"{name}_offset"),
+            F.col("event_time").alias(f"{name}_time"))
+
+    def joined(first: DataFrame, then: DataFrame) -> DataFrame:
+        passed = F.unix_micros("braking_time") - F.unix_micros("overspeed_time")
+        return side(first, "Overspeed", "overspeed", 2) \
+            .join(side(then, "Hard Braking", "braking", 1), [*keys, "slot"]) \
+            .where(passed.between(0, seconds * 1_000_000)).drop("slot")
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        events = fleet.accepted_events(batch, dedupe=False).where(
+            F.col("event_type").isin("Overspeed", "Hard Braking") & F.col("event_time").isNotNull()
+            & F.col("driver_id").isNotNull() & F.col("truck_id").isNotNull()) \
+            .select(*keys, "event_type", *fleet.RECORD_KEY, "event_time").distinct()
+        stored = add_by_day(events, "event_time", f"{work_dir}/events", batch_id,
+                            around=1 + seconds // 86_400)
+        new, old = stored.where(F.col("batch_id") == batch_id), stored.where(F.col("batch_id") < batch_id)
+        write_batch(joined(new, stored).unionByName(joined(old, new)), out, batch_id)
+
+    query = for_each_batch(feed, per_batch, f"{work_dir}/_checkpoint", trigger)
+    return query if query.isActive else read_batches(spark, out).drop("batch_id").distinct()
 
 
 # --------------------------------------------------------------------------
@@ -238,7 +244,9 @@ def batch_word_counts(spark: SparkSession, docs: DataFrame, work_dir: str,
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.groupBy("word").agg(F.count(F.lit(1)).alias("count")), out, batch_id)
 
-    for_each_batch(words, per_batch, f"{work_dir}/_checkpoint", trigger)
+    query = for_each_batch(words, per_batch, f"{work_dir}/_checkpoint", trigger)
+    if query.isActive:
+        return query
     return read_batches(spark, out).groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
 
 
@@ -275,32 +283,16 @@ def web_user_documents(spark: SparkSession, feed: DataFrame, work_dir: str,
             C.parse_int("u.dob.age", "int").alias("age"), F.col("kafka_ts").alias("updated_at"),
             *order_cols)
         rows = latest(u)
-        if batch_id > 0:
-            prev = _previous_snapshot(spark, snap_dir, batch_id)
-            if prev is not None:
-                rows = latest(prev.unionByName(rows))
+        if batch_id > 0:  # every batch writes a snapshot
+            rows = latest(spark.read.parquet(f"{snap_dir}/batch_id={batch_id - 1}").unionByName(rows))
         write_batch(rows, snap_dir, batch_id)
 
-    for_each_batch(feed, per_batch, f"{work_dir}/_checkpoint", trigger)
-    last = _previous_snapshot(spark, snap_dir, None)
-    if last is None:
-        return spark.createDataFrame([], "username string, first_name string, last_name string, "
-                                         "email string, cell string, city string, country string, "
-                                         "age int, updated_at timestamp")
-    return last.select("username", *doc_cols)
-
-
-def _previous_snapshot(spark: SparkSession, snap_dir: str, before: int | None) -> DataFrame | None:
-    try:
-        ids = read_batches(spark, snap_dir).select("batch_id").distinct()
-    except Exception:
-        return None
-    if before is not None:
-        ids = ids.where(F.col("batch_id") < before)
-    last = ids.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    return spark.read.parquet(f"{snap_dir}/batch_id={last}")
+    query = for_each_batch(feed, per_batch, f"{work_dir}/_checkpoint", trigger)
+    if query.isActive:
+        return query
+    snapshots = read_batches(spark, snap_dir)
+    last = snapshots.agg(F.max("batch_id")).first()[0]  # null when no snapshot has a row
+    return snapshots.where(F.col("batch_id") == F.lit(last)).select("username", *doc_cols)
 
 
 # --------------------------------------------------------------------------
@@ -308,7 +300,7 @@ def _previous_snapshot(spark: SparkSession, snap_dir: str, before: int | None) -
 # --------------------------------------------------------------------------
 
 def ingest_text_files(spark: SparkSession, landing: str, work_dir: str, prefix: str, suffix: str,
-                      max_files_per_trigger: int = 1, trigger: dict | None = None) -> DataFrame:
+                      max_files_per_trigger: int = 1000, trigger: dict | None = None) -> DataFrame:
     """Stream newly landed text files into a landing table of (file_name, line_no, value).
 
     Files are taken when their path relative to ``landing`` starts with
@@ -331,9 +323,9 @@ def ingest_text_files(spark: SparkSession, landing: str, work_dir: str, prefix:
     lines = files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "value")) \
         .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value")
     out = f"{work_dir}/lines"
-    writer = lines.writeStream.format("parquet").option("path", out).outputMode("append")
-    run(writer, f"{work_dir}/_checkpoint", trigger)
-    return spark.read.schema(lines.schema).parquet(out)
+    query = for_each_batch(lines, lambda batch, batch_id: write_batch(batch, out, batch_id),
+                           f"{work_dir}/_checkpoint", trigger)
+    return query if query.isActive else read_batches(spark, out).select(*lines.columns)
 
 
 def _escape(text: str) -> str:
