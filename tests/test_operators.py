@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import columns as C
 from tidewater.operators import changelog, scd
-from tidewater.operators.aggregates import approx_distinct_count_by, distinct_count_by, duplicate_count, top_k
+from tidewater.operators.aggregates import distinct_count_by, duplicate_count, top_k
 from tidewater.operators.joins import bounded_broadcast, cogroup_by_key, subtract_rows
 from tidewater.plans import documents, quotes, retail, social, transactions
 
@@ -140,12 +140,10 @@ def test_duplicate_count_treats_nulls_as_equal(spark):
     assert (r.merged_rows, r.distinct_rows, r.duplicates) == (3, 2, 1)
 
 
-def test_distinct_counts_exact_for_small_groups(spark):
+def test_distinct_counts_are_exact(spark):
     data = [("d1", f"h{i % 40}") for i in range(500)] + [("d2", None), ("d2", "h1")]
     df = spark.createDataFrame(data, "day string, host string")
-    exact = dict(rows(distinct_count_by(df, ["day"], "host", "n")))
-    approx = dict(rows(approx_distinct_count_by(df, ["day"], "host", "n")))
-    assert exact == approx == {"d1": 40, "d2": 1}
+    assert dict(rows(distinct_count_by(df, ["day"], "host", "n"))) == {"d1": 40, "d2": 1}
 
 
 def test_top_k_breaks_ties_by_key(spark):
@@ -203,6 +201,8 @@ def test_sample_rows_exact_repeatable_and_from_population(spark):
     a = [r.x for r in transactions.sample_rows(pop, 20, 30).collect()]
     b = [r.x for r in transactions.sample_rows(pop, 20, 30).collect()]
     assert len(a) == 20 and sorted(a) == sorted(b) and all(0 <= x < 1000 for x in a)
+    split = [r.x for r in transactions.sample_rows(pop.repartition(13), 20, 30).collect()]
+    assert sorted(split) == sorted(a)
     tiny = spark.range(2).withColumnRenamed("id", "x")
     c = [r.x for r in transactions.sample_rows(tiny, 7, 1).collect()]
     assert len(c) == 7 and set(c) <= {0, 1}

@@ -141,3 +141,57 @@ def test_first_deliveries_come_however_late(spark, scratch):
         feed = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/late")
         got = jobs.deduplicated_feed(spark, feed, f"{scratch}/work")  # each call goes on where the last one stopped
     assert sorted(r.value for r in got.collect()) == ["a", "b", "c"]
+
+
+def test_pairs_survive_wrong_clocks_and_late_events(spark, scratch):
+    """Made-up events: one dated 2099 between the halves of a pair, then a pair that comes a week late."""
+    def event(offset, typ, time):
+        return (0, offset, dt.datetime(2026, 3, 20), "1", f"1,10,{typ},1,2,R,{time},1")
+
+    land(spark, scratch, "b0", [event(0, "Overspeed", "2026-03-19 23:58:00")], FEED)
+    land(spark, scratch, "b1", [event(1, "Overspeed", "2099-01-01 00:00:00")], FEED)
+    land(spark, scratch, "b2", [event(2, "Hard Braking", "2026-03-20 00:08:00"),
+                                event(3, "Hard Braking", "2026-03-20 00:08:01"),
+                                event(4, "Hard Braking", "2026-03-12 10:05:00")], FEED)
+    land(spark, scratch, "b3", [event(5, "Overspeed", "2026-03-12 10:00:00")], FEED)
+    pairs = jobs.overspeed_braking_pairs(spark, stream(spark, scratch, FEED), f"{scratch}/work")
+    assert sorted((r.overspeed_offset, r.braking_offset) for r in pairs.collect()) == [(0, 2), (5, 4)]
+
+
+def test_empty_feeds_give_empty_tables(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    weeks = spark.createDataFrame([], "driver_id int, week int, hours int, miles int")
+    drivers = spark.createDataFrame([], "driver_id int, name string, ssn int, location string, certified string, wage string")
+    feed = stream(spark, scratch, FEED)
+    results = [
+        jobs.fleet_event_stream(spark, feed, weeks, drivers, f"{scratch}/fleet"),
+        jobs.refreshed_lookup_violations(spark, feed, lambda: drivers, f"{scratch}/refreshed"),
+        jobs.deduplicated_feed(spark, feed, f"{scratch}/unique"),
+        jobs.latest_per_key(spark, feed, f"{scratch}/latest"),
+        jobs.trending_routes(spark, feed, f"{scratch}/trending"),
+        jobs.overspeed_braking_pairs(spark, feed, f"{scratch}/pairs"),
+        jobs.batch_word_counts(spark, feed, f"{scratch}/words", text_col="value"),
+        jobs.web_user_documents(spark, feed, f"{scratch}/users"),
+        jobs.ingest_text_files(spark, f"{scratch}/in", f"{scratch}/lines", "", ".csv"),
+    ]
+    assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_timed_stream_keeps_running_and_reloads_its_lookup(spark, scratch):
+    """Made-up drivers: the second one joins the master between two batches."""
+    schema = "driver_id int, name string, ssn int, location string, certified string, wage string"
+    master = [(1, "Ann", 1, "X", "Y", "hours")]
+    land(spark, scratch, "b0", [msg(0, 0, 0, 1, 10, "Overspeed"), msg(0, 1, 1, 2, 20, "Overspeed")], FEED)
+    query = jobs.refreshed_lookup_violations(
+        spark, stream(spark, scratch, FEED), lambda: spark.createDataFrame(master, schema), f"{scratch}/work",
+        trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        master.append((2, "Bo", 2, "X", "N", "miles"))
+        land(spark, scratch, "b1", [msg(0, 2, 2, 2, 20, "Overspeed")], FEED)
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    out = spark.read.parquet(f"{scratch}/work/enriched").orderBy("kafka_offset").collect()
+    assert [(r.kafka_offset, r.name, r.batch_id) for r in out] == [(0, "Ann", 0), (1, None, 0), (2, "Bo", 1)]

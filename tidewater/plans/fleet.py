@@ -27,6 +27,9 @@ EVENT_FIELDS = 8
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 RECORD_KEY = ["kafka_partition", "kafka_offset"]
+# What reports on violation totals and reports on single records need of an event.
+VIOLATION_COLUMNS = ["driver_id", "truck_id", "event_type", "miles"]
+RECORD_COLUMNS = ["driver_id", "event_type", "event_time_text"]
 
 
 # --------------------------------------------------------------------------
@@ -72,14 +75,21 @@ def parse_events(records: DataFrame) -> DataFrame:
     )
 
 
-def accepted_events(feed: DataFrame, dedupe: bool = True) -> DataFrame:
+def accepted_events(feed: DataFrame, dedupe: bool = True, columns: list[str] | None = None) -> DataFrame:
     """Unique records whose message has exactly eight fields, typed.
 
+    With ``columns`` only those are kept beside the record key, and copies are
+    removed after parsing: the shuffle then carries a few typed values in
+    place of the whole message.
+
     Reports whose result is a set of values derived from the message (a
     distinct or a set per key) pass ``dedupe=False``: a redelivered copy
     yields the same values and the set absorbs it, which saves a shuffle of
     the whole feed.
     """
+    if dedupe and columns:
+        events = parse_events(feed).where(F.col("field_count") == EVENT_FIELDS)
+        return events.select(*dict.fromkeys([*RECORD_KEY, *columns])).distinct()
     records = unique_records(feed) if dedupe else feed
     return parse_events(records).where(F.col("field_count") == EVENT_FIELDS)
 
@@ -106,7 +116,7 @@ def feed_rejects(feed: DataFrame) -> DataFrame:
 
 def feed_counts(feed: DataFrame) -> DataFrame:
     """Records read, accepted and rejected (one row), for monitoring the quarantine."""
-    parsed = parse_events(unique_records(feed))
+    parsed = parse_events(feed).select(*RECORD_KEY, "field_count").distinct()
     ok = F.col("field_count") == EVENT_FIELDS
     return parsed.agg(
         F.count(F.lit(1)).alias("records_read"),
@@ -466,7 +476,8 @@ def _tables(spark: SparkSession, root: str) -> Tables:
 
 def fleet_violation_details_job(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return fleet_violation_details(accepted_events(t.truck_feed), t.driver_weeks, t.truck_drivers)
+    return fleet_violation_details(accepted_events(t.truck_feed, columns=VIOLATION_COLUMNS),
+                                   t.driver_weeks, t.truck_drivers)
 
 
 def fleet_violations_job(spark: SparkSession, root: str) -> DataFrame:
@@ -480,7 +491,7 @@ def fleet_geo_events_job(spark: SparkSession, root: str) -> DataFrame:
 
 def fleet_violation_counts_job(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return fleet_violation_counts(accepted_events(t.truck_feed), t.driver_weeks)
+    return fleet_violation_counts(accepted_events(t.truck_feed, columns=VIOLATION_COLUMNS), t.driver_weeks)
 
 
 def fleet_driver_pay_job(spark: SparkSession, root: str) -> DataFrame:
@@ -494,7 +505,7 @@ def driver_timesheet_totals_job(spark: SparkSession, root: str) -> DataFrame:
 
 def fleet_driver_coverage_job(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return fleet_driver_coverage(t.truck_drivers, t.driver_weeks, accepted_events(t.truck_feed))
+    return fleet_driver_coverage(t.truck_drivers, t.driver_weeks, accepted_events(t.truck_feed, columns=["driver_id"]))
 
 
 def fleet_feed_rejects_job(spark: SparkSession, root: str) -> DataFrame:
@@ -503,29 +514,30 @@ def fleet_feed_rejects_job(spark: SparkSession, root: str) -> DataFrame:
 
 def certified_driver_violations_job(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return certified_driver_violations(accepted_events(t.truck_feed), t.truck_drivers)
+    return certified_driver_violations(accepted_events(t.truck_feed, columns=RECORD_COLUMNS), t.truck_drivers)
 
 
 def unknown_driver_events_job(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return unknown_driver_events(accepted_events(t.truck_feed), t.truck_drivers)
+    return unknown_driver_events(accepted_events(t.truck_feed, columns=RECORD_COLUMNS), t.truck_drivers)
 
 
 def driver_violation_rate_job(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return driver_violation_rate(accepted_events(t.truck_feed), t.driver_weeks)
+    return driver_violation_rate(accepted_events(t.truck_feed, columns=["driver_id", "event_type"]), t.driver_weeks)
 
 
 def daily_route_violations_job(spark: SparkSession, root: str) -> DataFrame:
-    return daily_route_violations(accepted_events(_tables(spark, root).truck_feed))
+    return daily_route_violations(accepted_events(
+        _tables(spark, root).truck_feed, columns=["driver_id", "event_type", "route_name", "event_time"]))
 
 
 def late_event_report_job(spark: SparkSession, root: str) -> DataFrame:
-    return late_event_report(accepted_events(_tables(spark, root).truck_feed))
+    return late_event_report(accepted_events(_tables(spark, root).truck_feed, columns=["kafka_ts", "event_time"]))
 
 
 def driver_event_mix_job(spark: SparkSession, root: str) -> DataFrame:
-    return driver_event_mix(accepted_events(_tables(spark, root).truck_feed))
+    return driver_event_mix(accepted_events(_tables(spark, root).truck_feed, columns=["driver_id", "event_type"]))
 
 
 def driver_route_sets_job(spark: SparkSession, root: str) -> DataFrame:
@@ -534,11 +546,12 @@ def driver_route_sets_job(spark: SparkSession, root: str) -> DataFrame:
 
 def driver_route_review_job(spark: SparkSession, root: str) -> DataFrame:
     # Counts of violations per route need each topic record once.
-    return driver_route_review(accepted_events(_tables(spark, root).truck_feed))
+    return driver_route_review(accepted_events(
+        _tables(spark, root).truck_feed, columns=["driver_id", "event_type", "route_name"]))
 
 
 def driver_violation_mix_job(spark: SparkSession, root: str) -> DataFrame:
-    return driver_violation_mix(accepted_events(_tables(spark, root).truck_feed))
+    return driver_violation_mix(accepted_events(_tables(spark, root).truck_feed, columns=["driver_id", "event_type"]))
 
 
 def distinct_trucks_per_route_job(spark: SparkSession, root: str) -> DataFrame:
@@ -547,7 +560,7 @@ def distinct_trucks_per_route_job(spark: SparkSession, root: str) -> DataFrame:
 
 def violation_messages_job(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return violation_messages(accepted_events(t.truck_feed), t.driver_weeks)
+    return violation_messages(accepted_events(t.truck_feed, columns=VIOLATION_COLUMNS), t.driver_weeks)
 
 
 def hot_key_spread_job(spark: SparkSession, root: str, buckets: int = 8) -> DataFrame:

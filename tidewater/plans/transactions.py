@@ -165,29 +165,39 @@ def txn_without_value(lines: DataFrame, value: str = "credit") -> DataFrame:
 
 
 def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
-    """Exactly ``n`` rows drawn with replacement, reproducible for a seed.
+    """Exactly ``n`` rows drawn with replacement, the same for a seed however the input is split.
 
-    Each task draws Poisson copies of its rows (``sample`` with replacement)
-    at a rate that yields at least ``n`` rows with overwhelming probability;
-    the rate doubles until it does.  The oversample is then ordered by a
-    seeded random key and cut to ``n`` with a per-task top-n, so no task
-    ever holds more than the oversample.
+    Every row gets a Poisson number of copies at a rate that yields at least
+    ``n`` rows with overwhelming probability; the rate doubles until it
+    does.  The copies are then ordered by a random key and cut to ``n`` with a
+    per-task top-n.  All random numbers are hashes of the row and the seed, so
+    repeated rows are drawn together.
     """
-    if n <= 0:
-        return df.limit(0)
-    population = df.count()
+    population = df.count() if n > 0 else 0
     if population == 0:
         return df.limit(0)
-    expected = n + 10 * math.sqrt(n) + 10
-    fraction = expected / population
-    attempt = 0
+    rate = (n + 10 * math.sqrt(n) + 10) / population
     while True:
-        drawn = df.sample(withReplacement=True, fraction=fraction, seed=seed + attempt)
+        drawn = _poisson_copies(df, rate, seed)
         if drawn.count() >= n:
             break
-        fraction *= 2
-        attempt += 1
-    return drawn.orderBy(F.rand(seed)).limit(n)
+        rate *= 2
+    order = F.xxhash64(F.lit(seed), "_slot", "_copy", *df.columns)
+    return drawn.orderBy(order, *df.columns).limit(n).select(*df.columns)
+
+
+def _poisson_copies(df: DataFrame, rate: float, seed: int) -> DataFrame:
+    """Each row a Poisson number of times, as the sum of slots with a mean of at most 1."""
+    slots = math.ceil(rate)
+    mean = rate / slots
+    chances = [math.exp(-mean) * mean ** k / math.factorial(k) for k in range(20)]
+    upto = [sum(chances[:k + 1]) for k in range(20)]  # P(copies <= k)
+    slotted = df.withColumn("_slot", F.explode(F.sequence(F.lit(1), F.lit(slots))))
+    bits = F.shiftrightunsigned(F.xxhash64("_slot", F.lit(seed), *df.columns), 11)
+    uniform = bits.cast("double") / float(1 << 53)
+    copies = sum((uniform > p).cast("int") for p in upto)
+    return slotted.withColumn("_n", copies).where("_n > 0") \
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n")))).drop("_n")
 
 
 def txn_sample(lines: DataFrame, n: int = 20, seed: int = 30) -> DataFrame:
