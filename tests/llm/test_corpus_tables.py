@@ -118,3 +118,14 @@ def test_tokens_equal_the_tokenizers_library(spark):
 def test_pipeline_runs_over_odd_rows(spark):
     out = corpus_pipeline.run(spark, data("odd"))
     assert out.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"] and out.count() > 0
+
+
+def test_stages_keep_columns_whatever_they_are_called(spark):
+    taken = ["copies", "text_sha256", "gone_id", "row", "key", "size", "nth", "digest", "c0"]
+    df = spark.createDataFrame([(1, "a b c d e f", "en", "s"), (2, "a b c d e f", "en", "s"), (None, None, None, None)],
+                               "doc_id long, text string, lang string, source string") \
+        .select("*", *[F.lit(name).alias(name) for name in taken])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        df = stage(spark, df, "")
+        assert df.columns == ["doc_id", "text", "lang", "source", *taken]
+        assert {tuple(r[4:]) for r in df.collect()} == {tuple(taken)}

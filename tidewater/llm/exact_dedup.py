@@ -180,6 +180,19 @@ def distinct_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     change the number of levels, never the result.  Runs one Spark job for
     each level and keeps the result in the shared folder.
     """
+    kept = _distinct(df, id_col, text_col, keep_text, table_bytes, fan_out)
+    return kept.toDF(*df.columns, "copies", "text_sha256")
+
+
+def without_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The records of ``df`` that stay, with its columns, whatever they are called."""
+    kept = _distinct(df, id_col, text_col)
+    return kept.select(kept.columns[:-2]).toDF(*df.columns)
+
+
+def _distinct(df: DataFrame, id_col: str, text_col: str, keep_text: bool = True,
+              table_bytes: int = 48 << 20, fan_out: int = 5_000) -> DataFrame:
+    """``distinct_texts`` under names of its own: c0, c1 and so on, then the two added columns."""
     spark = df.sparkSession
     names = [f"c{i}" for i in range(len(df.columns))]  # own names, whatever the columns are called
     cid, ctext = names[df.columns.index(id_col)], names[df.columns.index(text_col)]
@@ -208,7 +221,7 @@ def distinct_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         rows = rows.withColumn("spilled", F.lit(False))
         buckets, level = min(2 * size // table_bytes + 2, fan_out), level + 1
     kept = spark.read.schema(schema).parquet(*paths).where("not spilled")
-    return kept.select(*names, "copies", F.lower(F.hex("digest"))).toDF(*df.columns, "copies", "text_sha256")
+    return kept.select(*names, "copies", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def exact_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

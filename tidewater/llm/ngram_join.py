@@ -282,8 +282,9 @@ def without_near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     gone = near_duplicates(df, id_col, text_col).where("doc_id is not null").groupBy("doc_id") \
         .agg(F.min(F.col("doc_id") != F.col("component_id")).alias("gone")).where("gone") \
-        .select(F.col("doc_id").alias("gone_id"))
-    return df.join(gone, df[id_col] == F.col("gone_id"), "left_anti")
+        .select("doc_id")
+    rows = df.select(F.col(id_col).cast("bigint").alias("doc_id"), F.struct("*").alias("row"))
+    return rows.join(gone, "doc_id", "left_anti").select("row.*")
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
