@@ -2,7 +2,8 @@
 
 import pytest
 
-from tidewater.plans import documents, fleet, insurance, quotes, retail, social, transactions, weblog, webusers
+from tidewater.plans import (customers, documents, fleet, insurance, quotes, retail, social, transactions, weblog,
+                             webusers)
 from tidewater.streaming import jobs as streams
 
 from .compare import assert_same
@@ -81,6 +82,9 @@ def test_more_jobs_match_reference_sql(spark, job, sql, folder):
 
 
 LATER = [
+    (customers.customer_exchange_job, customers.CUSTOMER_EXCHANGE_SQL),
+    (customers.profession_words_job, customers.PROFESSION_WORDS_SQL),
+    (quotes.quote_tall_by_load_job, quotes.QUOTE_TALL_BY_LOAD_SQL),
     (fleet.driver_event_mix_job, fleet.DRIVER_EVENT_MIX_SQL),
     (fleet.driver_route_sets_job, fleet.DRIVER_ROUTE_SETS_SQL),
     (fleet.driver_route_review_job, fleet.DRIVER_ROUTE_REVIEW_SQL),

@@ -122,6 +122,13 @@ def wide_by_load(loads: DataFrame, listed: tuple[int, ...] = (0, 1, 2, 3)) -> Da
     return wide.select("id", *[F.col(str(k)).alias(f"value_load{k}") for k in listed])
 
 
+def tall_by_load(wide: DataFrame) -> DataFrame:
+    """Turns the result of ``wide_by_load`` back into one row per stock and load that has a value."""
+    values = [c for c in wide.columns if c.startswith("value_load")]
+    tall = wide.unpivot("id", values, "load", "value").where("value IS NOT NULL")
+    return tall.select("id", F.expr("int(substring(load, 11))").alias("load_no"), "value")
+
+
 # --------------------------------------------------------------------------
 # Jobs over a data folder
 # --------------------------------------------------------------------------
@@ -163,6 +170,10 @@ def quote_wide_by_load_job(spark: SparkSession, root: str) -> DataFrame:
     return wide_by_load(_loads(spark, root))
 
 
+def quote_tall_by_load_job(spark: SparkSession, root: str) -> DataFrame:
+    return tall_by_load(wide_by_load(_loads(spark, root)))
+
+
 def apply_scd1_increment(spark: SparkSession, base: str, increment: DataFrame) -> str:
     """Apply a type 1 increment to the current snapshot below ``base``: the new
     state goes to a fresh snapshot folder, so the input is never overwritten
@@ -254,3 +265,10 @@ SELECT id, max(value) FILTER (WHERE load_no = 0) AS value_load0, max(value) FILT
        max(value) FILTER (WHERE load_no = 2) AS value_load2, max(value) FILTER (WHERE load_no = 3) AS value_load3
 FROM c GROUP BY id
 """
+
+QUOTE_TALL_BY_LOAD_SQL = """
+SELECT id, load_no, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY id, load_no ORDER BY quote_date DESC NULLS LAST, value DESC NULLS LAST) AS r
+  FROM quote_loads WHERE id IS NOT NULL AND load_no IN (0, 1, 2, 3))
+WHERE r = 1 AND value IS NOT NULL
+"""

@@ -225,7 +225,7 @@ def retail_credit_ratio_job(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 # The joins the shop database runs for the two extracts, read as subqueries.
-PAYMENTS_QUERY = ("(SELECT c.customerNumber AS customer_number, c.customerName AS customer_name, "
+PAYMENTS_QUERY = ("(SELECT c.customerNumber AS customer_number, UPPER(c.customerName) AS customer_name, "
                   "c.contactFirstName AS contact_first_name, c.contactLastName AS contact_last_name, "
                   "c.phone, c.addressLine1 AS address_line1, c.city, c.state, c.postalCode AS postal_code, "
                   "c.country, c.salesRepEmployeeNumber AS sales_rep_employee_number, "
