@@ -1,6 +1,7 @@
 """Worked examples and edge cases of the operators and column functions, on rows the tests build."""
 
 import datetime as dt
+import pathlib
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -116,6 +117,9 @@ def test_replay_resumes_after_the_last_written_load(spark, scratch):
     resumed = quotes.scd2_replay(spark, loads, state_dir)
     fresh = quotes.scd2_versions_direct(loads)
     assert rows(resumed) == rows(fresh)
+    assert quotes.scd2_replay(spark, loads.where("load_no > 9"), f"{scratch}/none").count() == 0
+    stored = {p.name.split("_")[1]: spark.read.parquet(str(p)).count() for p in pathlib.Path(state_dir).iterdir()}
+    assert stored == {"0": 1, "1": 2, "2": 1}  # each folder holds only what its load added
     direct1 = scd.scd1_latest_load(loads, "id", "load_no").drop("load_no")
     assert rows(quotes.scd1_replay(spark, loads, f"{scratch}/s1")) == rows(direct1)
 

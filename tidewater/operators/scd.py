@@ -2,12 +2,15 @@
 
 Plain Parquet has no MERGE, so a new state is written to a fresh folder and
 then becomes current; the input is never overwritten while it is read.
-Replays persist the state after each load, with a marker of the last load
-applied, so a stopped run resumes at the next load.
+Replays keep the state as one folder per load that holds only what the load
+added, so a load costs what it brings, and a stopped run resumes at the next one.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,14 +103,24 @@ def scd2_merge(history: DataFrame, increment: DataFrame, key: str, order: list[C
     merge never shuffles the whole history.  Otherwise the union is made
     distinct as a whole.
     """
+    if not history_is_set:
+        return history.unionByName(_next_versions(history, increment, key, order, ver, skew, increment_rows)).distinct()
+    return history.unionByName(scd2_new_rows(history, increment, key, order, ver, skew, increment_rows))
+
+
+def _next_versions(history: DataFrame, increment: DataFrame, key: str, order: list[Column],
+                   ver: str, skew: str, increment_rows: int | None) -> DataFrame:
     touched = history.join(_increment_keys(increment, key, increment_rows), key, "left_semi")
     base = touched.groupBy(key).agg(F.max(ver).alias("_base"))
-    new = version_rows(increment, key, order, ver, base, skew).select(*history.columns)
-    if not history_is_set:
-        return history.unionByName(new).distinct()
-    new_null = new.where(F.col(key).isNull())
-    unseen_null = new_null.subtract(history.where(F.col(key).isNull()))
-    return history.unionByName(new.where(F.col(key).isNotNull())).unionByName(unseen_null)
+    return version_rows(increment, key, order, ver, base, skew).select(*history.columns)
+
+
+def scd2_new_rows(history: DataFrame, increment: DataFrame, key: str, order: list[Column],
+                  ver: str = "ver", skew: str = "auto", increment_rows: int | None = None) -> DataFrame:
+    """What a type 2 merge adds to a history that holds no row twice."""
+    new = _next_versions(history, increment, key, order, ver, skew, increment_rows)
+    unseen_null = new.where(F.col(key).isNull()).subtract(history.where(F.col(key).isNull()))
+    return new.where(F.col(key).isNotNull()).unionByName(unseen_null)
 
 
 def scd2_first_load(rows: DataFrame, key: str, order: list[Column], ver: str = "ver",
@@ -126,52 +139,41 @@ def scd2_first_load(rows: DataFrame, key: str, order: list[Column], ver: str = "
 
 def _load_sizes(loads: DataFrame, load_col: str) -> list[tuple[int, int]]:
     # Only (load number, rows) per load reaches the driver, to drive the loop.
-    per_load = loads.groupBy(load_col).agg(F.count(F.lit(1)).alias("_n")).orderBy(load_col)
+    per_load = loads.where(F.col(load_col).isNotNull()).groupBy(load_col).agg(F.count(F.lit(1)).alias("_n")).orderBy(load_col)
     return [(r[0], r[1]) for r in per_load.collect()]
 
 
-def _completed_loads(spark: SparkSession, state_dir: str) -> list[int]:
-    """Load numbers whose state folder was committed (has a _SUCCESS file)."""
+def _completed_loads(spark: SparkSession, state_dir: str) -> dict[int, str]:
+    """By load number the folder that the load was committed to (it has a _SUCCESS file)."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(state_dir)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    done = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("load=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            done.append(int(name[len("load="):]))
-    return sorted(done)
-
-
-def replay_loads(spark: SparkSession, loads: DataFrame, load_col: str, state_dir: str,
-                 first, apply) -> DataFrame:
-    """Apply loads in ascending order, persisting the state after each one.
-
-    ``first(rows)`` builds the state from the lowest load and
-    ``apply(state, rows, n_rows)`` applies a later load of ``n_rows`` rows.  After each load the state
-    is written to ``state_dir/load=<n>``; the committed folder (with its
-    ``_SUCCESS`` marker) records progress, so a rerun with the same
-    ``state_dir`` continues after the last load written.  Writing
-    the state also cuts the lineage, so the plan stays small however many
-    loads there are.
+    done: dict[int, str] = {}
+    if fs.exists(path):
+        for name in sorted(status.getPath().getName() for status in fs.listStatus(path)):
+            number = re.fullmatch(r"load_(-?\d+)_\w+", name)
+            if number and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{state_dir}/{name}", "_SUCCESS")):
+                done.setdefault(int(number[1]), f"{state_dir}/{name}")
+    return done
+
+
+def replay_loads(spark: SparkSession, loads: DataFrame, load_col: str, state_dir: str, added) -> DataFrame:
+    """Apply loads in ascending order and return the state: all rows that they added.
+
+    ``added(state, rows, n_rows)`` gives what a load of ``n_rows`` rows adds to the
+    state so far (None before the first load).  Only that is written, to a new
+    folder below ``state_dir`` whose ``_SUCCESS`` marker records progress; a rerun
+    with the same ``state_dir`` continues after the last load written, and what a
+    stopped run left unfinished is passed over.  Reading the state from its
+    folders keeps the plan small however many loads there are.
     """
-    sizes = _load_sizes(loads, load_col)
-    completed = _completed_loads(spark, state_dir)
-    data_cols = [c for c in loads.columns if c != load_col]
-    state = None
-    done = completed[-1] if completed else None
-    if done is not None:
-        state = spark.read.parquet(f"{state_dir}/load={done}")
-    for n, n_rows in sizes:
-        if done is not None and n <= done:
+    done = _completed_loads(spark, state_dir)
+    last = max(done, default=None)
+    for n, n_rows in _load_sizes(loads, load_col):
+        if last is not None and n <= last:
             continue
-        rows = loads.where(F.col(load_col) == n).select(*data_cols)
-        new_state = first(rows) if state is None else apply(state, rows, n_rows)
-        path = f"{state_dir}/load={n}"
-        new_state.write.mode("overwrite").parquet(path)
-        state = spark.read.parquet(path)
-    if state is None:
-        raise ValueError("no loads to replay")
-    return state
+        state = spark.read.parquet(*done.values()) if done else None
+        path = f"{state_dir}/load_{n}_{uuid.uuid4().hex}"
+        added(state, loads.where(F.col(load_col) == n), n_rows).write.parquet(path)
+        done[n] = path
+    return spark.read.parquet(*done.values()) if done else added(None, loads, 0)

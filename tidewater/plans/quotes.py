@@ -38,29 +38,33 @@ def scd2_merge(loads: DataFrame, history_load: int = 0, increment_load: int = 1)
 
 
 def scd1_replay(spark: SparkSession, loads: DataFrame, state_dir: str) -> DataFrame:
-    """Type 1 state after applying every load in order, persisted per load."""
-    return scd.replay_loads(
-        spark, loads.select("load_no", *QUOTE_COLUMNS), "load_no", state_dir,
-        first=lambda rows: rows,
-        apply=lambda state, rows, n_rows: scd.scd1_merge(state, rows, "id", n_rows),
-    )
+    """Type 1 state after applying every load in order, stored load by load.
+
+    A load is stored as it comes; which rows it replaces is settled when the
+    state is read, so no load rewrites earlier ones.
+    """
+    stored = scd.replay_loads(spark, loads.select("load_no", *QUOTE_COLUMNS), "load_no", state_dir,
+                              lambda state, rows, n_rows: rows)
+    return scd.scd1_latest_load(stored, "id", "load_no").select(*QUOTE_COLUMNS)
 
 
 def scd2_replay(spark: SparkSession, loads: DataFrame, state_dir: str) -> DataFrame:
     """Type 2 history after versioning the first load and appending each later one.
 
     Whether an id is hot enough to spread its numbering is decided once, from
-    the largest id over all loads, instead of once per load.
+    the most rows that one id, or the null ids, have in a load.
     """
-    largest, total = largest_key_share(loads.where(F.col("id").isNotNull()), ["id"])
+    largest, total = largest_key_share(loads, ["load_no", "id"])
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     skew = "always" if largest > max(total / max(tasks, 1), 100_000) else "never"
-    out = scd.replay_loads(
-        spark, loads.select("load_no", *QUOTE_COLUMNS), "load_no", state_dir,
-        first=lambda rows: scd.scd2_first_load(rows, "id", version_order(), skew=skew),
-        apply=lambda state, rows, n_rows: scd.scd2_merge(state, rows, "id", version_order(), skew=skew,
-                                                         history_is_set=True, increment_rows=n_rows),
-    )
+
+    def added(history: DataFrame | None, rows: DataFrame, n_rows: int) -> DataFrame:
+        rows = rows.select(*QUOTE_COLUMNS)
+        if history is None:
+            return scd.scd2_first_load(rows, "id", version_order(), skew=skew)
+        return scd.scd2_new_rows(history, rows, "id", version_order(), skew=skew, increment_rows=n_rows)
+
+    out = scd.replay_loads(spark, loads.select("load_no", *QUOTE_COLUMNS), "load_no", state_dir, added)
     return out.select("id", "ver", "exchang", "company", "quote_date", "value")
 
 
