@@ -73,6 +73,19 @@ def test_word_counts_per_batch_and_after_restart(spark, scratch):
     assert bag(again) == bag(whole)
 
 
+def test_word_count_stopped_in_the_middle_of_the_feed(spark, scratch, monkeypatch):
+    docs = spark.createDataFrame([(i, f"a w{i}") for i in range(6)], "doc_id long, text string")
+    docs.repartition(6).write.parquet(f"{scratch}/documents.parquet")
+    monkeypatch.setattr(jobs, "new_work_dir", lambda spark, purpose: f"{scratch}/work")
+    out = bag(jobs.resumable_word_count_job(spark, scratch))
+    assert out == [("a", 6)] + [(f"w{i}", 1) for i in range(6)]
+    batches = spark.read.parquet(f"{scratch}/work/counts").where("word = 'a'")
+    assert batches.count() > 1 and batches.where("batch_id = 0").first()["count"] < 6
+    docs.limit(0).write.parquet(f"{scratch}/none/documents.parquet")
+    monkeypatch.setattr(jobs, "new_work_dir", lambda spark, purpose: f"{scratch}/none/work")
+    assert jobs.resumable_word_count_job(spark, f"{scratch}/none").count() == 0
+
+
 def test_dedupe_latest_and_pairs_over_batches(spark, scratch):
     b0 = [msg(0, 0, 0, 1, 10, "Overspeed"), msg(0, 1, 5, 1, 10, "Hard Braking")]
     b1 = [msg(0, 1, 5, 1, 10, "Hard Braking"), msg(0, 2, 30, 1, 10, "Hard Braking"),

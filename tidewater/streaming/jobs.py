@@ -383,14 +383,19 @@ def stream_word_count_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resumable_word_count_job(spark: SparkSession, root: str) -> DataFrame:
-    """Word counts from the earliest position, stopped after the first run and restarted.
+    """Word counts from the earliest position, stopped in the middle of the feed and restarted.
 
-    The second run uses the same checkpoint and output folder and continues
-    after the last batch the first run committed.
+    The first run takes one file at a time and is stopped after its first batch.
+    The second uses the same checkpoint and output folder and continues after
+    the last batch that the first run committed.
     """
     ensure_utc(spark)
     work = new_work_dir(spark, "resumable_word_count")
-    batch_word_counts(spark, table_stream(spark, root, "documents"), work)
+    first = batch_word_counts(spark, table_stream(spark, root, "documents", max_files_per_trigger=1), work,
+                              trigger={"processingTime": "0 seconds"})
+    while first.isActive and not first.recentProgress and not first.status["message"].startswith("Waiting"):
+        first.awaitTermination(0.2)  # until a batch is done or there is nothing to do
+    first.stop()
     return batch_word_counts(spark, table_stream(spark, root, "documents"), work)
 
 
