@@ -169,11 +169,13 @@ def replay_loads(spark: SparkSession, loads: DataFrame, load_col: str, state_dir
     """
     done = _completed_loads(spark, state_dir)
     last = max(done, default=None)
+    schema = spark.read.parquet(done[last]).schema if done else None  # read once, not from all folders at each load
     for n, n_rows in _load_sizes(loads, load_col):
         if last is not None and n <= last:
             continue
-        state = spark.read.parquet(*done.values()) if done else None
+        state = spark.read.schema(schema).parquet(*done.values()) if done else None
         path = f"{state_dir}/load_{n}_{uuid.uuid4().hex}"
-        added(state, loads.where(F.col(load_col) == n), n_rows).write.parquet(path)
-        done[n] = path
-    return spark.read.parquet(*done.values()) if done else added(None, loads, 0)
+        new = added(state, loads.where(F.col(load_col) == n), n_rows)
+        new.write.parquet(path)
+        done[n], schema = path, new.schema
+    return spark.read.schema(schema).parquet(*done.values()) if done else added(None, loads, 0)
