@@ -88,6 +88,24 @@ def test_articles(spark):
     assert got == {i: f"Common Text {i}" for i in range(12)} | {99: ""}
 
 
+def test_marks_never_remove_the_article():
+    post = '<h1 class="post-header">Head</h1><p>Some text of the article'
+    around = '<div class="ad">buy</div>{}<div id="comments"><article class="comment">A long comment, longer than all else here</article></div>'
+    for page in (
+        f'<body class="has-sidebar"><article>{post}</article>',
+        f'<html class="no-header"><body><div id="page" class="header-fixed"><article>{post}</article></div>',
+        f'<div class="header"><main class="with-sidebar">{post}</main></div>',
+        f'<article class="post comments-open">{post}</article>',
+        '<article><div class="post-header"><h1>Head</h1></div><div class="no-sidebar"><p>Some text of the article</div></article>',
+        f'<div id="page" class="header-fixed">{post}</div><div class="sidebar">Links</div>',
+    ):
+        assert html_extraction.main_text(page) == "Head Some text of the article", page
+        if "<article" in page:
+            assert html_extraction.main_text(around.format(page)) == "Head Some text of the article", page
+    teaser = '<div class="related-posts"><article>More</article></div>'
+    assert html_extraction.main_text(f"<article>{post}</article>{teaser}") == "Head Some text of the article"
+
+
 def test_archives_round_trip(spark, scratch):
     tricky = "a\r\n\r\nWARC/1.1\r\n\r\nContent-Length: 9\r\n\r\n"
     rows = [(1, "u\r\nx: y", tricky), (2, None, None), (3, "v", "é\r\n" * 700_000), (4, "w", ""), (5, "v", tricky)]
