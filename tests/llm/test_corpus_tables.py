@@ -106,6 +106,14 @@ def test_marks_never_remove_the_article():
     assert html_extraction.main_text(f"<article>{post}</article>{teaser}") == "Head Some text of the article"
 
 
+def test_template_is_found_whatever_the_size_of_the_host(spark):
+    # Six equal sections, each with its own box; one page comes twice.
+    rows = [(i, f"http://h.example/{i}", f"<body><div>Box of section {i % 6}</div><div><p>Text {i}</div>") for i in range(72)]
+    df = spark.createDataFrame([*rows, (72, *rows[0][1:])], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_extraction.extract_articles(df).collect()}
+    assert got == {i: f"Text {i % 72}" for i in range(73)}
+
+
 def test_archives_round_trip(spark, scratch):
     tricky = "a\r\n\r\nWARC/1.1\r\n\r\nContent-Length: 9\r\n\r\n"
     rows = [(1, "u\r\nx: y", tricky), (2, None, None), (3, "v", "é\r\n" * 700_000), (4, "w", ""), (5, "v", tricky)]
