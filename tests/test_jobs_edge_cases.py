@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tidewater.plans import fleet, insurance, weblog, webusers
+from tidewater.plans import fleet, insurance, quotes, weblog, webusers
 
 FEED = "kafka_partition int, kafka_offset bigint, kafka_ts timestamp, msg_key string, value string"
 TS = dt.datetime(2026, 3, 2, 0, 0, 5)
@@ -141,3 +141,11 @@ def test_plan_line_classes_add_up(spark):
     empty = lines.where("line_no = 4").select(F.lit("plans/feed_b/y.csv").alias("file_name"), "line_no",
                                               F.expr("substr(value, 2)").alias("value"))
     assert [r.issuer_id for r in insurance.insurance_sentinel_ids(empty).collect()] == [999999]
+
+
+def test_tall_quotes_hold_every_load(spark):
+    day = dt.date(2026, 1, 5)
+    loads = spark.createDataFrame([(7, k, day, 10.0 + k) for k in range(6)] + [(7, 5, day, 1.0), (8, 40, day, None), (None, 4, day, 2.0)],
+                                  "id long, load_no int, quote_date date, value double")
+    got = sorted((r.id, r.load_no, r.value) for r in quotes.tall_by_load(loads).collect())
+    assert got == [(7, k, 10.0 + k) for k in range(6)]

@@ -113,6 +113,17 @@ def key_range_scan(loads: DataFrame, start: int = 1, stop: int = 1001) -> DataFr
         .select("id", "load_no", "quote_date", "value")
 
 
+def tall_by_load(loads: DataFrame) -> DataFrame:
+    """One row per stock and load with the closing value, for all loads; rows without a value are left out.
+
+    The closing row of a load has the greatest quote_date, ties by greater
+    value (nulls lowest).
+    """
+    closing = loads.where(F.col("id").isNotNull()).groupBy("id", "load_no") \
+        .agg(F.max(F.struct("quote_date", "value"))["value"].alias("value"))
+    return closing.where(F.col("value").isNotNull())
+
+
 def wide_by_load(loads: DataFrame, listed: tuple[int, ...] = (0, 1, 2, 3)) -> DataFrame:
     """One row per stock with its closing value in each listed load.
 
@@ -126,13 +137,6 @@ def wide_by_load(loads: DataFrame, listed: tuple[int, ...] = (0, 1, 2, 3)) -> Da
     return wide.select("id", *[F.col(str(k)).alias(f"value_load{k}") for k in listed])
 
 
-def tall_by_load(wide: DataFrame) -> DataFrame:
-    """Turns the result of ``wide_by_load`` back into one row per stock and load that has a value."""
-    values = [c for c in wide.columns if c.startswith("value_load")]
-    tall = wide.unpivot("id", values, "load", "value").where("value IS NOT NULL")
-    return tall.select("id", F.expr("int(substring(load, 11))").alias("load_no"), "value")
-
-
 # --------------------------------------------------------------------------
 # Jobs over a data folder
 # --------------------------------------------------------------------------
@@ -175,7 +179,7 @@ def quote_wide_by_load_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quote_tall_by_load_job(spark: SparkSession, root: str) -> DataFrame:
-    return tall_by_load(wide_by_load(_loads(spark, root)))
+    return tall_by_load(_loads(spark, root))
 
 
 def apply_scd1_increment(spark: SparkSession, base: str, increment: DataFrame) -> str:
@@ -273,6 +277,6 @@ FROM c GROUP BY id
 QUOTE_TALL_BY_LOAD_SQL = """
 SELECT id, load_no, value FROM (
   SELECT *, row_number() OVER (PARTITION BY id, load_no ORDER BY quote_date DESC NULLS LAST, value DESC NULLS LAST) AS r
-  FROM quote_loads WHERE id IS NOT NULL AND load_no IN (0, 1, 2, 3))
+  FROM quote_loads WHERE id IS NOT NULL)
 WHERE r = 1 AND value IS NOT NULL
 """
