@@ -76,6 +76,15 @@ def test_mix_meets_targets_and_repeats(spark):
     assert mixing.mix_plan(odd.where("doc_id > 5")).count() == 0
 
 
+def test_low_weights_meet_their_target(spark):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("12 34 56 "), F.col("id")).alias("text"),
+                                      F.when(F.col("id") < 15_000, "log").otherwise("other").alias("source"))
+    for weight in (0.05, 0.001):
+        plan = mixing.mix_plan(docs, quality=lambda text: F.lit(weight)).groupBy("doc.source").agg(
+            F.sum(F.col("size") * F.col("times")).alias("taken"), F.first("target").alias("target")).collect()
+        assert len(plan) == 2 and all(abs(r.taken - r.target) <= 4 for r in plan), plan
+
+
 def test_articles(spark):
     page = ('<html><head><title>t</title></head><body><nav>menu</nav><div class="x ad">buy</div><article><h1>Head</h1>'
             '<p><b>One&nbsp;t</b>wo<br>three<p>Four &amp; five</article><div id=comments>no</div><footer>f</footer>')

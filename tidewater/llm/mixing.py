@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from tidewater.llm.storage import stored
 from tidewater.sources.tables import load
 
-#: Bins per source.  A bin holds about this fraction of a source.
-BINS = 8192
+#: Bins for each factor of e between keys.  As the bins widen with the keys, one holds at most about
+#: 1 / (e * BINS) of a source, whatever its weights.
+BINS = 2048
 
 
 def word_count(text: Column) -> Column:
@@ -62,31 +63,32 @@ def targets(weighted: DataFrame, most: float = 3.0) -> DataFrame:
 
 
 def _draw_key(doc_id: Column, text: Column, quality: Column, seed: int) -> Column:
-    """1 - exp(-E / w), which orders as E / w does and lies between 0 and 1."""
-    bits = F.shiftrightunsigned(F.xxhash64(doc_id, text, F.lit(seed)), 11)
-    uniform = (bits.cast("double") + 0.5) / float(1 << 53)
-    return F.lit(1.0) - F.pow(uniform, F.lit(1.0) / quality)
+    """E / w, above 0.  Low weights give large keys, which stay as far apart in proportion as others."""
+    bits = F.shiftrightunsigned(F.xxhash64(doc_id, text, F.lit(seed)), 12)
+    uniform = (bits.cast("double") + 0.5) / float(1 << 52)  # exact, so never 0 or 1
+    return -F.log(uniform) / quality
 
 
 def _cutoffs(sized: DataFrame, budgets: DataFrame) -> DataFrame:
     """Adds to each source's budget the largest key drawn, ``cutoff``, and the key of
     one more document, ``filler``; both null where complete epochs fill the budget."""
-    binned = sized.withColumn("bin", F.least(F.floor(F.col("key") * BINS), F.lit(BINS - 1)))
-    bins = binned.groupBy("source", "bin").agg(F.sum("size").alias("bin_size"))
+    binned = sized.withColumn("bin", F.floor(F.log("key") * BINS))
+    bins = binned.groupBy("source", "bin").agg(F.sum("size").alias("bin_size"), F.max("key").alias("last"))
     upto = Window.partitionBy("source").orderBy("bin")
     bins = bins.withColumn("through", F.sum("bin_size").over(upto)) \
-        .withColumn("before", F.col("through") - F.col("bin_size"))
+        .withColumn("before", F.col("through") - F.col("bin_size")) \
+        .withColumn("below", F.lag("last", 1, 0.0).over(upto))
     b = budgets.select(F.col("source").alias("b_source"), "epochs", "rest")
     same = F.col("source").eqNullSafe(F.col("b_source"))
     # The bin in which the budget ends; the documents before it are all drawn.
     edge = bins.join(b, same).where("rest > 0 and before < rest and through >= rest") \
-        .select(F.col("source").alias("e_source"), F.col("bin").alias("e_bin"), "before", "rest")
+        .select(F.col("source").alias("e_source"), F.col("bin").alias("e_bin"), "before", "below", "rest")
     inside = binned.join(edge, F.col("source").eqNullSafe(F.col("e_source")) & (F.col("bin") == F.col("e_bin")))
     drawn = F.sum("size").over(Window.partitionBy("source").orderBy("key", "size"))
     inside = inside.withColumn("sum", F.col("before") + drawn)
     fits = F.col("sum") <= F.col("rest")
     ends = inside.groupBy("source").agg(
-        F.coalesce(F.max(F.when(fits, F.col("key"))), F.first("e_bin") / F.lit(float(BINS)) - 1e-15).alias("cutoff"),
+        F.coalesce(F.max(F.when(fits, F.col("key"))), F.first("below")).alias("cutoff"),
         (F.first("rest") - F.coalesce(F.max(F.when(fits, F.col("sum"))), F.first("before"))).alias("gap")) \
         .withColumnRenamed("source", "c_source")
     # The next document is larger than the gap that is left: fill that with the one nearest to it in size.
