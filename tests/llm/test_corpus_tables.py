@@ -155,6 +155,12 @@ def test_pipeline_runs_over_odd_rows(spark):
     assert out.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"] and out.count() > 0
 
 
+def test_texts_stay_where_no_language_is_labelled(spark):
+    docs = spark.createDataFrame([(1, "the house", None), (2, "das Haus", None), (3, "12 %", None), (4, None, None), (5, "", None)],
+                                 "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_language(spark, docs, "").collect()} == {1, 2}
+
+
 def test_stages_keep_columns_whatever_they_are_called(spark):
     taken = ["copies", "text_sha256", "gone_id", "row", "key", "size", "nth", "digest", "c0"]
     df = spark.createDataFrame([(1, "a b c d e f", "en", "s"), (2, "a b c d e f", "en", "s"), (None, None, None, None)],

@@ -97,6 +97,11 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a character that ``_LETTER`` finds; false for a null text."""
+    return F.coalesce(text.rlike(r"[\p{L}\p{Nl}\p{No}]"), F.lit(False))
+
+
 def learn(df: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
     """Fit a model on ``df`` (doc_id, text, lang), leaving out null ids and held-out documents.
 
