@@ -29,8 +29,16 @@ FORMS = {
 #: Strings of 20 characters or more that hold both a letter and a digit.
 CANDIDATE = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{20,}+")
 
-#: Character class: (pattern of the whole string, bits of entropy that a window must reach).
-CLASSES = {"hexadecimal": (r"^[0-9A-Fa-f-]+$", 3.0), "base64": (r"^[A-Za-z0-9+/_=-]+$", 4.0)}
+#: Character class: (what such a string contains, bits of entropy that a window must reach).  The first that
+#: fits counts.  The bits are those that 99 of 100 random windows of the class reach; names, paths and
+#: titles, whose letters form words, must reach more.
+CLASSES = {
+    "hexadecimal": (r"^[0-9A-Fa-f-]+$", 2.9),
+    "one case": (r"(?<![A-Za-z0-9])(?:(?=[a-z]*+[0-9])(?=[0-9]*+[a-z])[a-z0-9]{20}|(?=[A-Z]*+[0-9])(?=[0-9]*+[A-Z])[A-Z0-9]{20})", 3.34),
+    # both cases, and a letter that stands alone between digits or letters of the other case
+    "mixed case": (r"^(?=[^a-z]*+[a-z])(?=[^A-Z]*+[A-Z]).*?(?:[A-Z0-9][a-z](?![a-z])|[0-9][A-Z](?![a-z]))", 3.64),
+    "words": (r"^[A-Za-z0-9+/_=-]+$", 4.0),
+}
 
 #: Harmless strings that look random: UUIDs, subresource integrity hashes, placeholders.
 ALLOWED = (
@@ -90,9 +98,10 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
 
 
 def _is_random(value: Column, allowed: tuple[str, ...]) -> Column:
-    verdict = F.lit(False)
+    least = F.lit(float("inf"))
     for pattern, bits in reversed(CLASSES.values()):
-        verdict = F.when(value.rlike(pattern), window_entropy(value) >= bits).otherwise(verdict)
+        least = F.when(value.rlike(pattern), bits).otherwise(least)
+    verdict = window_entropy(value) >= least
     for pattern in allowed:
         verdict = F.when(value.rlike(pattern), False).otherwise(verdict)
     return verdict
