@@ -3,8 +3,9 @@
 A k-mer of characters is a closed syncmer when the smallest of its s-mers, by
 hash, is its first or its last one.  Whether a k-mer is chosen depends on its own
 characters only, so equal passages give equal anchors wherever they stand.  The
-fingerprint of a text keeps the anchors with the smallest hashes, each with its
-place.  Two fingerprints are as alike as the share of anchors that both have in
+fingerprint of a text keeps a sixteenth of its anchors, those with the smallest
+hashes, and 64 at least, each with its place.  So it grows with the text, and a
+passage of 300 characters leaves about four anchors in a text of any length.  Two fingerprints are as alike as the share of anchors that both have in
 the same order.
 
 Equal texts have equal fingerprints.  A null text counts as empty and has an
@@ -18,11 +19,14 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Characters of an anchor and of the pieces inside it, and anchors that a fingerprint keeps.
+#: Characters of an anchor and of the pieces inside it, and anchors that a fingerprint keeps at least.
 K, S, KEPT = 16, 8, 64
+#: All anchors with a hash below this are kept.
+BELOW = np.uint64(1 << 60)
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -58,7 +62,8 @@ def fingerprint(text: str | None) -> str:
     """The kept anchors in the order of the text, as ``hash@place`` in hexadecimal."""
     hashes, places = anchors(text or "")
     hashes, first = np.unique(hashes, return_index=True)  # the first place of each anchor
-    kept = sorted((int(places[i]), int(h)) for h, i in zip(hashes[:KEPT], first[:KEPT]))
+    count = max(KEPT, int(np.searchsorted(hashes, BELOW)))
+    kept = sorted((int(places[i]), int(h)) for h, i in zip(hashes[:count], first[:count]))
     return ",".join(f"{h:016x}@{place:x}" for place, h in kept)
 
 
@@ -83,11 +88,12 @@ def likeness(a: str, b: str) -> float:
 def fingerprints(*texts: Column) -> Column:
     """Array column with the fingerprint of each of the given texts.
 
-    Row by row, so that a text which comes back in the next row isn't read again.
+    Row by row, so that a text which comes back in the next row isn't read again and
+    only the texts of one row are held as Python strings.
     """
-    @F.pandas_udf("array<string>")
-    def all_fingerprints(*columns: pd.Series) -> pd.Series:
-        return pd.Series([list(map(fingerprint, row)) for row in zip(*columns)], dtype=object)
+    @F.arrow_udf("array<string>")
+    def all_fingerprints(*columns: pa.Array) -> pa.Array:
+        return pa.array(([fingerprint(text.as_py()) for text in row] for row in zip(*columns)), pa.list_(pa.string()))
 
     return all_fingerprints(*texts)
 
