@@ -105,15 +105,17 @@ def has_letter(text: Column) -> Column:
 def learn(df: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
     """Fit a model on ``df`` (doc_id, text, lang), leaving out null ids and held-out documents.
 
-    The draw reads ids and languages only; the few texts drawn are then
-    fetched and fitted on the driver.
+    Only texts with a letter are drawn, one for each id and language.  The few
+    texts drawn are then fetched and fitted on the driver.
     """
-    usable = df.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+    usable = df.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))
+                      & has_letter(F.col("text"))).select("doc_id", "lang", "text", F.xxhash64("text").alias("digest"))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    drawn = usable.select("doc_id", "lang").withColumn("nth", F.row_number().over(order)) \
-        .where(F.col("nth") <= per_language).select("doc_id").distinct()
+    drawn = usable.groupBy("lang", "doc_id").agg(F.min("digest").alias("digest")) \
+        .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_language).drop("nth")
     # at most per_language ids of each language, so small enough to send to every task
-    rows = usable.join(F.broadcast(drawn), "doc_id", "left_semi").select("doc_id", "text", "lang").collect()
+    rows = usable.join(F.broadcast(drawn), ["lang", "doc_id", "digest"], "left_semi") \
+        .groupBy("doc_id", "lang").agg(F.min("text").alias("text")).select("doc_id", "text", "lang").collect()
     rows = sorted((r for r in rows if r["text"] and _LETTER.search(r["text"])), key=tuple)
     return fit_model([r["text"] for r in rows], [r["lang"] for r in rows])
 
