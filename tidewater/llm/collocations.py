@@ -1,10 +1,11 @@
 """Phrase collocations: neighbouring words that come together more often than chance.
 
-Each task counts the phrases of its texts in a HAT-trie: first words lead to hash
-containers of what follows them, and a container that grows past ``BURST`` entries
-bursts into one container for each second word.  When a task holds ``HELD`` entries, it
-spills its largest subtrees as sorted runs.  Runs are dealt by the first two words of
-a phrase, so that no word is too frequent for one task, and are merged there.
+Each task counts the phrases of its texts in a HAT-trie: hash containers, each for a
+range of first words.  A container that grows past ``BURST`` entries bursts into two at
+the first word in its middle, or at the second word once it has one first word only.
+When a task holds ``HELD`` entries, it spills its largest containers, which hold whole
+subtrees, as sorted runs.  Runs are dealt by the first two words of a phrase, so that
+no word is too frequent for one task, and are merged there.
 
 Every place in a text is counted once, with the two words that follow it; the counts of
 shorter phrases are sums over a subtree.  All counts are exact.
@@ -29,56 +30,80 @@ from pyspark.sql import functions as F
 from tidewater.llm.storage import shuffle_width, stored
 from tidewater.sources.tables import load
 
-#: Entries of a container that make it burst, and entries and words that a task holds before it spills.
-BURST, HELD = 20_000, 1_000_000
+#: Entries of a container that make it burst, and entries that a task holds before it spills.
+BURST, HELD = 40_000, 1_000_000
 #: Bytes of text counted at once, and bytes of all texts for each partition of the merge.
-CHUNK, MERGED = 4_000_000, 16_000_000
+CHUNK, MERGED = 2_000_000, 16_000_000
 
 _PLAIN = bytes(10 if b in b".,;:!?\n\v\f\r" else 32 if b in b"\t " else b + 32 if 65 <= b <= 90 else b for b in range(256))
-_LOW = np.int64(0xFFFFFFFF)
+#: Bits of a word's number; three of them make the key of a place.
+_BITS = 21
+_WORD = (1 << _BITS) - 1
 #: Numbers of what is no word: the end of a piece, and nothing between two blanks.
 _END, _NOTHING = 0, 1
 
-_RUN = "part int, lang string, pairs binary, sizes binary, thirds binary, counts binary"
+_RUN = "part int, lang string, pairs binary, pair_sizes binary, follow binary, thirds binary, third_sizes binary, counts binary"
 
 
 class Trie:
-    """Counts of following words below one word or, at the root, of whole phrases.
-
-    Keys hold two word numbers, the first one in the upper half.
-    """
+    """Counts of keys, in containers that each hold the keys from one prefix up to the next."""
 
     def __init__(self) -> None:
-        self.below: dict[int, Counter | Trie] = {}
-
-    def add(self, first: np.ndarray, keys: np.ndarray, burst: bool = True) -> None:
-        """Count ``keys``, each below the word ``first`` of the same place."""
-        order = np.argsort(first, kind="stable")
-        first, keys = first[order], keys[order]
-        starts = np.flatnonzero(np.append(True, first[1:] != first[:-1])) if len(first) else first
-        values = keys.tolist()
-        for word, start, end in zip(first[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(keys)]):
-            part = self.below.get(word)
-            if part is None:
-                part = self.below[word] = Counter()
-            if isinstance(part, Trie):
-                part.add(keys[start:end] >> 32, keys[start:end], burst=False)
-            else:
-                part.update(values[start:end])
-                if burst and len(part) > BURST:
-                    self.below[word] = part = Trie()._filled(part)
-
-    def _filled(self, counts: Counter) -> Trie:
-        for key, n in counts.items():
-            self.below.setdefault(key >> 32, Counter())[key] = n
-        return self
+        self.starts = [0]
+        self.containers = [Counter()]
+
+    def add(self, keys: np.ndarray) -> None:
+        at = np.searchsorted(self.starts, keys, "right") - 1
+        order = np.argsort(at, kind="stable")
+        ends = np.cumsum(np.bincount(at, minlength=len(self.starts))).tolist()
+        values = keys[order].tolist()
+        for container, start, end in zip(list(self.containers), [0, *ends], ends):
+            container.update(values[start:end])
+        for i in reversed(range(len(self.containers))):
+            if len(self.containers[i]) > BURST:
+                self._burst(i)
+
+    def _burst(self, i: int) -> None:
+        keys = np.sort(np.fromiter(self.containers[i], np.int64, len(self.containers[i])))
+        for shift in (2 * _BITS, _BITS):  # at a first word, else at a second one
+            prefixes = keys >> shift
+            new = np.flatnonzero(prefixes[1:] != prefixes[:-1]) + 1
+            if len(new):
+                start = int(prefixes[new[np.abs(new - len(keys) // 2).argmin()]]) << shift
+                old, upper = self.containers[i], Counter()
+                for key in keys[np.searchsorted(keys, start):].tolist():
+                    upper[key] = old.pop(key)
+                self.starts.insert(i + 1, start)
+                self.containers.insert(i + 1, upper)
+                return
 
     def entries(self) -> int:
-        return sum(len(p) if isinstance(p, Counter) else p.entries() for p in self.below.values())
+        return sum(map(len, self.containers))
+
+    def cut(self, most: int) -> Trie:
+        """Take the largest containers out until ``most`` entries are left."""
+        out, left = Trie(), self.entries()
+        for i in sorted(range(len(self.containers)), key=lambda i: -len(self.containers[i])):
+            if left <= most:
+                break
+            left -= len(self.containers[i])
+            out.containers.append(self.containers[i])
+            self.containers[i] = Counter()
+        return out
+
+
+def packed(words: pa.Array) -> tuple[bytes, bytes]:
+    """The bytes of all words in a row, and the length of each."""
+    sizes = pc.binary_length(words).to_numpy(zero_copy_only=False).astype(np.int32)
+    start = int(np.frombuffer(words.buffers()[1], np.int32)[words.offset]) if len(words) else 0
+    return bytes(memoryview(words.buffers()[2] or b"")[start:start + int(sizes.sum())]), sizes.tobytes()
+
 
-    def containers(self) -> Iterator[Counter]:
-        for part in self.below.values():
-            yield from part.containers() if isinstance(part, Trie) else (part,)
+def unpacked(data: pa.ChunkedArray, sizes: pa.ChunkedArray) -> pa.Array:
+    """The words of all rows that ``packed`` made."""
+    ends = np.cumsum(np.frombuffer(b"".join(sizes.to_pylist()), np.int32), dtype=np.int64)
+    buffers = [None, pa.py_buffer(np.append(0, ends)), pa.py_buffer(b"".join(data.to_pylist()))]
+    return pa.Array.from_buffers(pa.large_binary(), len(ends), buffers)
 
 
 class PhraseCounter:
@@ -107,23 +132,15 @@ class PhraseCounter:
         seen[:len(before)] += before
         self.singles[lang] = seen
         first, second, third = ids[:-2], ids[1:-1], ids[2:]
-        pairs = (first != _END) & (second != _END)
-        self.tries.setdefault(lang, Trie()).add(first[pairs], (second << 32 | third)[pairs])
+        keys = (first << 2 * _BITS | second << _BITS | third)[(first != _END) & (second != _END)]
+        self.tries.setdefault(lang, Trie()).add(keys)
 
     def full(self) -> Iterator[pa.RecordBatch]:
         """Runs of the largest subtrees, if the task holds too much."""
-        if len(self.numbers) > HELD:
+        if len(self.numbers) > min(HELD, _WORD // 2):
             yield from self.rest()
         elif (held := sum(t.entries() for t in self.tries.values())) > HELD:
-            sizes = sorted(((len(p) if isinstance(p, Counter) else p.entries(), lang, word)
-                            for lang, trie in self.tries.items() for word, p in trie.below.items()), reverse=True)
-            gone: dict[str, Trie] = {}
-            for size, lang, word in sizes:
-                if held <= HELD // 2:
-                    break
-                gone.setdefault(lang, Trie()).below[word] = self.tries[lang].below.pop(word)
-                held -= size
-            yield self._runs(gone, {})
+            yield self._runs({lang: trie.cut(trie.entries() * HELD // (2 * held)) for lang, trie in self.tries.items()}, {})
 
     def rest(self) -> Iterator[pa.RecordBatch]:
         """Runs of all that is left."""
@@ -133,41 +150,39 @@ class PhraseCounter:
 
     def _runs(self, tries: dict[str, Trie], singles: dict[str, np.ndarray]) -> pa.RecordBatch:
         """A row for each language and partition: pairs in ascending order, and what follows each."""
-        words = list(self.numbers)
-        order = np.array(sorted(range(len(words)), key=words.__getitem__))
+        words = pa.array(self.numbers, pa.binary())
         rank = np.empty(len(words), np.int64)
-        rank[order] = np.arange(len(words))
-        spread = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+        rank[pc.sort_indices(words).to_numpy()] = np.arange(len(words))
+        spread = np.fromiter(map(xxhash.xxh3_64_intdigest, self.numbers), np.uint64, len(words))
         rows = []
-        for lang in sorted({*tries, *singles}):
-            firsts, keys, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for word, part in tries[lang].below.items() if lang in tries else ():
-                for counter in part.containers() if isinstance(part, Trie) else (part,):
-                    firsts.append(np.full(len(counter), word))
-                    keys.append(np.fromiter(counter, np.int64, len(counter)))
-                    counts.append(np.fromiter(counter.values(), np.int64, len(counter)))
+        for lang, trie in sorted(tries.items()):
+            keys = [np.fromiter(c, np.int64, len(c)) for c in trie.containers]
+            counts = [np.fromiter(c.values(), np.int64, len(c)) for c in trie.containers]
             if lang in singles:  # single words, and the number of all words as the word of no letters
                 some = np.flatnonzero(singles[lang])
-                firsts += [some, np.array([_NOTHING])]
-                keys.append(np.full(len(some) + 1, np.int64(_END) << 32))
+                keys.append(np.append(some, _NOTHING) << 2 * _BITS)
                 counts += [singles[lang][some], singles[lang].sum(keepdims=True)]
-            first, key, count = map(np.concatenate, (firsts, keys, counts))
-            second, third = key >> 32, key & _LOW
+            key, count = np.concatenate(keys), np.concatenate(counts)
+            if not len(key):
+                continue
+            first, second, third = key >> 2 * _BITS, key >> _BITS & _WORD, key & _WORD
             part = ((spread[first] * np.uint64(0x9E3779B97F4A7C15) + spread[second]) >> np.uint64(20)) % np.uint64(self.parts)
-            by = np.lexsort((third, rank[second], rank[first], part))
-            first, second, third, count, part = first[by], second[by], third[by], count[by], part[by]
-            heads = np.flatnonzero(np.concatenate([[True], (first[1:] != first[:-1]) | (second[1:] != second[:-1]) | (part[1:] != part[:-1])]))
-            sizes = np.diff(np.append(heads, len(first)))
-            cuts = np.flatnonzero(np.append(True, part[heads][1:] != part[heads][:-1]))
-            for i, j in zip(cuts.tolist(), [*cuts[1:].tolist(), len(heads)]):
+            by = np.lexsort((rank[first] << 2 * _BITS | rank[second] << _BITS | rank[third], part))
+            key, count, part = key[by], count[by], part[by].astype(np.int64)
+            heads = np.flatnonzero(np.append(True, key[1:] >> _BITS != key[:-1] >> _BITS))
+            sizes = np.diff(np.append(heads, len(key))).astype(np.int32)
+            first, second = words.take(pa.array(key[heads] >> 2 * _BITS)), key[heads] >> _BITS & _WORD
+            alone = pa.array(second == _END)
+            pairs = pc.if_else(alone, first, pc.binary_join_element_wise(first, words.take(pa.array(second)), b" "))
+            thirds = words.take(pa.array(np.where(key & _WORD == _END, _NOTHING, key & _WORD)))
+            cuts = np.flatnonzero(np.append(True, part[heads][1:] != part[heads][:-1])).tolist()
+            for i, j in zip(cuts, [*cuts[1:], len(heads)]):
                 start, end = int(heads[i]), int(heads[j - 1] + sizes[j - 1])
-                pairs = [words[a] if b == _END else words[a] + b" " + words[b]
-                         for a, b in zip(first[heads[i:j]].tolist(), second[heads[i:j]].tolist())]
-                follow = [b"" if c == _END else words[c] for c in third[start:end].tolist()]
-                rows.append((int(part[start]), lang, b"\n".join(pairs), sizes[i:j].astype(np.int32).tobytes(),
-                             b"\n".join(follow), count[start:end].tobytes()))
-        kinds = (pa.int32(), pa.string(), *[pa.binary()] * 4)
-        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], [f.split()[0] for f in _RUN.split(", ")])
+                rows.append((int(part[start]), lang, *packed(pairs[i:j]), sizes[i:j].tobytes(),
+                             *packed(thirds[start:end]), count[start:end].tobytes()))
+        kinds = (pa.int32(), pa.string(), *[pa.binary()] * 6)
+        columns = zip(*rows) if rows else [()] * len(kinds)
+        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds)], [f.split()[0] for f in _RUN.split(", ")])
 
 
 def _counted(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
@@ -190,9 +205,9 @@ def _counted(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Recor
 
 def _merged(runs: pa.Table, least: int) -> pa.Table:
     """Phrases of one language and partition with their counts, from all runs."""
-    pairs = pa.array([p for run in runs["pairs"] for p in run.as_py().split(b"\n")], pa.binary()).dictionary_encode()
-    thirds = pa.array([w for run in runs["thirds"] for w in run.as_py().split(b"\n")], pa.binary()).dictionary_encode()
-    sizes, counts = (np.frombuffer(b"".join(runs[c].to_pylist()), t) for c, t in (("sizes", np.int32), ("counts", np.int64)))
+    pairs = unpacked(runs["pairs"], runs["pair_sizes"]).dictionary_encode()
+    thirds = unpacked(runs["thirds"], runs["third_sizes"]).dictionary_encode()
+    sizes, counts = (np.frombuffer(b"".join(runs[c].to_pylist()), t) for c, t in (("follow", np.int32), ("counts", np.int64)))
     rank = np.empty(len(pairs.dictionary), np.int64)
     rank[pc.sort_indices(pairs.dictionary).to_numpy()] = np.arange(len(rank))
     pair = np.repeat(pairs.indices.to_numpy(), sizes)
@@ -204,11 +219,11 @@ def _merged(runs: pa.Table, least: int) -> pa.Table:
     shorter = np.zeros(len(rank), np.int64)
     np.add.at(shorter, pair, total)
     often = np.flatnonzero(shorter >= least)
-    ends = pc.equal(thirds.dictionary, b"").to_numpy(zero_copy_only=False)
+    ends = pc.binary_length(thirds.dictionary).to_numpy() == 0
     longer = (total >= least) & ~ends[third]
     lang = runs["lang"][0].as_py()
     phrases = pa.concat_arrays([pairs.dictionary.take(pa.array(often)), pc.binary_join_element_wise(
-        pairs.dictionary.take(pa.array(pair[longer])), thirds.dictionary.take(pa.array(third[longer])), b" ")])
+        pairs.dictionary.take(pa.array(pair[longer])), thirds.dictionary.take(pa.array(third[longer])), pa.scalar(b" ", pa.large_binary()))])
     return pa.table({"lang": pa.array([lang] * len(phrases), pa.string()), "phrase": phrases.cast(pa.string()),
                      "f": np.concatenate([shorter[often], total[longer]])})
 
