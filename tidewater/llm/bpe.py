@@ -14,6 +14,7 @@ import json
 import os
 from collections.abc import Iterable
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -108,18 +109,26 @@ class Codec:
 
     def merged(self, word: bytes) -> list[int]:
         """Exact BPE: merge the pair of lowest rank, the leftmost first, until none is left."""
-        rank, never = self.ranks.get, len(self.made)
-        parts = list(map(self.single.__getitem__, word))
-        ranks = [rank(pair, never) for pair in zip(parts, parts[1:])]
-        while ranks and (best := min(ranks)) < never:
-            i = ranks.index(best)
-            parts[i:i + 2] = [self.made[best]]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = rank((parts[i - 1], parts[i]), never)
-            if i < len(ranks):
-                ranks[i] = rank((parts[i], parts[i + 1]), never)
-        return parts
+        rank, parts = self.ranks.get, list(map(self.single.__getitem__, word))
+        count = len(parts)
+        before, after = list(range(-1, count - 1)), list(range(1, count + 1))
+        waiting = [(r, i) for i, pair in enumerate(zip(parts, parts[1:])) if (r := rank(pair)) is not None]
+        heapify(waiting)
+        while waiting:
+            best, i = heappop(waiting)
+            right = after[i]
+            if right >= count or rank((parts[i], parts[right])) != best:
+                continue  # one of the two has been merged since
+            parts[i], parts[right] = self.made[best], -1
+            after[i] = following = after[right]
+            after[right] = count
+            if following < count:
+                before[following] = i
+                if (r := rank((parts[i], parts[following]))) is not None:
+                    heappush(waiting, (r, i))
+            if (left := before[i]) >= 0 and (r := rank((parts[left], parts[i]))) is not None:
+                heappush(waiting, (r, left))
+        return [p for p in parts if p >= 0]
 
     def longest_match(self, word: bytes) -> list[int]:
         """Cut the word greedily into the longest tokens."""

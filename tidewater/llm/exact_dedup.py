@@ -1,4 +1,4 @@
-"""Exact deduplication of texts by Grace hash partitioning.
+"""Exact deduplication of texts by recursive hash partitioning.
 
 Records are dealt into buckets by a hash of their normalised text.  Each bucket
 is read once into an open-addressing table that compares complete contents and

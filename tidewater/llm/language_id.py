@@ -14,7 +14,6 @@ language at most, drawn by a hash of the id.  Every whole text is scored.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,7 +29,8 @@ PER_LANGUAGE, LANDMARKS = 150, 50
 BITS = 16
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+#: Characters of a piece; a longer text is scored in pieces of equal length, as it would fill the n-grams.
+PIECE = 20_000
 _BLOCK = 64
 
 
@@ -58,13 +58,17 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The language of each text and how well it fits, from 0 to 1."""
         names, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
-        known = [i for i, t in enumerate(texts) if t and self.languages and _LETTER.search(t)]
-        for at in range(0, len(known), _BLOCK):
-            block = known[at:at + _BLOCK]
-            fit = presence([texts[i] for i in block]) @ self.weights
-            best = fit.argmax(axis=1)
-            for i, b, f in zip(block, best, fit):
-                names[i], scores[i] = self.languages[b], float(min(max(f[b], 0.0), 1.0))
+        known = [i for i, t in enumerate(texts) if t and self.languages and any(map(str.isalpha, t))]
+        pieces = [(i, n, -(-len(texts[i]) // PIECE)) for i in known for n in range(-(-len(texts[i]) // PIECE))]
+        fits = np.zeros((len(texts), len(self.languages)))
+        for at in range(0, len(pieces), _BLOCK):
+            block = pieces[at:at + _BLOCK]
+            parts = [texts[i][len(texts[i]) * n // count:len(texts[i]) * (n + 1) // count] for i, n, count in block]
+            weight = np.array([1 / count for _, _, count in block])
+            np.add.at(fits, [i for i, _, _ in block], (presence(parts) @ self.weights) * weight[:, None])
+        for i in known:
+            best = fits[i].argmax()
+            names[i], scores[i] = self.languages[best], float(min(max(fits[i, best], 0.0), 1.0))
         return names, scores
 
 
@@ -98,8 +102,8 @@ def held_out(doc_id: Column) -> Column:
 
 
 def has_letter(text: Column) -> Column:
-    """Whether a text has a character that ``_LETTER`` finds; false for a null text."""
-    return F.coalesce(text.rlike(r"[\p{L}\p{Nl}\p{No}]"), F.lit(False))
+    """Whether a text has a letter, of any script; false for a null text."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
 def learn(df: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
@@ -110,13 +114,16 @@ def learn(df: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
     """
     usable = df.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))
                       & has_letter(F.col("text"))).select("doc_id", "lang", "text", F.xxhash64("text").alias("digest"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    drawn = usable.groupBy("lang", "doc_id").agg(F.min("digest").alias("digest")) \
-        .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_language).drop("nth")
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    drawn = usable.groupBy("lang", "doc_id").agg(F.min("digest").alias("digest")).withColumn("part", F.pmod(order[0], F.lit(16)))
+    for by in (["lang", "part"], ["lang"]):  # so that few ids of a frequent language meet in one task
+        drawn = drawn.withColumn("nth", F.row_number().over(Window.partitionBy(*by).orderBy(*order))) \
+            .where(F.col("nth") <= per_language).drop("nth")
+    drawn = drawn.drop("part")
     # at most per_language ids of each language, so small enough to send to every task
     rows = usable.join(F.broadcast(drawn), ["lang", "doc_id", "digest"], "left_semi") \
         .groupBy("doc_id", "lang").agg(F.min("text").alias("text")).select("doc_id", "text", "lang").collect()
-    rows = sorted((r for r in rows if r["text"] and _LETTER.search(r["text"])), key=tuple)
+    rows = sorted((r for r in rows if any(map(str.isalpha, r["text"]))), key=tuple)
     return fit_model([r["text"] for r in rows], [r["lang"] for r in rows])
 
 

@@ -93,8 +93,8 @@ def in_postfix(expression: str) -> list[str]:
             out.append(token)
             operand_next = False
         at = part.end()
-    if operand_next and waiting and waiting[-1] in _STRENGTH:
-        waiting.pop()  # an operator without a right side
+    while operand_next and waiting:  # nothing follows the last operator or bracket
+        operand_next = waiting.pop() == "("
     return out + [t for t in reversed(waiting) if t != "("]
 
 
@@ -129,7 +129,8 @@ def scan(text: str | None) -> tuple:
     """(n_words, n_base, first_word, last_word, base_labels, labels, score) of one text."""
     words = (text or "").encode("utf-8", "replace").translate(_WORD_BYTES).split()
     line = f" {b' '.join(words).decode('utf-8', 'replace')} "
-    starts, base, labels, scores = [], set(), set(), []
+    n_base, first, last = 0, len(line), -1
+    base, labels, scores = set(), set(), []
     for end, phrase in _automaton((*BASE_PHRASES, *MORE_PHRASES, TAG)).iter(line):
         if phrase == TAG:
             continue
@@ -138,13 +139,15 @@ def scan(text: str | None) -> tuple:
         scores.append(freedom(label))
         if phrase in BASE_PHRASES:
             base.add(label)
-            starts.append(line.count(" ", 0, end - len(phrase) - 1))
+            n_base, start = n_base + 1, end - len(phrase) - 1
+            first, last = min(first, start), max(last, start)
     if f" {TAG} " in line:
         for tag in _TAGGED.finditer(text):
             named, value = evaluate(tag[1])
             labels |= named
             scores += [value] * bool(named)
-    return (len(words), len(starts), min(starts, default=None), max(starts, default=None),
+    places = [line.count(" ", 0, start) if n_base else None for start in (first, last)]
+    return (len(words), n_base, *places,
             ",".join(sorted(base)), ",".join(sorted(labels)), min(scores, default=0.0))
 
 

@@ -4,20 +4,22 @@ Every source gets a budget of words.  A source smaller than its budget is taken
 whole as often as it fits (complete epochs); the rest of the budget goes to
 documents drawn without replacement by Efraimidis-Spirakis sampling: document i
 gets the key E_i / w_i, with E_i exponential and w_i its quality weight, and
-documents are taken in the order of their keys until their sizes fill the
-budget; the words that the last one leaves open go to the document nearest to
-them in size.
+documents are taken in the order of their keys until one doesn't fit the
+budget any more.  If much of the budget is open then, that document is passed over and
+the draw goes on among those that fit, up to ``STRETCHES`` times; the last open words go
+to the document nearest to them in size.
 
 No source is sorted in one task.  The keys of a source are dealt into narrow
 bins, the bins' sizes are summed, and only the documents of the one bin in which
-the budget ends are put in order.  What remains is one key per source: a document
-is drawn when its key is not above it, or is the filler's.  The draw depends on a document's id, its
-text and the seed alone, so reruns agree, and rows that repeat both are drawn
-together.
+the budget ends are put in order.  What remains is a few stretches of keys for each source, whose
+documents are drawn.  The draw depends on a document's id, its text and the seed alone, so
+reruns agree, and rows that repeat both are drawn together.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ from tidewater.sources.tables import load
 #: Bins for each factor of e between keys.  As the bins widen with the keys, one holds at most about
 #: 1 / (e * BINS) of a source, whatever its weights.
 BINS = 2048
+#: How often the draw of a source goes on behind a document that doesn't fit, while more than this share is open.
+STRETCHES, OPEN = 6, 0.005
 
 
 def word_count(text: Column) -> Column:
@@ -69,37 +73,58 @@ def _draw_key(doc_id: Column, text: Column, quality: Column, seed: int) -> Colum
     return -F.log(uniform) / quality
 
 
-def _cutoffs(sized: DataFrame, budgets: DataFrame) -> DataFrame:
-    """Adds to each source's budget the largest key drawn, ``cutoff``, and the key of
-    one more document, ``filler``; both null where complete epochs fill the budget."""
-    binned = sized.withColumn("bin", F.floor(F.log("key") * BINS))
-    bins = binned.groupBy("source", "bin").agg(F.sum("size").alias("bin_size"), F.max("key").alias("last"))
+def _same(a: str, b: str) -> Column:
+    return F.col(a).eqNullSafe(F.col(b))
+
+
+def _stretch(sized: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Draws on in each source of ``wanted`` (source, target, gap, above, most).
+
+    Only documents with keys after ``above`` and up to ``most`` words count.  Adds
+    ``upto``, the last key before one that doesn't fit the gap, and takes the words
+    drawn from ``gap``.
+    """
+    w = wanted.select(F.col("source").alias("w_source"), "gap", "above", "most")
+    fitting = sized.join(w, _same("source", "w_source")).where("key > above and size <= most") \
+        .withColumn("bin", F.floor(F.log("key") * BINS))
+    bins = fitting.groupBy("source", "bin").agg(F.sum("size").alias("bin_size"), F.max("key").alias("last"), F.first("gap").alias("gap"))
     upto = Window.partitionBy("source").orderBy("bin")
-    bins = bins.withColumn("through", F.sum("bin_size").over(upto)) \
-        .withColumn("before", F.col("through") - F.col("bin_size")) \
-        .withColumn("below", F.lag("last", 1, 0.0).over(upto))
-    b = budgets.select(F.col("source").alias("b_source"), "epochs", "rest")
-    same = F.col("source").eqNullSafe(F.col("b_source"))
-    # The bin in which the budget ends; the documents before it are all drawn.
-    edge = bins.join(b, same).where("rest > 0 and before < rest and through >= rest") \
-        .select(F.col("source").alias("e_source"), F.col("bin").alias("e_bin"), "before", "below", "rest")
-    inside = binned.join(edge, F.col("source").eqNullSafe(F.col("e_source")) & (F.col("bin") == F.col("e_bin")))
+    bins = bins.withColumn("before", F.sum("bin_size").over(upto) - F.col("bin_size"))
+    # The bins that fit as a whole; the draw ends in the one after them.
+    whole = bins.where("before + bin_size <= gap").groupBy("source").agg(F.max("last").alias("whole"), F.sum("bin_size").alias("filled")) \
+        .withColumnRenamed("source", "f_source")
+    edge = bins.where("before <= gap and before + bin_size > gap").select(F.col("source").alias("e_source"), F.col("bin").alias("e_bin"), "before")
     drawn = F.sum("size").over(Window.partitionBy("source").orderBy("key", "size"))
-    inside = inside.withColumn("sum", F.col("before") + drawn)
-    fits = F.col("sum") <= F.col("rest")
-    ends = inside.groupBy("source").agg(
-        F.coalesce(F.max(F.when(fits, F.col("key"))), F.first("below")).alias("cutoff"),
-        (F.first("rest") - F.coalesce(F.max(F.when(fits, F.col("sum"))), F.first("before"))).alias("gap")) \
-        .withColumnRenamed("source", "c_source")
-    # The next document is larger than the gap that is left: fill that with the one nearest to it in size.
+    inside = fitting.join(edge, _same("source", "e_source") & (F.col("bin") == F.col("e_bin"))) \
+        .withColumn("sum", F.col("before") + drawn).where("sum <= gap") \
+        .groupBy("source").agg(F.max("key").alias("inside"), F.max("sum").alias("sum")).withColumnRenamed("source", "i_source")
+    ends = wanted.join(whole, _same("source", "f_source"), "left").join(inside, _same("source", "i_source"), "left")
+    return ends.select("source", "target", "above", "most", F.coalesce("inside", "whole", "above").alias("upto"),
+                       (F.col("gap") - F.coalesce("sum", "filled", F.lit(0))).alias("gap"))
+
+
+def _drawn(key: str = "key", size: str = "size") -> Column:
+    """Whether a document lies in one of its source's ``stretches``."""
+    return F.coalesce(F.exists("stretches", lambda s: (F.col(key) > s["above"]) & (F.col(key) <= s["upto"]) & (F.col(size) <= s["most"])), F.lit(False))
+
+
+def _draw(sized: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Adds to each source's budget the ``stretches`` of keys drawn and the key of one more
+    document, ``filler``; both null where complete epochs fill the budget."""
+    wanted = budgets.where("rest > 0").select("source", "target", F.col("rest").alias("gap"), F.lit(0.0).alias("above"), F.lit(1 << 62).alias("most"))
+    found = []
+    while len(found) < STRETCHES and (not found or wanted.limit(1).count()):
+        found.append(stored(_stretch(sized, wanted), "mixing-stretch"))
+        wanted = found[-1].where(F.col("gap") > F.col("target") * OPEN) \
+            .select("source", "target", "gap", F.col("upto").alias("above"), F.floor("gap").alias("most"))
+    every = reduce(DataFrame.unionByName, found).groupBy("source").agg(
+        F.collect_list(F.struct("above", "upto", "most")).alias("stretches"), F.min("gap").alias("gap")).withColumnRenamed("source", "d_source")
+    # What is left open goes to the document nearest to it in size, if that brings the source nearer to its target.
     off = F.abs(F.col("size") - F.col("gap"))
-    fill = sized.join(ends, F.col("source").eqNullSafe(F.col("c_source"))) \
-        .where((F.col("key") > F.col("cutoff")) & (off < F.col("gap"))) \
-        .groupBy("source").agg(F.min(F.struct(off.alias("off"), "key"))["key"].alias("filler")) \
-        .withColumnRenamed("source", "f_source")
-    return budgets.join(ends, F.col("source").eqNullSafe(F.col("c_source")), "left") \
-        .join(fill, F.col("source").eqNullSafe(F.col("f_source")), "left") \
-        .drop("c_source", "f_source", "gap")
+    fill = sized.join(every, _same("source", "d_source")).where((off < F.col("gap")) & ~_drawn()) \
+        .groupBy("source").agg(F.min(F.struct(off.alias("off"), "key"))["key"].alias("filler")).withColumnRenamed("source", "f_source")
+    return budgets.join(every, _same("source", "d_source"), "left").join(fill, _same("source", "f_source"), "left") \
+        .drop("d_source", "f_source", "gap")
 
 
 def text_quality(text: Column) -> Column:
@@ -127,9 +152,8 @@ def mix_plan(df: DataFrame, weigh=cyclic_weights, quality=text_quality,
     budgets = budgets.withColumn(
         "epochs", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(1)) \
         .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
-    plan = stored(_cutoffs(sized, budgets), "mixing-plan").withColumnRenamed("source", "p_source")
-    times = F.col("epochs") + F.coalesce(
-        (F.col("key") <= F.col("cutoff")) | F.col("key").eqNullSafe(F.col("filler")), F.lit(False)).cast("int")
+    plan = stored(_draw(sized, budgets), "mixing-plan").withColumnRenamed("source", "p_source")
+    times = F.col("epochs") + (_drawn() | F.col("key").eqNullSafe(F.col("filler"))).cast("int")
     return rows.join(plan, F.col("source").eqNullSafe(F.col("p_source"))) \
         .select("doc", "size", "source_size", "target", times.cast("int").alias("times"))
 

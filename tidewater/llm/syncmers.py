@@ -15,7 +15,6 @@ empty fingerprint; a text shorter than a k-mer is one anchor.
 from __future__ import annotations
 
 from bisect import bisect_left
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -57,7 +56,6 @@ def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
     return _scrambled(pieces[chosen] * _MIX + pieces[chosen + K - S]), chosen
 
 
-@lru_cache(maxsize=64)
 def fingerprint(text: str | None) -> str:
     """The kept anchors in the order of the text, as ``hash@place`` in hexadecimal."""
     hashes, places = anchors(text or "")
@@ -93,7 +91,13 @@ def fingerprints(*texts: Column) -> Column:
     """
     @F.arrow_udf("array<string>")
     def all_fingerprints(*columns: pa.Array) -> pa.Array:
-        return pa.array(([fingerprint(text.as_py()) for text in row] for row in zip(*columns)), pa.list_(pa.string()))
+        known: dict[str | None, str] = {}
+        out = []
+        for row in zip(*columns):
+            row = [text.as_py() for text in row]
+            known = {text: known.get(text) or fingerprint(text) for text in row}
+            out.append([known[text] for text in row])
+        return pa.array(out, pa.list_(pa.string()))
 
     return all_fingerprints(*texts)
 
