@@ -56,12 +56,12 @@ def test_trim_upper_strips_control_characters(spark):
 
 
 def test_progressive_tax_examples(spark):
-    df = spark.createDataFrame([(Decimal(v),) for v in ("300000.00", "350000.00", "450000.00", "600000.00")],
+    df = spark.createDataFrame([(Decimal(v),) for v in ("300000.00", "300000.05", "350000.00", "450000.00", "600000.00")],
                                "total decimal(38,2)")
     tax = C.progressive_tax(F.col("total"), [(F.lit(r), F.lit(lo), None if hi is None else F.lit(hi))
                                              for r, lo, hi in retail.LEVY_BRACKETS])
-    got = [r[0] for r in df.select(tax.cast("decimal(38,2)")).collect()]
-    assert got == [Decimal("0.00"), Decimal("5000.00"), Decimal("20000.00"), Decimal("60000.00")]
+    got = [r[0] for r in df.select(tax.cast("decimal(38,3)")).collect()]
+    assert got == [Decimal("0.000"), Decimal("0.005"), Decimal("5000.000"), Decimal("20000.000"), Decimal("60000.000")]
 
 
 def test_scd1_worked_case_idempotent_and_null_keys(spark):

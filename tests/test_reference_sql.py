@@ -125,6 +125,9 @@ LATER = [
     (streams.resumable_word_count_job, streams.STREAM_WORD_COUNT_SQL),
     (streams.web_user_stream_job, streams.WEB_USER_STREAM_SQL),
     (streams.fleet_event_stream_job, streams.FLEET_EVENT_STREAM_SQL),
+    (streams.fleet_geo_events_stream_job, streams.FLEET_GEO_EVENTS_STREAM_SQL),
+    (streams.stream_refresh_driver_lookup_job, streams.REFRESHED_LOOKUP_SQL),
+    (streams.web_visit_sessions_job, streams.WEB_VISIT_SESSIONS_SQL),
     (fleet.fleet_feed_counts_job, fleet.FLEET_FEED_COUNTS_SQL),
     (insurance.insurance_cleanse_rejects_job, insurance.INSURANCE_CLEANSE_REJECTS_SQL),
     (insurance.insurance_file_report_job, insurance.INSURANCE_FILE_REPORT_SQL),

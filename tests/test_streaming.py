@@ -8,10 +8,12 @@ import time
 from pyspark.sql import functions as F
 
 from tidewater.plans import documents, fleet
-from tidewater.streaming import jobs
+from tidewater.streaming import core, jobs
 
 FEED = "kafka_partition int, kafka_offset bigint, kafka_ts timestamp, msg_key string, value string"
 ONE_FILE = {"availableNow": True}
+CHANGES = "change_id bigint, changed_at timestamp, driver_id bigint, name string, location string, certified string"
+LINES = "file_name string, line_no bigint, value string"
 
 
 def land(spark, folder, name, rows, schema):
@@ -110,10 +112,92 @@ def test_trending_routes_revise_a_window_for_late_events(spark, scratch):
     out = jobs.trending_routes(spark, stream(spark, scratch, FEED), work)
     assert [(r.route_name, r.violations, r.rank) for r in out.orderBy("rank").collect()] == \
         [("A", 2, 1), ("B", 2, 2)]
+    # The hour closes with the record that comes three days later, and not before.
+    assert spark.read.parquet(f"{work}/rankings").where("batch_id = 0").count() == 0
     revisions = spark.read.parquet(f"{work}/rankings").where("batch_id = 1").orderBy("rank").collect()
     assert [(r.route_name, r.rank) for r in revisions] == [("A", 1), ("B", 2)]
 
 
+def test_trending_hours_are_published_once_and_again_for_late_events(spark, scratch):
+    """Made-up events.  One truck's clock is set to 2099, which closes nothing."""
+    def event(offset, arrived, happened, route):
+        return (0, offset, dt.datetime(2026, 3, 2, *arrived), "1", f"1,10,Overspeed,1,2,{route},{happened},1")
+
+    batches = [
+        [event(0, (1, 20), "2026-03-02 01:20:00", "A"), event(1, (1, 21), "2099-01-01 00:00:00", "Z")],
+        [event(2, (2, 5), "2026-03-02 02:05:00", "B")],  # within the grace of the first hour
+        [event(3, (2, 11), "2026-03-02 02:11:00", "B")],
+        [event(4, (2, 50), "2026-03-02 02:50:00", "C")],
+        [event(5, (3, 20), "2026-03-02 01:40:00", "C"), event(6, (3, 20), "2026-03-02 03:20:00", "A")],
+    ]
+    for i, rows in enumerate(batches):
+        land(spark, scratch, f"b{i}", rows, FEED)
+        out = jobs.trending_routes(spark, stream(spark, scratch, FEED), f"{scratch}/work")  # resumes each time
+    published = spark.read.parquet(f"{scratch}/work/rankings").orderBy("batch_id", "window_start", "rank").collect()
+    assert [(r.batch_id, r.window_start.hour, r.route_name, r.violations) for r in published] == [
+        (2, 1, "A", 1), (4, 1, "A", 1), (4, 1, "C", 1), (4, 2, "B", 2), (4, 2, "C", 1)]
+    assert out.count() == 6  # with the open hours
+
+
+def test_days_of_a_store_are_read_and_merged_alone(spark, scratch, monkeypatch):
+    monkeypatch.setattr(core, "MERGE", 4)
+    schema, store = "time timestamp, n int", f"{scratch}/store"
+    for batch in range(11):
+        rows = spark.createDataFrame([(dt.datetime(2026, 3, 2), batch), (dt.datetime(2026, 3, 3 + batch), batch)], schema)
+        near = core.add_by_day(rows, "time", store, batch)
+        first = bag(near)
+        assert sorted(n for time, n, _ in first if time.day == 2) == list(range(batch + 1))
+        near = core.add_by_day(rows, "time", store, batch)  # a repeated batch replaces its rows
+        assert bag(near) == first
+    days = core.stored_days(spark, store)
+    merged, single = core.day_folders(spark, store, days[0])
+    assert len(days) == 12 and len(merged) == 2 and len(single) <= 4
+    assert len(near.inputFiles()) <= 2 * (len(merged) + len(single) + 1)  # no file of the other ten days
+    assert core.get_days(spark, store, rows.schema).count() == 22
+
+
+def test_drivers_are_as_they_were_when_a_record_arrived(spark, scratch):
+    """Made-up changes: at the same time, with null values, of a new driver, and one entered after its records came."""
+    drivers = spark.createDataFrame([(1, "Ann", 1, "X", "Y", "hours")],
+                                    "driver_id int, name string, ssn int, location string, certified string, wage string")
+    at = lambda minute: dt.datetime(2026, 3, 2, 1, minute)
+    changes = [(1, at(5), 1, "Anna", "X", "Y"), (2, at(5), 1, "Anne", None, "N"), (2, at(5), 1, "Anne", None, "N"), (3, at(7), 2, "Bo", "Z", None)]
+    work, load = f"{scratch}/work", lambda: spark.createDataFrame(changes, CHANGES)
+
+    def run():
+        out = jobs.refreshed_lookup_violations(spark, stream(spark, scratch, FEED), lambda: drivers, load, work)
+        return {r.kafka_offset: (r.name, r.location, r.certified) for r in out.collect()}
+
+    land(spark, scratch, "b0", [msg(0, i, m, d, 10, "Overspeed") for i, (m, d) in enumerate([(4, 1), (5, 1), (6, 2), (7, 2), (9, 1)])], FEED)
+    first = run()
+    assert first == {0: ("Ann", "X", "Y"), 1: ("Anne", None, "N"), 2: (None,) * 3, 3: ("Bo", "Z", None), 4: ("Anne", None, "N")}
+    changes.append((4, at(8), 1, "Ann B", "W", "Y"))  # entered now, in force before the last record came
+    land(spark, scratch, "b1", [msg(0, 5, 10, 1, 10, "Overspeed"), msg(0, 1, 5, 1, 10, "Overspeed")], FEED)
+    assert run() == first | {4: ("Ann B", "W", "Y"), 5: ("Ann B", "W", "Y")}
+    assert spark.read.parquet(f"{work}/enriched").where("batch_id = 1").count() == 2  # only what changed
+
+
+def test_visits_grow_and_join_with_late_lines(spark, scratch):
+    """Made-up log lines of one busy and one quiet client."""
+    def line(nth, time, path="/", host="10.0.0.1", status=200, size="5"):
+        return ("a.log", nth, f'{host} - - [{time} +0000] "GET {path} HTTP/1.1" {status} {size} "-" "x"')
+
+    batches = [
+        [line(1, "02/Mar/2026:23:50:00"), line(2, "03/Mar/2026:00:20:00", "/a", status=404, size="-"), line(3, "03/Mar/2026:01:15:00"),
+         ("a.log", 4, "no log line"), line(5, "02/Mar/2026:10:00:00", host="::1", size="-")],
+        [line(6, "03/Mar/2026:00:45:00", "/a"), line(7, "02/Mar/2026:10:30:01", host="::1")],  # the first joins two visits
+    ]
+    results = []
+    for i, rows in enumerate(batches):
+        land(spark, scratch, f"b{i}", rows, LINES)
+        out = jobs.visit_sessions(spark, stream(spark, scratch, LINES), f"{scratch}/work")
+        results.append({(r.host, r.visit_start.day, r.visit_start.hour, r.visit_end.hour, r.hits, r.pages, r.errors, r.bytes) for r in out.collect()})
+    assert results[0] == {("10.0.0.1", 2, 23, 0, 2, 2, 1, 5), ("10.0.0.1", 3, 1, 1, 1, 1, 0, 5), ("::1", 2, 10, 10, 1, 1, 0, None)}
+    assert results[1] == {("10.0.0.1", 2, 23, 1, 4, 2, 1, 15), ("::1", 2, 10, 10, 1, 1, 0, None), ("::1", 2, 10, 10, 1, 1, 0, 5)}
+    published = spark.read.parquet(f"{scratch}/work/visits").where("batch_id = 1 and host <> '::1'").collect()
+    assert [(r.hits, r.pages) for r in published] == [(4, 2)]
+
+
 def test_web_user_documents_later_message_wins(spark, scratch):
     schema = "kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value string"
     u = '{{"results": [{{"login": {{"username": "u1"}}, "email": "{e}", "dob": {{"age": 30}}}}]}}'
@@ -175,10 +259,11 @@ def test_empty_feeds_give_empty_tables(spark, scratch):
     os.makedirs(f"{scratch}/in")
     weeks = spark.createDataFrame([], "driver_id int, week int, hours int, miles int")
     drivers = spark.createDataFrame([], "driver_id int, name string, ssn int, location string, certified string, wage string")
+    changes = spark.createDataFrame([], CHANGES)
     feed = stream(spark, scratch, FEED)
     results = [
         jobs.fleet_event_stream(spark, feed, weeks, drivers, f"{scratch}/fleet"),
-        jobs.refreshed_lookup_violations(spark, feed, lambda: drivers, f"{scratch}/refreshed"),
+        jobs.refreshed_lookup_violations(spark, feed, lambda: drivers, lambda: changes, f"{scratch}/refreshed"),
         jobs.deduplicated_feed(spark, feed, f"{scratch}/unique"),
         jobs.latest_per_key(spark, feed, f"{scratch}/latest"),
         jobs.trending_routes(spark, feed, f"{scratch}/trending"),
@@ -186,6 +271,7 @@ def test_empty_feeds_give_empty_tables(spark, scratch):
         jobs.batch_word_counts(spark, feed, f"{scratch}/words", text_col="value"),
         jobs.web_user_documents(spark, feed, f"{scratch}/users"),
         jobs.ingest_text_files(spark, f"{scratch}/in", f"{scratch}/lines", "", ".csv"),
+        jobs.visit_sessions(spark, stream(spark, scratch, LINES), f"{scratch}/visits"),
     ]
     assert [r.count() for r in results] == [0] * len(results)
 
@@ -196,7 +282,8 @@ def test_timed_stream_keeps_running_and_reloads_its_lookup(spark, scratch):
     master = [(1, "Ann", 1, "X", "Y", "hours")]
     land(spark, scratch, "b0", [msg(0, 0, 0, 1, 10, "Overspeed"), msg(0, 1, 1, 2, 20, "Overspeed")], FEED)
     query = jobs.refreshed_lookup_violations(
-        spark, stream(spark, scratch, FEED), lambda: spark.createDataFrame(master, schema), f"{scratch}/work",
+        spark, stream(spark, scratch, FEED), lambda: spark.createDataFrame(master, schema),
+        lambda: spark.createDataFrame([], CHANGES), f"{scratch}/work",
         trigger={"processingTime": "1 second"})
     try:
         query.processAllAvailable()

@@ -9,7 +9,7 @@ and splits skewed partitions of).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows a lookup may hold and still be broadcast to every task.
@@ -78,3 +78,26 @@ def cogroup_by_key(a: DataFrame, b: DataFrame, key: str, a_col: str, b_col: str)
         F.array_sort(F.collect_set("_a")).alias(a_col),
         F.array_sort(F.collect_set("_b")).alias(b_col),
     )
+
+
+def valid_spans(master: DataFrame, changes: DataFrame, key: str, at: str, order: str, values: list[str]) -> DataFrame:
+    """A lookup with the times from which and until which each row holds: ``valid_from``, ``valid_to``.
+
+    ``master`` holds before the first change of a key.  A change sets all ``values`` of its
+    key from ``at`` on; of changes at the same time the one with the greatest ``order``
+    counts.  Copies of a row count once, and keys may be missing from ``master``.
+    """
+    latest = F.max_by(F.struct(*values), F.struct(order)).alias("v")
+    steps = changes.groupBy(key, F.col(at).alias("valid_from")).agg(latest)
+    first, last = (F.lit(t).cast("timestamp") for t in ("0001-01-01 00:00:00", "9999-12-31 00:00:00"))
+    steps = steps.select(key, "valid_from", "v").unionByName(
+        master.dropDuplicates([key]).select(key, first.alias("valid_from"), F.struct(*values).alias("v")))
+    until = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from"))
+    return steps.withColumn("valid_to", F.coalesce(until, last)).select(key, "valid_from", "valid_to", "v.*")
+
+
+def join_as_of(rows: DataFrame, spans: DataFrame, key: str, time: str) -> DataFrame:
+    """Adds to each row the values of its key in force at its ``time``; null where there are none."""
+    s = spans.withColumnRenamed(key, "_key")
+    held = (F.col(key) == F.col("_key")) & (F.col("valid_from") <= F.col(time)) & (F.col(time) < F.col("valid_to"))
+    return rows.join(s, held, "left").drop("_key", "valid_from", "valid_to")

@@ -155,15 +155,21 @@ def fleet_violations(events: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def fleet_geo_events(events: DataFrame, drivers: DataFrame) -> DataFrame:
-    """Violations of known drivers with name, coordinates, a 'lat,lon' point and time."""
+def located_violations(events: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Violations of known drivers with name, coordinates, a 'lat,lon' point and time, and
+    how many records say the same, ``events``."""
     names = unique_drivers(drivers).select("driver_id", F.col("name").alias("driver_name"))
-    v = violations(events).where(F.col("driver_id").isNotNull())
-    return v.join(names, "driver_id", "inner").select(
+    found = violations(events).where(F.col("driver_id").isNotNull()).groupBy(
         "driver_id", "truck_id", "event_type", "longitude", "latitude",
-        C.geo_point("latitude_text", "longitude_text").alias("location"),
-        "driver_name", "route_name", "event_time",
-    ).distinct()
+        C.geo_point("latitude_text", "longitude_text").alias("location"), "route_name", "event_time",
+    ).agg(F.count(F.lit(1)).alias("events"))
+    return found.join(names, "driver_id").select(
+        "driver_id", "truck_id", "event_type", "longitude", "latitude", "location", "driver_name", "route_name", "event_time", "events")
+
+
+def fleet_geo_events(events: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Violations of known drivers on the map, each once."""
+    return located_violations(events, drivers).drop("events")
 
 
 def _violation_groups(events: DataFrame) -> DataFrame:

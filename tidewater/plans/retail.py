@@ -160,11 +160,11 @@ def customer_totals(payments: DataFrame) -> DataFrame:
 
 
 def customer_levy(payments: DataFrame) -> DataFrame:
-    """Marginal levy on each customer's exact payment total."""
+    """Marginal levy on each customer's payment total, exact to a tenth of a cent."""
     t = customer_totals(payments)
     tax = C.progressive_tax(F.col("total"), [(F.lit(r), F.lit(lo), None if hi is None else F.lit(hi))
                                              for r, lo, hi in LEVY_BRACKETS])
-    return t.select("customer_number", "total", tax.cast("decimal(38,2)").alias("tax"))
+    return t.select("customer_number", "total", tax.cast("decimal(38,3)").alias("tax"))
 
 
 def credit_ratio(payments: DataFrame, threshold: float = 1.0) -> DataFrame:
@@ -291,7 +291,7 @@ WITH t AS (SELECT customer_number, CAST(sum(amount) AS DECIMAL(38,2)) AS total
 SELECT customer_number, total,
        CAST(0.10 * greatest(least(total, 400000) - 300000, 0)
           + 0.20 * greatest(least(total, 500000) - 400000, 0)
-          + 0.30 * greatest(total - 500000, 0) AS DECIMAL(38,2)) AS tax
+          + 0.30 * greatest(total - 500000, 0) AS DECIMAL(38,3)) AS tax
 FROM t
 """
 

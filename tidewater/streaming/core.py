@@ -12,9 +12,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
@@ -55,8 +55,7 @@ def topic_stream(spark: SparkSession, servers: str, topics: str, starting: str =
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
@@ -74,24 +73,115 @@ def read_batches(spark: SparkSession, out_dir: str, schema=None) -> DataFrame:
     return reader.parquet(out_dir)
 
 
+#: Batches of one day that are merged into one folder when the day is written again.
+MERGE = 64
+
+
+def _subfolders(spark: SparkSession, path: str) -> dict[str, str]:
+    """The folders right below ``path`` by name; none when it doesn't exist."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return {}
+    return {f.getPath().getName(): f.getPath().toString() for f in fs.listStatus(p) if f.isDirectory()}
+
+
+def day_folders(spark: SparkSession, store: str, day: int) -> tuple[list[str], list[tuple[int, str]]]:
+    """The folders that hold one day of a store: merged ones, and those of later single batches with their ids."""
+    found = _subfolders(spark, f"{store}/day={day}")
+    merged = {int(name.removeprefix("merged=")): path for name, path in found.items()
+              if name.startswith("merged=") and _exists(spark, f"{path}/_SUCCESS")}  # others were cut off while written
+    newest = max(merged, default=-2)
+    single = sorted((int(name.removeprefix("batch=")), path) for name, path in found.items() if name.startswith("batch="))
+    return [merged[b] for b in sorted(merged)], [(b, path) for b, path in single if b > newest]
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def put_by_day(rows: DataFrame, time: str, store: str, batch_id: int) -> list[int]:
+    """Add a micro-batch's ``rows`` to a store kept by day of ``time``; returns the days written.
+
+    Each day is a folder with one folder for each batch, so a batch lists the days that it
+    touches and no others, whatever the age of the store.  When a day has ``MERGE``
+    folders of single batches, those before this batch are written together into one.
+    A replayed batch replaces its own rows.
+    """
+    spark = rows.sparkSession
+    by_day = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("batch", F.lit(batch_id)) \
+        .withColumn("day", F.coalesce(F.unix_date(F.to_date(time)), F.lit(0))).persist()
+    days = sorted(r[0] for r in by_day.select("day").distinct().collect())
+    if days:
+        by_day.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(store)
+    by_day.unpersist()
+    for day in days:
+        single = [(b, path) for b, path in day_folders(spark, store, day)[1] if b < batch_id]
+        if len(single) >= MERGE:
+            merged = spark.read.schema(_with_batch(rows.schema)).parquet(*[path for _, path in single])
+            merged.write.mode("overwrite").parquet(f"{store}/day={day}/merged={single[-1][0]}")
+    return days
+
+
+def _with_batch(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField("batch_id", LongType())])
+
+
+def stored_days(spark: SparkSession, store: str) -> list[int]:
+    """The days that a store holds, as days since 1970."""
+    return sorted(int(name.removeprefix("day=")) for name in _subfolders(spark, store) if name.startswith("day="))
+
+
+def get_days(spark: SparkSession, store: str, schema: StructType, days: Iterable[int] | None = None) -> DataFrame:
+    """The rows of some days of a store, or of all days, with their ``batch_id``."""
+    paths = []
+    for day in stored_days(spark, store) if days is None else sorted(set(days)):
+        merged, single = day_folders(spark, store, day)
+        paths += merged + [path for _, path in single]
+    if not paths:
+        return spark.createDataFrame([], _with_batch(schema))
+    return spark.read.schema(_with_batch(schema)).parquet(*paths)
+
+
 def add_by_day(rows: DataFrame, time: str, store: str, batch_id: int, around: int = 0) -> DataFrame:
     """Add a micro-batch's ``rows`` to a store kept by day of ``time``.
 
     Returns the stored rows of the days that the batch touches (and of
     ``around`` days before and after them), from this batch and earlier ones,
-    with their ``batch_id``.  A batch's cost thus follows the days in it and
-    not the age of the store, and rows may come however late.  A replayed
-    batch replaces its own rows.
+    with their ``batch_id``.  Rows may come however late.
     """
-    spark = rows.sparkSession
-    by_day = rows.withColumn("_day", F.coalesce(F.unix_date(F.to_date(time)), F.lit(0)))
-    path = f"{store}/batch_id={batch_id}"
-    by_day.write.mode("overwrite").partitionBy("_day").parquet(path)
-    touched = spark.read.schema(by_day.schema).parquet(path).select("_day").distinct().collect()
-    days = sorted({r[0] + n for r in touched for n in range(-around, around + 1)})
-    schema = StructType([*by_day.schema.fields, StructField("batch_id", LongType())])
-    return spark.read.schema(schema).parquet(store) \
-        .where(F.col("_day").isin(days) & (F.col("batch_id") <= batch_id)).drop("_day")
+    days = put_by_day(rows, time, store, batch_id)
+    near = {day + n for day in days for n in range(-around, around + 1)}
+    return get_days(rows.sparkSession, store, rows.schema, near).where(F.col("batch_id") <= batch_id)
+
+
+def note(spark: SparkSession, path: str, batch_id: int) -> Row | None:
+    """What the batch before this one noted at ``path``.
+
+    Notes are one-row tables written with ``write_batch``.  They carry small facts from one
+    batch to the next, such as how far the stream has come, also over a restart.
+    """
+    before = f"{path}/batch_id={batch_id - 1}"
+    return spark.read.parquet(before).first() if _exists(spark, before) else None
+
+
+def arrivals(table: DataFrame, time: str, folder: str, slices: int = 3) -> Iterator[DataFrame]:
+    """Stream a stored topic table again in the order in which its records arrived.
+
+    The table is cut into time ranges of about equal size, which land in ``folder``
+    one after the other.  Each step yields a stream over the folder; a query that resumes from
+    its checkpoint takes the slice that has landed since.
+    """
+    spark = table.sparkSession
+    at = F.unix_micros(time)
+    cuts = table.agg(F.percentile_approx(at, [i / slices for i in range(1, slices)])).first()[0] or []
+    cuts = sorted(set(cuts))
+    for low, high in zip([None, *cuts], [*cuts, None]):
+        part = table if low is None else table.where(at > low)
+        (part if high is None else part.where(at <= high)).write.mode("append").parquet(folder)
+        yield spark.readStream.schema(table.schema).parquet(folder)
 
 
 def first_deliveries(batch: DataFrame, key: list[str], arrival: str, seen_dir: str, batch_id: int) -> DataFrame:
@@ -132,11 +222,11 @@ def for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], chec
     """
     done = []
 
-    def noted(batch: DataFrame, batch_id: int) -> None:
+    def counted(batch: DataFrame, batch_id: int) -> None:
         fn(batch, batch_id)
         done.append(batch_id)
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(noted)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(counted)
     if query_name:
         writer = writer.queryName(query_name)
     query = run(writer, checkpoint, trigger)

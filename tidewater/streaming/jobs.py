@@ -11,13 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewater.functions import columns as C
-from tidewater.plans import documents, fleet, webusers
+from tidewater.operators.joins import join_as_of, valid_spans
+from tidewater.plans import documents, fleet, weblog, webusers
 from tidewater.session import ensure_utc, new_work_dir
 from tidewater.sources.tables import Tables
-from tidewater.streaming.core import (add_by_day, first_deliveries, for_each_batch, keep_lookup, read_batches,
-                                      table_stream, write_batch)
+from tidewater.streaming.core import (add_by_day, arrivals, first_deliveries, for_each_batch, get_days, keep_lookup,
+                                      note, put_by_day, read_batches, stored_days, table_stream, write_batch)
 
 # --------------------------------------------------------------------------
 # Fleet
@@ -64,8 +66,7 @@ def fleet_event_stream(spark: SparkSession, feed: DataFrame, weeks: DataFrame, d
         details = groups.join(totals, "driver_id", "left_semi").join(drv, "driver_id", "left")
         write_batch(details.select(*DETAIL_COLUMNS), out["details"], batch_id)
         write_batch(fleet.fleet_violations(accepted), out["violations"], batch_id)
-        write_batch(fleet.fleet_geo_events(accepted, drv.select("driver_id", "name")),
-                    out["geo"], batch_id)
+        write_batch(fleet.located_violations(accepted, drv.select("driver_id", "name")), out["geo"], batch_id)
         parsed.unpersist()
 
     query = for_each_batch(feed, per_batch, f"{work_dir}/_checkpoint", trigger)
@@ -80,32 +81,46 @@ def fleet_event_stream(spark: SparkSession, feed: DataFrame, weeks: DataFrame, d
     ).select(*DETAIL_COLUMNS)
 
 
-def refreshed_lookup_violations(spark: SparkSession, feed: DataFrame, load_drivers, work_dir: str,
+DRIVER_VALUES = ["name", "location", "certified"]
+
+
+def refreshed_lookup_violations(spark: SparkSession, feed: DataFrame, load_drivers, load_changes, work_dir: str,
                                 trigger: dict | None = None) -> DataFrame:
-    """Violations enriched from a driver lookup that is reloaded for every micro-batch.
+    """Violations with the driver's name, location and certification in force when each record arrived.
 
-    New or changed drivers in the lookup reach every batch processed after
-    the change; each output row carries the batch that enriched it.
+    The driver master and its dated changes (``load_drivers`` and ``load_changes``
+    return them) are reloaded for every micro-batch, so new drivers and changes
+    reach the running stream.  A change may be entered after records that it concerns
+    have been published: the batch that first sees it publishes those records again.
+    The result has the latest version of each record.
     """
-    out = f"{work_dir}/enriched"
+    out, store, notes = f"{work_dir}/enriched", f"{work_dir}/events", f"{work_dir}/progress"
+    columns = [*fleet.RECORD_KEY, "kafka_ts", "driver_id", "truck_id", "event_type"]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        drivers = fleet.unique_drivers(load_drivers()).select("driver_id", "name", "certified")
-        v = fleet.violations(fleet.accepted_events(batch))
-        enriched = v.join(drivers, "driver_id", "left").select(
-            *fleet.RECORD_KEY, "driver_id", "event_type", "name", "certified",
-            F.lit(batch_id).cast("bigint").alias("enriched_in_batch"))
-        write_batch(enriched, out, batch_id)
+        changes = keep_lookup(load_changes().select("change_id", "changed_at", F.col("driver_id").cast("int").alias("driver_id"), *DRIVER_VALUES),
+                              f"{work_dir}/lookups/changes/batch_id={batch_id}")
+        spans = valid_spans(load_drivers(), changes, "driver_id", "changed_at", "change_id", DRIVER_VALUES)
+        events = fleet.violations(fleet.accepted_events(new_records(batch, work_dir, batch_id), dedupe=False)).select(*columns)
+        days = put_by_day(events, "kafka_ts", store, batch_id)
+        fresh = get_days(spark, store, events.schema, days).where(F.col("batch_id") == batch_id)
+        write_batch(changes.agg(F.max("change_id").alias("known")), notes, batch_id)
+        before = note(spark, notes, batch_id)
+        late = changes.where(F.col("change_id") > F.lit(before["known"] if before else None)) \
+            .groupBy("driver_id").agg(F.min("changed_at").alias("since"))
+        since = late.agg(F.min(F.unix_date(F.to_date("since")))).first()[0]
+        if since is not None:  # records of these drivers that are out already
+            stored = get_days(spark, store, events.schema, [d for d in stored_days(spark, store) if d >= since])
+            fresh = fresh.unionByName(stored.where(F.col("batch_id") < batch_id).join(late, "driver_id")
+                                      .where("kafka_ts >= since").select(*fresh.columns))
+        write_batch(join_as_of(fresh.drop("batch_id"), spans, "driver_id", "kafka_ts"), out, batch_id)
 
     query = for_each_batch(feed, per_batch, f"{work_dir}/_checkpoint", trigger)
     if query.isActive:
         return query
-    # A record replayed in a later batch is reported once, from its latest enrichment.
-    rows = read_batches(spark, out).drop("batch_id")
-    return rows.groupBy(*fleet.RECORD_KEY).agg(
-        F.max_by(F.struct("driver_id", "event_type", "name", "certified", "enriched_in_batch"),
-                 "enriched_in_batch").alias("r")
-    ).select(*fleet.RECORD_KEY, "r.*")
+    kept = ["driver_id", "truck_id", "event_type", *DRIVER_VALUES]
+    return read_batches(spark, out).groupBy(*fleet.RECORD_KEY).agg(F.max_by(F.struct(*kept), "batch_id").alias("r")) \
+        .select(*fleet.RECORD_KEY, "r.*")
 
 
 def deduplicated_feed(spark: SparkSession, feed: DataFrame, work_dir: str,
@@ -147,39 +162,48 @@ def latest_per_key(spark: SparkSession, feed: DataFrame, work_dir: str,
     return cur.select("msg_key", "r.kafka_partition", "r.kafka_offset", "r.kafka_ts", "r.value")
 
 
-def trending_routes(spark: SparkSession, feed: DataFrame, work_dir: str, k: int = 3,
+def trending_routes(spark: SparkSession, feed: DataFrame, work_dir: str, k: int = 3, grace_minutes: int = 10,
                     trigger: dict | None = None) -> DataFrame:
     """Top ``k`` routes by violations in each tumbling hour of event time.
 
-    Each batch adds its counts per (hour, route) under its batch id, then
-    re-ranks the hours it touched from all counts so far, so a late event
-    revises its own hour however late it arrives.  The state is the count
-    table: one row per hour and route.
+    An hour closes when records arrive that came to the topic ``grace_minutes`` after its
+    end.  Its ranking is published then, and once more by each later batch that brings late
+    events of it.  Arrival times tell the hour, so a truck with a wrong clock closes
+    nothing.  Every batch stores its counts by day and reads the days of the hours that it
+    publishes only.  The result ranks all hours, open ones included.
     """
-    counts_dir, rank_dir = f"{work_dir}/counts", f"{work_dir}/rankings"
+    counts_dir, rank_dir, notes = f"{work_dir}/counts", f"{work_dir}/rankings", f"{work_dir}/clock"
+    schema = StructType.fromDDL("window_start timestamp, route_name string, violations bigint")
 
     def rank(counts: DataFrame) -> DataFrame:
         w = Window.partitionBy("window_start").orderBy(F.desc("violations"), F.asc("route_name"))
-        return counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+        total = counts.groupBy("window_start", "route_name").agg(F.sum("violations").cast("bigint").alias("violations"))
+        return total.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        before = note(spark, notes, batch_id)
+        was = before["clock"] if before else None
+        clock = batch.agg(F.greatest(F.max(F.unix_seconds("kafka_ts")), F.lit(was).cast("bigint")).alias("clock"))
+        write_batch(clock, notes, batch_id)
+        now = spark.read.parquet(f"{notes}/batch_id={batch_id}").first()["clock"]
         v = fleet.violations(fleet.accepted_events(new_records(batch, work_dir, batch_id))).where(
             F.col("event_time").isNotNull() & F.col("route_name").isNotNull())
         counts = v.groupBy(F.window("event_time", "1 hour").start.alias("window_start"),
                            "route_name").agg(F.count(F.lit(1)).alias("violations"))
-        upto = add_by_day(counts, "window_start", counts_dir, batch_id)
-        touched = upto.where(F.col("batch_id") == batch_id).select("window_start").distinct()
-        upto = upto.join(touched, "window_start", "left_semi") \
-            .groupBy("window_start", "route_name").agg(F.sum("violations").alias("violations"))
-        write_batch(rank(upto), rank_dir, batch_id)
+        days = set(put_by_day(counts, "window_start", counts_dir, batch_id))
+        open_for = 3600 + 60 * grace_minutes  # from the start of an hour until it closes
+        if was is not None:
+            days.update(range((was - open_for) // 86_400, (now - open_for) // 86_400 + 1))
+        stored = get_days(spark, counts_dir, schema, days).where(F.col("batch_id") <= batch_id)
+        closes = F.unix_seconds("window_start") + open_for
+        touched = F.max(F.col("batch_id") == batch_id).over(Window.partitionBy("window_start"))
+        due = stored.withColumn("touched", touched).where((closes <= F.lit(now)) & (F.col("touched") | (closes > F.lit(was or 0))))
+        write_batch(rank(due), rank_dir, batch_id)
 
     query = for_each_batch(feed, per_batch, f"{work_dir}/_checkpoint", trigger)
     if query.isActive:
         return query
-    counts = read_batches(spark, counts_dir, "window_start timestamp, route_name string, violations bigint")
-    total = counts.groupBy("window_start", "route_name") \
-        .agg(F.sum("violations").cast("bigint").alias("violations"))
-    return rank(total).select("window_start", "route_name", "violations", "rank")
+    return rank(get_days(spark, counts_dir, schema)).select("window_start", "route_name", "violations", "rank")
 
 
 def overspeed_braking_pairs(spark: SparkSession, feed: DataFrame, work_dir: str,
@@ -224,6 +248,39 @@ def overspeed_braking_pairs(spark: SparkSession, feed: DataFrame, work_dir: str,
     return query if query.isActive else read_batches(spark, out).drop("batch_id").distinct()
 
 
+def geo_events(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Located violations of known drivers that ``fleet_event_stream`` has published, summed over its batches."""
+    published = read_batches(spark, f"{work_dir}/geo")
+    columns = [c for c in published.columns if c not in ("events", "batch_id")]
+    return published.groupBy(*columns).agg(F.sum("events").cast("bigint").alias("events"))
+
+
+# --------------------------------------------------------------------------
+# Web visits
+# --------------------------------------------------------------------------
+
+def visit_sessions(spark: SparkSession, lines: DataFrame, work_dir: str, gap_minutes: int = 30,
+                   trigger: dict | None = None) -> DataFrame:
+    """Visits of each client in the web logs, as the log lines arrive.
+
+    Each batch stores its page hits by day, then publishes under its batch id the visits
+    of its clients in the days that it touches and those around them: new ones, and earlier
+    ones that its lines extend or join.  So late lines count, and a batch costs as
+    much as those days, however long a client has been coming.  A visit that runs for
+    more days is published as far as they reach; the result has it whole.
+    """
+    store = f"{work_dir}/hits"
+    schema = StructType.fromDDL(weblog.HIT_COLUMNS)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        near = add_by_day(weblog.page_hits(batch), "time", store, batch_id, around=1 + gap_minutes // 1440)
+        hosts = near.where(F.col("batch_id") == batch_id).select("host").distinct()
+        write_batch(weblog.visits(near.join(hosts, "host", "left_semi"), gap_minutes), f"{work_dir}/visits", batch_id)
+
+    query = for_each_batch(lines, per_batch, f"{work_dir}/_checkpoint", trigger)
+    return query if query.isActive else weblog.visits(get_days(spark, store, schema), gap_minutes)
+
+
 # --------------------------------------------------------------------------
 # Word counts
 # --------------------------------------------------------------------------
@@ -344,12 +401,28 @@ def fleet_event_stream_job(spark: SparkSession, root: str) -> DataFrame:
                               t.truck_drivers, new_work_dir(spark, "fleet_event_stream"))
 
 
+def fleet_geo_events_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """The map output of the fleet stream."""
+    ensure_utc(spark)
+    t = Tables(spark, root)
+    work = new_work_dir(spark, "fleet_geo_events_stream")
+    fleet_event_stream(spark, table_stream(spark, root, "truck_feed"), t.driver_weeks, t.truck_drivers, work)
+    return geo_events(spark, work)
+
+
 def stream_refresh_driver_lookup_job(spark: SparkSession, root: str) -> DataFrame:
+    """The feed in several batches by arrival, each with the driver lookup as it is then."""
     ensure_utc(spark)
     t = Tables(spark, root)
-    return refreshed_lookup_violations(spark, table_stream(spark, root, "truck_feed"),
-                                       lambda: t.truck_drivers,
-                                       new_work_dir(spark, "stream_refresh_driver_lookup"))
+    work = new_work_dir(spark, "stream_refresh_driver_lookup")
+    for feed in arrivals(t.truck_feed, "kafka_ts", f"{work}/feed"):
+        found = refreshed_lookup_violations(spark, feed, lambda: t.truck_drivers, lambda: t.truck_driver_changes, work)
+    return found
+
+
+def web_visit_sessions_job(spark: SparkSession, root: str) -> DataFrame:
+    ensure_utc(spark)
+    return visit_sessions(spark, table_stream(spark, root, "access_lines"), new_work_dir(spark, "web_visit_sessions"))
 
 
 def feed_dedupe_redelivered_job(spark: SparkSession, root: str) -> DataFrame:
@@ -435,6 +508,27 @@ WHERE o.event_type = 'Overspeed' AND b.event_type = 'Hard Braking'
   AND b.event_time BETWEEN o.event_time AND o.event_time + INTERVAL 10 MINUTE
 """
 
+REFRESHED_LOOKUP_SQL = fleet.ACCEPTED_EVENTS_SQL + """
+, latest AS (SELECT v.kafka_partition, v.kafka_offset, c.name, c.location, c.certified,
+               row_number() OVER (PARTITION BY v.kafka_partition, v.kafka_offset ORDER BY c.changed_at DESC, c.change_id DESC) AS r
+             FROM violations v JOIN truck_driver_changes c ON v.driver_id = c.driver_id AND c.changed_at <= v.kafka_ts)
+SELECT v.kafka_partition, v.kafka_offset, v.driver_id, v.truck_id, v.event_type,
+       CASE WHEN l.r = 1 THEN l.name ELSE d.name END AS name,
+       CASE WHEN l.r = 1 THEN l.location ELSE d.location END AS location,
+       CASE WHEN l.r = 1 THEN l.certified ELSE d.certified END AS certified
+FROM violations v LEFT JOIN latest l ON l.r = 1 AND v.kafka_partition = l.kafka_partition AND v.kafka_offset = l.kafka_offset
+LEFT JOIN drivers d ON v.driver_id = d.driver_id
+"""
+
+FLEET_GEO_EVENTS_STREAM_SQL = fleet.ACCEPTED_EVENTS_SQL + """
+SELECT v.driver_id, v.truck_id, v.event_type, v.longitude, v.latitude,
+       CASE WHEN v.latitude_text <> '' AND v.longitude_text <> ''
+            THEN v.latitude_text || ',' || v.longitude_text END AS location,
+       d.name AS driver_name, v.route_name, v.event_time, count(*) AS events
+FROM violations v JOIN drivers d ON v.driver_id = d.driver_id GROUP BY ALL
+"""
+
+WEB_VISIT_SESSIONS_SQL = weblog.WEB_VISIT_SESSIONS_SQL
 STREAM_WORD_COUNT_SQL = documents.WORD_COUNT_SQL
 WEB_USER_STREAM_SQL = webusers.WEB_USER_STREAM_SQL
 FLEET_EVENT_STREAM_SQL = fleet.FLEET_EVENT_STREAM_SQL
