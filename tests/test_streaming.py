@@ -210,6 +210,21 @@ def test_web_user_documents_later_message_wins(spark, scratch):
     assert [(r.kafka_offset, r.reason) for r in q] == [(2, "invalid_json")]
 
 
+def test_current_rows_are_merged_bucket_by_bucket(spark, scratch, monkeypatch):
+    monkeypatch.setattr(core, "BUCKETS", 3)
+    schema, store, want = "name string, at int", f"{scratch}/store", {}
+    latest = lambda rows: rows.groupBy("name").agg(F.max("at").alias("at"))
+    for batch in range(8):
+        rows = [(f"n{i}", 10 * batch + i % 2) for i in range(batch, batch + 4)] + [("n3", 1)]
+        for name, at in rows:
+            want[name] = max(at, want.get(name, 0))
+        df = spark.createDataFrame(rows, schema)
+        core.upsert(df, "name", latest, store, batch)
+        core.upsert(df, "name", latest, store, batch)  # repeated after a failure
+        assert {tuple(r) for r in core.current_rows(spark, store, df.schema, latest).collect()} == set(want.items())
+    assert spark.read.parquet(f"{store}/changes/batch_id=7").count() == 5  # a batch writes its own rows only
+
+
 def test_file_ingestion_takes_each_file_once(spark, scratch):
     landing = f"{scratch}/landing"
     for name, body in [("plans/feed_a/one.csv", "h\nx,1\n\n"), ("plans/refs/r.csv", "c,d\n"),

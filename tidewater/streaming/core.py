@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -157,6 +158,55 @@ def add_by_day(rows: DataFrame, time: str, store: str, batch_id: int, around: in
     return get_days(rows.sparkSession, store, rows.schema, near).where(F.col("batch_id") <= batch_id)
 
 
+#: Parts of a store of current rows; each batch writes one of them anew.
+BUCKETS = 64
+
+
+def upsert(rows: DataFrame, key: str, latest: Callable[[DataFrame], DataFrame], store: str, batch_id: int) -> None:
+    """Bring the current rows of a store up to date with a micro-batch.
+
+    ``latest`` keeps the current one of each ``key``.  A batch writes its own rows, and
+    merges the changes of one bucket of keys, in turn, into a new snapshot of it.  So its
+    cost follows the batch and not the number of keys, and reading meets at most
+    ``BUCKETS`` batches of changes beside the snapshots.  A replayed batch replaces its own rows.
+    """
+    spark, bucket = rows.sparkSession, batch_id % BUCKETS
+    changed = latest(rows).withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(BUCKETS)))
+    write_batch(changed.sortWithinPartitions("bucket"), f"{store}/changes", batch_id)
+    if batch_id > 0:
+        merged = latest(_current(spark, store, rows.schema, [bucket], batch_id - 1))
+        merged.write.mode("overwrite").parquet(f"{store}/bucket={bucket}/upto={batch_id - 1}")
+
+
+def current_rows(spark: SparkSession, store: str, schema: StructType, latest: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The current row of each key in a store that ``upsert`` keeps."""
+    return latest(_current(spark, store, schema, range(BUCKETS)))
+
+
+def _current(spark: SparkSession, store: str, schema: StructType, buckets: Iterable[int], upto: int | None = None) -> DataFrame:
+    """The snapshots of some buckets and the changes since, up to a batch."""
+    done, snapshots = {}, []
+    for bucket in buckets:
+        found = {int(name.removeprefix("upto=")): path for name, path in _subfolders(spark, f"{store}/bucket={bucket}").items()
+                 if _exists(spark, f"{path}/_SUCCESS")}
+        done[bucket] = max((b for b in found if upto is None or b <= upto), default=-2)
+        if done[bucket] >= 0:
+            snapshots.append(found[done[bucket]])
+    first = min(done.values())
+    changes = [path for name, path in _subfolders(spark, f"{store}/changes").items()
+               if first < (b := int(name.removeprefix("batch_id="))) and (upto is None or b <= upto)]
+    parts = [spark.createDataFrame([], schema)]
+    if snapshots:
+        parts.append(spark.read.schema(schema).parquet(*snapshots))
+    if changes:  # what a snapshot holds already is left out
+        since = F.create_map(*[F.lit(x) for pair in done.items() for x in pair])
+        held = StructType([*schema.fields, StructField("bucket", LongType()), StructField("batch_id", LongType())])
+        rows = spark.read.schema(held).option("basePath", f"{store}/changes").parquet(*changes)
+        parts.append(rows.where(F.col("bucket").isin(list(done)) & (F.col("batch_id") > F.try_element_at(since, F.col("bucket").cast("int"))))
+                     .drop("bucket", "batch_id"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def note(spark: SparkSession, path: str, batch_id: int) -> Row | None:
     """What the batch before this one noted at ``path``.
 

@@ -18,8 +18,8 @@ from tidewater.operators.joins import join_as_of, valid_spans
 from tidewater.plans import documents, fleet, weblog, webusers
 from tidewater.session import ensure_utc, new_work_dir
 from tidewater.sources.tables import Tables
-from tidewater.streaming.core import (add_by_day, arrivals, first_deliveries, for_each_batch, get_days, keep_lookup,
-                                      note, put_by_day, read_batches, stored_days, table_stream, write_batch)
+from tidewater.streaming.core import (add_by_day, arrivals, current_rows, first_deliveries, for_each_batch, get_days, keep_lookup,
+                                      note, put_by_day, read_batches, stored_days, table_stream, upsert, write_batch)
 
 # --------------------------------------------------------------------------
 # Fleet
@@ -315,12 +315,11 @@ def web_user_documents(spark: SparkSession, feed: DataFrame, work_dir: str,
                        trigger: dict | None = None) -> DataFrame:
     """Parse user messages as they arrive, quarantine bad ones, upsert one document per user.
 
-    Each batch writes its quarantined records and a new snapshot of the
-    current documents (previous snapshot plus this batch's users, the later
-    occurrence winning).  A replayed batch rebuilds its snapshot from the one
-    before it, so the result does not change.  Returns the last snapshot.
+    Each batch writes its quarantined records and the documents of its own users
+    to a store of current rows, where the later occurrence of a user wins.
+    Returns the current documents.
     """
-    snap_dir, rej_dir = f"{work_dir}/documents", f"{work_dir}/quarantine"
+    store, rej_dir = f"{work_dir}/documents", f"{work_dir}/quarantine"
     order_cols = ["kafka_ts", "kafka_partition", "kafka_offset", "pos"]
     doc_cols = ["first_name", "last_name", "email", "cell", "city", "country", "age", "updated_at"]
 
@@ -339,17 +338,15 @@ def web_user_documents(spark: SparkSession, feed: DataFrame, work_dir: str,
             F.col("u.location.city").alias("city"), F.col("u.location.country").alias("country"),
             C.parse_int("u.dob.age", "int").alias("age"), F.col("kafka_ts").alias("updated_at"),
             *order_cols)
-        rows = latest(u)
-        if batch_id > 0:  # every batch writes a snapshot
-            rows = latest(spark.read.parquet(f"{snap_dir}/batch_id={batch_id - 1}").unionByName(rows))
-        write_batch(rows, snap_dir, batch_id)
+        upsert(u, "username", latest, store, batch_id)
 
     query = for_each_batch(feed, per_batch, f"{work_dir}/_checkpoint", trigger)
     if query.isActive:
         return query
-    snapshots = read_batches(spark, snap_dir)
-    last = snapshots.agg(F.max("batch_id")).first()[0]  # null when no snapshot has a row
-    return snapshots.where(F.col("batch_id") == F.lit(last)).select("username", *doc_cols)
+    schema = StructType.fromDDL(
+        "username string, first_name string, last_name string, email string, cell string, city string, country string, age int, "
+        "updated_at timestamp, kafka_ts timestamp, kafka_partition int, kafka_offset bigint, pos int")
+    return current_rows(spark, store, schema, latest).select("username", *doc_cols)
 
 
 # --------------------------------------------------------------------------
