@@ -128,6 +128,12 @@ LATER = [
     (streams.fleet_geo_events_stream_job, streams.FLEET_GEO_EVENTS_STREAM_SQL),
     (streams.stream_refresh_driver_lookup_job, streams.REFRESHED_LOOKUP_SQL),
     (streams.web_visit_sessions_job, streams.WEB_VISIT_SESSIONS_SQL),
+    (retail.retail_mart_load_job, retail.RETAIL_MART_LOAD_SQL),
+    (retail.retail_product_pairs_job, retail.RETAIL_PRODUCT_PAIRS_SQL),
+    (retail.retail_open_orders_job, retail.RETAIL_OPEN_ORDERS_SQL),
+    (retail.retail_payment_cells_job, retail.RETAIL_PAYMENT_CELLS_SQL),
+    (transactions.txn_column_profile_job, transactions.TXN_COLUMN_PROFILE_SQL),
+    (customers.profession_product_words_job, customers.PROFESSION_PRODUCT_WORDS_SQL),
     (fleet.fleet_feed_counts_job, fleet.FLEET_FEED_COUNTS_SQL),
     (insurance.insurance_cleanse_rejects_job, insurance.INSURANCE_CLEANSE_REJECTS_SQL),
     (insurance.insurance_file_report_job, insurance.INSURANCE_FILE_REPORT_SQL),

@@ -7,7 +7,9 @@ Python function in the hot path.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import reduce
+from typing import Any
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,6 +48,29 @@ def reduce_by_key(df: DataFrame, key: str, value: str, fn: Callable[[pd.Series],
     return df.groupBy(key).agg(agg(F.col(value)).alias(out or value))
 
 
+def merge_by_key(df: DataFrame, keys: list[str], value: str, fn: Callable[[Any, Any], Any], return_type: str = "double") -> DataFrame:
+    """Reduce each key's values with a user function that merges two values into one.
+
+    ``fn`` must not depend on the order of the values, and nulls are left out.  Every task merges
+    the values of a key in each Arrow batch before the shuffle and those of a share of the
+    batches after it, so a key with most of the rows is merged in many tasks first.
+    """
+    rows = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast(return_type).alias(value))
+
+    def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.groupby(keys, dropna=False, sort=False, as_index=False)[value].agg(lambda v: reduce(fn, v))[[*keys, value]]
+
+    once = rows.mapInPandas(merged, rows.schema)
+    def merge_values(values: pd.Series) -> float:
+        return reduce(fn, values)
+
+    merge_all = pandas_udf(merge_values, return_type)
+    share = F.pmod(F.spark_partition_id(), F.lit(64)).alias("_share")
+    shares = once.select("*", share).groupBy(*keys, "_share").agg(merge_all(value).alias(value))
+    return shares.groupBy(*keys).agg(merge_all(value).alias(value))
+
+
 def rows_per_input(df: DataFrame, fn: Callable, schema: str, cols: list[str]) -> DataFrame:
     """Apply a user table function that yields any number of rows per input row.
 

@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import unicodedata
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions import columns as C
 from tidewater.functions import udf
-from tidewater.plans.transactions import CUSTOMER_FIELDS, TRANSACTIONS_SQL, customers
+from tidewater.plans.transactions import CUSTOMER_FIELDS, TRANSACTIONS_SQL, customers, transactions
 from tidewater.session import ensure_utc, new_work_dir
 from tidewater.sources import io
 from tidewater.sources.tables import Tables
@@ -106,6 +107,32 @@ def profession_words(lines: DataFrame) -> DataFrame:
     return by_age.groupBy("word").agg(F.sum("customers").alias("customers")).join(gaps, "word", "left")
 
 
+def distinct_words(text: str | None) -> Iterator[tuple[str]]:
+    """The distinct pieces of a text between single spaces."""
+    for word in dict.fromkeys((text or "").split(" ")):
+        if word:
+            yield (word,)
+
+
+def profession_product_words(lines: DataFrame, clean: str = r"upper(regexp_replace(s, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', ''))",
+                             split: Callable[[str | None], Iterator[tuple[str]]] = distinct_words,
+                             smaller: Callable[[float, float], float] = min) -> DataFrame:
+    """Sales by the customer's profession and each word of the product: how many, and the smallest.
+
+    The three functions are the analyst's: ``clean``, a SQL expression over ``s`` that is also
+    callable from SQL as ``clean_profession``; ``split``, which yields the words of a
+    product; and ``smaller``, which merges two amounts.
+    """
+    udf.register_sql_function(lines.sparkSession, "clean_profession", "s STRING", "STRING", clean)
+    sales = transactions(lines).select(C.parse_int("cid", "bigint").alias("custid"), "product", "amount")
+    buyers = customers(lines).select("custid", F.expr("clean_profession(profession)").alias("profession"))
+    words = udf.rows_per_input(sales.select("product").distinct(), split, "word string", ["product"])
+    sold = sales.join(buyers, "custid").join(words, "product").select("profession", "word", "amount")
+    counts = sold.groupBy("profession", "word").agg(F.count(F.lit(1)).alias("sales"))
+    least = udf.merge_by_key(sold, ["profession", "word"], "amount", smaller).withColumnRenamed("amount", "smallest")
+    return counts.join(least, ["profession", "word"], "left")
+
+
 # --------------------------------------------------------------------------
 # Jobs over a data folder
 # --------------------------------------------------------------------------
@@ -120,6 +147,11 @@ def profession_words_job(spark: SparkSession, root: str) -> DataFrame:
     return profession_words(Tables(spark, root).txn_lines)
 
 
+def profession_product_words_job(spark: SparkSession, root: str) -> DataFrame:
+    ensure_utc(spark)
+    return profession_product_words(Tables(spark, root).txn_lines)
+
+
 # --------------------------------------------------------------------------
 # The same results in SQL
 # --------------------------------------------------------------------------
@@ -141,3 +173,12 @@ widest AS (SELECT word, coalesce(max(gap), 0) AS widest_age_gap FROM gaps GROUP
 SELECT w.word, count(*) AS customers, any_value(widest_age_gap) AS widest_age_gap
 FROM w LEFT JOIN widest USING (word) GROUP BY w.word
 """
+
+PROFESSION_PRODUCT_WORDS_SQL = TRANSACTIONS_SQL + r"""
+, sales AS (SELECT CASE WHEN regexp_matches(id, '^[+-]?[0-9]+$') THEN TRY_CAST(id AS BIGINT) END AS custid, amount,
+                   unnest(list_distinct(string_split(product, ' '))) AS word
+            FROM (SELECT *, regexp_replace(cid, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS id FROM txns))
+SELECT upper(regexp_replace(c.profession, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS profession, s.word,
+       count(*) AS sales, min(s.amount) AS smallest
+FROM sales s JOIN custs c USING (custid) WHERE s.word <> '' GROUP BY ALL
+"""

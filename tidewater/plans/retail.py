@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import columns as C
 from tidewater.operators.aggregates import top_k
 from tidewater.operators.joins import cogroup_by_key
-from tidewater.session import ensure_utc
+from tidewater.session import ensure_utc, new_work_dir
 from tidewater.sources.tables import Tables
 
 # Marginal levy brackets: (rate, lower, upper); 10% above 300,000, 20% above
@@ -176,6 +176,62 @@ def credit_ratio(payments: DataFrame, threshold: float = 1.0) -> DataFrame:
     return out.where(F.col("ratio") > threshold)
 
 
+#: Products of an order that are paired in one task.
+BASKET = 500
+
+
+def product_pairs(lines: DataFrame) -> DataFrame:
+    """Products ordered together: in how many orders, beside those of each, and the lift over chance.
+
+    An order's products meet in blocks of ``BASKET``, so a very large order is many tasks.
+    """
+    bought = lines.select("order_number", "product_code").distinct()
+    blocks = bought.groupBy("order_number").agg(F.ceil(F.count(F.lit(1)) / BASKET).alias("blocks"))
+    bought = bought.join(blocks, "order_number")
+    left = bought.select("order_number", F.pmod(F.xxhash64("product_code"), "blocks").alias("block"), F.col("product_code").alias("product_a"))
+    right = bought.select("order_number", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block"),
+                          F.col("product_code").alias("product_b"))
+    together = left.join(right, ["order_number", "block"]).where("product_a < product_b") \
+        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    orders = bought.groupBy("product_code").agg(F.count(F.lit(1)).alias("orders"))
+    for side in ("a", "b"):
+        together = together.join(orders.withColumnsRenamed({"product_code": f"product_{side}", "orders": f"orders_{side}"}), f"product_{side}")
+    total = blocks.count()
+    lift = F.col("orders_together").cast("double") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return together.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def open_orders(payments: DataFrame, lines: DataFrame) -> DataFrame:
+    """What each order owes once the customer's payments have settled the oldest orders first.
+
+    Sums are exact.  They run over a customer's days first and then over the orders of
+    a day, so the orders of a busy customer are dealt to tasks by day.
+    """
+    price = F.col("quantity_ordered").cast("decimal(10,0)") * F.col("price_each")
+    orders = lines.where("status <> 'Cancelled'").groupBy("customer_number", "order_number") \
+        .agg(F.min("order_date").alias("order_date"), F.sum(price).cast("decimal(38,2)").alias("order_total"))
+    by_day = Window.partitionBy("customer_number").orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1)
+    none = F.lit(0).cast("decimal(38,2)")
+    days = orders.groupBy("customer_number", "order_date").agg(F.sum("order_total").alias("total")) \
+        .withColumn("before", F.coalesce(F.sum("total").over(by_day), none)).drop("total")
+    paid = payments.groupBy("customer_number").agg(F.sum("amount").cast("decimal(38,2)").alias("paid"))
+    of_day = Window.partitionBy("customer_number", "order_date").orderBy("order_number").rowsBetween(Window.unboundedPreceding, -1)
+    owed = orders.join(days, ["customer_number", "order_date"]).join(paid, "customer_number", "left") \
+        .withColumn("left", F.coalesce("paid", none) - F.col("before") - F.coalesce(F.sum("order_total").over(of_day), none))
+    settled = F.greatest(F.least("order_total", "left"), none).cast("decimal(38,2)")
+    return owed.select("customer_number", "order_number", "order_date", "order_total", settled.alias("settled"),
+                       (F.col("order_total") - settled).cast("decimal(38,2)").alias("open_amount"))
+
+
+def payment_cells(payments: DataFrame) -> DataFrame:
+    """The payments as sparse cells, one for each value that isn't null, named by row and column."""
+    keys = ["customer_number", "check_number"]
+    columns = [c for c in payments.columns if c not in keys]
+    row_key = F.concat_ws(":", F.col("customer_number").cast("string"), "check_number").alias("row_key")
+    wide = payments.select(row_key, *[F.col(c).cast("string").alias(c) for c in columns])
+    return wide.unpivot("row_key", columns, "qualifier", "value").where("value IS NOT NULL")
+
+
 # --------------------------------------------------------------------------
 # Jobs over a data folder
 # --------------------------------------------------------------------------
@@ -190,6 +246,29 @@ def retail_mart_job(spark: SparkSession, root: str) -> DataFrame:
     return retail_mart(t.shop_payments, t.shop_order_lines)
 
 
+def retail_mart_load_job(spark: SparkSession, root: str, mode: str = "append") -> DataFrame:
+    """Two loads of the mart into a new external table, and what the table then holds."""
+    t = _tables(spark, root)
+    folder = new_work_dir(spark, "retail_mart")
+    table = f"mart_{folder.rpartition('/')[2]}"
+    for _ in range(2):
+        load_retail_mart(spark, retail_mart(t.shop_payments, t.shop_order_lines), "retail", table, folder, mode)
+    return spark.table(f"retail.{table}")
+
+
+def retail_product_pairs_job(spark: SparkSession, root: str) -> DataFrame:
+    return product_pairs(_tables(spark, root).shop_order_lines)
+
+
+def retail_open_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return open_orders(t.shop_payments, t.shop_order_lines)
+
+
+def retail_payment_cells_job(spark: SparkSession, root: str) -> DataFrame:
+    return payment_cells(_tables(spark, root).shop_payments)
+
+
 def retail_payment_export_job(spark: SparkSession, root: str) -> DataFrame:
     return payment_export_lines(_tables(spark, root).shop_payments)
 
@@ -341,3 +420,35 @@ SELECT i.customer_number,
                  WHERE l.customer_number = i.customer_number AND order_number IS NOT NULL), []) AS orders
 FROM ids i
 """
+
+RETAIL_MART_LOAD_SQL = f"WITH mart AS ({RETAIL_MART_SQL}) SELECT * FROM mart UNION ALL SELECT * FROM mart"
+
+RETAIL_PRODUCT_PAIRS_SQL = """
+WITH b AS (SELECT DISTINCT order_number, product_code FROM shop_order_lines),
+n AS (SELECT product_code, count(*) AS orders FROM b GROUP BY 1),
+p AS (SELECT x.product_code AS product_a, y.product_code AS product_b, count(*) AS orders_together
+      FROM b x JOIN b y ON x.order_number = y.order_number AND x.product_code < y.product_code GROUP BY 1, 2)
+SELECT product_a, product_b, orders_together, a.orders AS orders_a, c.orders AS orders_b,
+       orders_together::DOUBLE * (SELECT count(DISTINCT order_number) FROM b) / (a.orders * c.orders) AS lift
+FROM p JOIN n a ON a.product_code = product_a JOIN n c ON c.product_code = product_b
+"""
+
+RETAIL_OPEN_ORDERS_SQL = """
+WITH o AS (SELECT customer_number, order_number, min(order_date) AS order_date,
+                  CAST(sum(quantity_ordered * price_each) AS DECIMAL(38,2)) AS order_total
+           FROM shop_order_lines WHERE status <> 'Cancelled' GROUP BY 1, 2),
+paid AS (SELECT customer_number, sum(amount) AS paid FROM shop_payments GROUP BY 1),
+s AS (SELECT o.*, greatest(least(order_total, coalesce(paid, 0) - coalesce(sum(order_total) OVER (
+        PARTITION BY customer_number ORDER BY order_date, order_number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)), 0) AS settled
+      FROM o LEFT JOIN paid USING (customer_number))
+SELECT customer_number, order_number, order_date, order_total, settled, order_total - settled AS open_amount FROM s
+"""
+
+_CELL_COLUMNS = ["customer_name", "contact_first_name", "contact_last_name", "phone", "address_line1", "city", "state", "postal_code",
+                 "country", "sales_rep_employee_number", "credit_limit", "payment_date", "amount"]
+
+RETAIL_PAYMENT_CELLS_SQL = f"""
+UNPIVOT (SELECT customer_number || ':' || check_number AS row_key,
+                {', '.join(f'CAST({c} AS VARCHAR) AS {c}' for c in _CELL_COLUMNS)} FROM shop_payments)
+ON {', '.join(_CELL_COLUMNS)} INTO NAME qualifier VALUE value
+"""

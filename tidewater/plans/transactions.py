@@ -223,6 +223,27 @@ def txn_amount_moments(lines: DataFrame) -> DataFrame:
     )
 
 
+def txn_column_profile(lines: DataFrame) -> DataFrame:
+    """What each field of the transaction lines holds: inferred type, gaps, distinct and commonest values.
+
+    The values of all fields are counted in one shuffle; what is left is one row for each
+    different value.
+    """
+    fields = transaction_lines(lines).where(F.size("fields") == len(TXN_FIELDS))
+    counted = fields.select(F.posexplode("fields").alias("at", "value")).groupBy("at", "value").agg(F.count(F.lit(1)).alias("n"))
+    some = F.col("value") != ""
+    whole = F.col("value").rlike("^[+-]?[0-9]+$") & F.col("value").try_cast("bigint").isNotNull()
+    number = F.col("value").rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    found = counted.groupBy("at").agg(
+        F.bool_and(F.when(some, whole)).alias("whole"), F.bool_and(F.when(some, number)).alias("number"),
+        F.sum(F.when(some, F.col("n")).otherwise(0)).alias("filled"), F.sum(F.when(some, 0).otherwise(F.col("n"))).alias("empty"),
+        F.count_if(some).alias("distinct_values"), F.min(F.when(some, F.struct((-F.col("n")).alias("n"), "value"))).alias("top"))
+    return found.select(
+        (F.col("at") + 1).alias("position"), F.get(F.array(*map(F.lit, TXN_FIELDS)), F.col("at")).alias("column_name"),
+        F.when(F.col("whole"), "bigint").when(F.col("number"), "double").otherwise("string").alias("inferred_type"),
+        "filled", "empty", "distinct_values", F.col("top.value").alias("top_value"), F.coalesce(-F.col("top.n"), F.lit(0)).alias("top_count"))
+
+
 def cash_sales_report(lines: DataFrame, state: str = "California", transtype: str = "cash") -> DataFrame:
     """Sum, max, min, count and mean of the sales of one payment type in one state."""
     t = transactions(lines).where(
@@ -314,6 +335,10 @@ def customer_profession_stats_job(spark: SparkSession, root: str) -> DataFrame:
     return customer_profession_stats(_lines(spark, root))
 
 
+def txn_column_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    return txn_column_profile(_lines(spark, root))
+
+
 def txn_rejects_job(spark: SparkSession, root: str) -> DataFrame:
     return txn_rejects(_lines(spark, root))
 
@@ -455,3 +480,18 @@ SELECT (SELECT count(*) FROM txn_lines WHERE starts_with(file_name, 'txns/')) AS
        (SELECT count(*) FROM txn_lines WHERE starts_with(file_name, 'txns/')) - count(*) AS dropped
 FROM ({TXN_DIALECT_READ_SQL})
 """
+
+TXN_COLUMN_PROFILE_SQL = f"""
+WITH v AS (SELECT unnest(range(1, 10)) AS position, unnest({TXN_FIELDS}) AS column_name, unnest(f) AS value
+           FROM (SELECT string_split(value, ',') AS f FROM txn_lines WHERE starts_with(file_name, 'txns/')) WHERE len(f) = 9),
+n AS (SELECT position, column_name, value, count(*) AS n FROM v GROUP BY ALL),
+top AS (SELECT *, row_number() OVER (PARTITION BY position ORDER BY n DESC, value) AS r FROM n WHERE value <> '')
+SELECT CAST(n.position AS INTEGER) AS position, n.column_name,
+       CASE WHEN bool_and(regexp_matches(n.value, '{_INT_RE}') AND TRY_CAST(n.value AS BIGINT) IS NOT NULL) FILTER (WHERE n.value <> '') THEN 'bigint'
+            WHEN bool_and(regexp_matches(n.value, '{_DEC_RE}')) FILTER (WHERE n.value <> '') THEN 'double' ELSE 'string' END AS inferred_type,
+       CAST(coalesce(sum(n.n) FILTER (WHERE n.value <> ''), 0) AS BIGINT) AS filled,
+       CAST(coalesce(sum(n.n) FILTER (WHERE n.value = ''), 0) AS BIGINT) AS empty,
+       count(*) FILTER (WHERE n.value <> '') AS distinct_values,
+       any_value(top.value) AS top_value, coalesce(any_value(top.n), 0) AS top_count
+FROM n LEFT JOIN top ON top.position = n.position AND top.r = 1 GROUP BY n.position, n.column_name
+"""
