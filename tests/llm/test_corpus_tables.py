@@ -43,6 +43,16 @@ def test_near_copies_match_brute_force(spark):
     assert kept == {k for k, (_, c) in got.items() if k == c}
 
 
+def test_shingles_shared_in_and_between_batches(spark):
+    """Made-up texts with a common footer, some with copies in other batches."""
+    footer = " all rights reserved by the owner of this page"
+    rows = [(i, " ".join(f"w{i // 3}x{j + i % 3}" for j in range(40)) + footer) for i in range(90)]
+    rows += [(1000 + i, text) for i, text in rows[::7]]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(9)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicates(df).collect()}
+    assert got == linked(rows)
+
+
 def test_large_groups_are_searched_in_blocks(spark, monkeypatch):
     rows = [(i, " ".join(f"w{j}" for j in range(30)) + f" end{i}") for i in range(60)]
     monkeypatch.setattr(ngram_join, "GROUP", 20)

@@ -40,6 +40,9 @@ WORDS, PERCENT = 5, 75
 #: Sets that one search task takes, and shingles that one counting task takes on average.
 GROUP, BUCKET = 20_000, 4_000_000
 
+#: Stands for the key of a set where a shingle belongs to several.
+SHARED = -(1 << 63)
+
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -139,20 +142,31 @@ def _described(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Rec
 
 
 def _dealt(batches: Iterator[pa.RecordBatch], words: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Shingles of all sets by bucket: keys and sizes of the parts, then 32 bits of each hash."""
+    """Shingles of all sets by bucket: keys and sizes of the parts, then 32 bits of each hash.
+
+    Of a shingle that several sets of a batch have only the first is sent.  A row without
+    hashes holds how many such shingles each set has.
+    """
     for batch in batches:
         sets = {set_key(s): s for t in batch.column("text").to_pylist() if len(s := shingles(t, words))}
         if not sets:
             continue
         flat = np.concatenate(list(sets.values()))
         owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets.values()])
+        _, first, times = np.unique(flat, return_index=True, return_counts=True)
+        again = np.ones(len(flat), bool)
+        again[first[times == 1]] = False  # what no other set of the batch has
+        known = np.bincount(owner[again], minlength=len(sets)).astype(np.uint32)
+        sent = np.sort(first)
+        flat, owner = flat[sent], np.where(again[sent], -1, owner[sent])
         bucket = (flat % np.uint64(buckets)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
+        order = np.lexsort((owner, bucket))
         bucket, owner = bucket[order], owner[order]
         rest = (flat[order] // np.uint64(buckets)).astype(np.uint32)
-        keys = np.array(list(sets), np.int64)
+        keys = np.array([*sets, SHARED], np.int64)  # -1: owned by several
         cuts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
-        rows = []
+        some = np.flatnonzero(known)
+        rows = [(int(keys[0]) % buckets, keys[some].tobytes(), known[some].tobytes(), b"")]
         for start, end in zip(cuts, np.append(cuts[1:], len(bucket))):
             parts, counts = np.unique(owner[start:end], return_counts=True)
             rows.append((int(bucket[start]), keys[parts].tobytes(), counts.astype(np.uint32).tobytes(), rest[start:end].tobytes()))
@@ -165,14 +179,22 @@ def _count_shared(bucket: pa.Table, slots: int) -> pa.Table:
     def joined(name: str, kind: type) -> np.ndarray:
         return np.frombuffer(b"".join(bucket.column(name).to_pylist()), kind)
 
+    # A set with copies in several tasks may be counted more than once: it is looked at further, and none is lost.
+    told = np.array([h.as_py() == b"" for h in bucket.column("hashes")])
+    known, bucket = bucket.filter(told), bucket.filter(~told)
     keys, counts, hashes = joined("keys", np.int64), joined("counts", np.uint32), joined("hashes", np.uint32)
-    distinct, first = np.unique(keys, return_index=True)  # a set that several tasks sent counts once
-    once = np.zeros(len(keys), bool)
+    _, first = np.unique(keys, return_index=True)  # a set that several tasks sent counts once
+    once = keys == SHARED
     once[first] = True
     kept = np.repeat(once, counts)
     owner = np.repeat(np.arange(len(keys)), counts)[kept]
     _, which, times = np.unique(hashes[kept], return_inverse=True, return_counts=True)
-    shared = np.bincount(owner, times[which] > 1, len(keys))
+    several = np.bincount(which, keys[owner] == SHARED, len(times)) > 0
+    shared = np.bincount(owner, (times > 1)[which] | several[which], len(keys))
+    shared[keys == SHARED] = 0
+    bucket = known
+    keys = np.concatenate([keys, joined("keys", np.int64)])
+    shared = np.concatenate([shared, joined("counts", np.uint32)])
     some = np.flatnonzero(shared)
     slot = keys[some] % slots
     order = np.argsort(slot, kind="stable")
