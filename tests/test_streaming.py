@@ -242,6 +242,21 @@ def test_file_ingestion_takes_each_file_once(spark, scratch):
     assert again.count() == 4 and again.where(F.col("file_name") == "plans/feed_b/three.csv").count() == 1
 
 
+def test_lines_of_a_large_file_are_numbered_over_its_parts(spark, scratch):
+    os.makedirs(f"{scratch}/landing")
+    lines = [f"{i} " + "x" * (i % 50) for i in range(20_000)]
+    with open(f"{scratch}/landing/big.csv", "w") as fh:
+        fh.write("\n".join(lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        out = jobs.ingest_text_files(spark, f"{scratch}/landing", f"{scratch}/work", "", ".csv").orderBy("line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [(r.line_no, r.value) for r in out] == list(enumerate(lines, 1))
+    assert spark.read.parquet(f"{scratch}/work/lines").select("part").distinct().count() > 3
+
+
 def test_first_deliveries_come_however_late(spark, scratch):
     """Made-up records: the second and third file arrive over six hours behind the first, with a redelivery."""
     schema = "kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value string"

@@ -360,26 +360,40 @@ def ingest_text_files(spark: SparkSession, landing: str, work_dir: str, prefix:
     Files are taken when their path relative to ``landing`` starts with
     ``prefix`` and ends with ``suffix``; at most ``max_files_per_trigger``
     files enter a batch.  The file source's checkpoint remembers processed
-    files, so a restart never takes a file twice.  Each file is read whole
-    and split into numbered lines (a final newline ends the last line).
+    files, so a restart never takes a file twice.  A large file is read by several
+    tasks; its lines are numbered from the line counts of its parts.
     """
     root = landing.rstrip("/")
-    stream = (spark.readStream.format("text").option("wholetext", "true")
+    stream = (spark.readStream.format("text").option("lineSep", "\n")
               .option("recursiveFileLookup", "true")
               .option("pathGlobFilter", f"*{suffix}")
               .option("maxFilesPerTrigger", max_files_per_trigger).load(root))
     path = F.col("_metadata.file_path")
     rel = F.regexp_replace(path, r"^.*?" + _escape(root.split(":", 1)[-1]) + "/", "")
-    files = stream.select(rel.alias("file_name"), F.col("value").alias("text")) \
+    lines = stream.select(rel.alias("file_name"), F.col("_metadata.file_block_start").alias("part"), "value") \
         .where(F.col("file_name").startswith(prefix) & F.col("file_name").endswith(suffix))
-    body = F.when(F.col("text").endswith("\n"), F.expr("substring(text, 1, length(text) - 1)")) \
-        .otherwise(F.col("text"))
-    lines = files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "value")) \
-        .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value")
     out = f"{work_dir}/lines"
-    query = for_each_batch(lines, lambda batch, batch_id: write_batch(batch, out, batch_id),
-                           f"{work_dir}/_checkpoint", trigger)
-    return query if query.isActive else read_batches(spark, out).select(*lines.columns)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        # A task reads the lines of a part one after the other, so their ids rise by one.
+        write_batch(batch.withColumn("at", F.monotonically_increasing_id()), out, batch_id)
+
+    query = for_each_batch(lines, per_batch, f"{work_dir}/_checkpoint", trigger)
+    return query if query.isActive else numbered_lines(read_batches(spark, out))
+
+
+def numbered_lines(parts: DataFrame) -> DataFrame:
+    """Number the lines of files that were read in parts: (file_name, line_no, value).
+
+    ``parts`` has a row for each line: batch_id, file_name, part (where the part starts
+    in the file), at (rises by one from line to line of a part) and value.
+    """
+    file = ["batch_id", "file_name"]
+    sizes = parts.groupBy(*file, "part").agg(F.count(F.lit(1)).alias("lines"), F.min("at").alias("first"))
+    earlier = Window.partitionBy(*file).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0))).drop("lines")
+    return parts.join(starts, [*file, "part"]) \
+        .select("file_name", (F.col("before") + F.col("at") - F.col("first") + 1).alias("line_no"), "value")
 
 
 def _escape(text: str) -> str:
