@@ -37,10 +37,6 @@ def broadcast_lookup(
     return df.join(bounded_broadcast(lookup, max_rows), on, how)
 
 
-def null_safe_key(cols: list[str]) -> list[Column]:
-    return [F.col(c) for c in cols]
-
-
 def subtract_rows(a: DataFrame, b: DataFrame) -> DataFrame:
     """Rows of ``a`` whose whole tuple does not occur in ``b``, nulls equal, repeats kept.
 
