@@ -2,8 +2,8 @@
 
 import pytest
 
-from tidewater.plans import (customers, documents, fleet, insurance, quotes, retail, social, transactions, weblog,
-                             webusers)
+from tidewater.plans import (customers, documents, fleet, follower_graph, insurance, quotes, retail, social, transactions,
+                             weblog, webusers)
 from tidewater.streaming import jobs as streams
 
 from .compare import assert_same
@@ -142,6 +142,10 @@ LATER = [
     (transactions.txn_dialect_dropped_job, transactions.TXN_DIALECT_DROPPED_SQL),
     (weblog.access_log_rejects_job, weblog.ACCESS_LOG_REJECTS_SQL),
     (social.tweet_documents_job, social.TWEET_DOCUMENTS_SQL),
+    (follower_graph.follow_suggestions_job, follower_graph.FOLLOW_SUGGESTIONS_SQL),
+    (quotes.quote_market_trend_job, quotes.QUOTE_MARKET_TREND_SQL),
+    (transactions.txn_sales_subtotals_job, transactions.TXN_SALES_SUBTOTALS_SQL),
+    (weblog.web_page_flow_job, weblog.WEB_PAGE_FLOW_SQL),
 ]
 
 

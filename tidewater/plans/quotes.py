@@ -137,6 +137,26 @@ def wide_by_load(loads: DataFrame, listed: tuple[int, ...] = (0, 1, 2, 3)) -> Da
     return wide.select("id", *[F.col(str(k)).alias(f"value_load{k}") for k in listed])
 
 
+def market_trend(loads: DataFrame) -> DataFrame:
+    """Per quoted day the stocks with a value, the mean of their values, and how many rose or fell.
+
+    A value stays in force until the stock's next quote.  Each quote is turned into what it
+    changes (a new stock, the difference to the value before), and the changes are summed over
+    the days: no stock is repeated for the days on which it isn't quoted.
+    """
+    quotes = loads.where("id IS NOT NULL AND quote_date IS NOT NULL AND value IS NOT NULL") \
+        .groupBy("id", F.col("quote_date").alias("day")).agg(F.max(F.struct("load_no", "value"))["value"].alias("value"))
+    previous = F.lag("value").over(Window.partitionBy("id").orderBy("day"))
+    changes = quotes.withColumn("previous", previous).groupBy("day").agg(
+        F.count_if(F.col("previous").isNull()).alias("added"),
+        F.sum(F.col("value") - F.coalesce("previous", F.lit(0.0))).alias("change"),
+        F.count_if(F.col("value") > F.col("previous")).alias("risen"),
+        F.count_if(F.col("value") < F.col("previous")).alias("fallen"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)  # one row a day
+    return changes.withColumn("stocks", F.sum("added").over(so_far)).select(
+        "day", "stocks", (F.sum("change").over(so_far) / F.col("stocks")).alias("average_value"), "risen", "fallen")
+
+
 # --------------------------------------------------------------------------
 # Jobs over a data folder
 # --------------------------------------------------------------------------
@@ -146,6 +166,10 @@ def _loads(spark: SparkSession, root: str) -> DataFrame:
     return Tables(spark, root).quote_loads
 
 
+def quote_market_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    return market_trend(_loads(spark, root))
+
+
 def scd1_merge_job(spark: SparkSession, root: str) -> DataFrame:
     return scd1_merge(_loads(spark, root))
 
@@ -280,3 +304,15 @@ SELECT id, load_no, value FROM (
   FROM quote_loads WHERE id IS NOT NULL)
 WHERE r = 1 AND value IS NOT NULL
 """
+
+QUOTE_MARKET_TREND_SQL = """
+WITH q AS (SELECT id, quote_date AS day, value FROM quote_loads
+           WHERE id IS NOT NULL AND quote_date IS NOT NULL AND value IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY id, quote_date ORDER BY load_no DESC, value DESC) = 1),
+v AS (SELECT *, lag(value) OVER w AS previous, lead(day) OVER w AS until FROM q WINDOW w AS (PARTITION BY id ORDER BY day))
+SELECT d.day, count(*) AS stocks, avg(v.value) AS average_value,
+       count(*) FILTER (WHERE v.day = d.day AND v.value > v.previous) AS risen,
+       count(*) FILTER (WHERE v.day = d.day AND v.value < v.previous) AS fallen
+FROM (SELECT DISTINCT day FROM q) d JOIN v ON v.day <= d.day AND (v.until IS NULL OR v.until > d.day)
+GROUP BY d.day
+"""

@@ -244,6 +244,26 @@ def txn_column_profile(lines: DataFrame) -> DataFrame:
         "filled", "empty", "distinct_values", F.col("top.value").alias("top_value"), F.coalesce(-F.col("top.n"), F.lit(0)).alias("top_count"))
 
 
+def sales_subtotals(lines: DataFrame) -> DataFrame:
+    """Sales, revenue and buyers by month, state and category, with every subtotal.
+
+    ``grain`` names the columns that a row is grouped by; the others are null.  Sales are
+    summed per buyer first, so the eight groupings repeat those sums and not the lines.
+    """
+    by = ["month", "state", "category"]
+    buyers = transactions(lines).select(
+        F.date_format(C.parse_date("dt", TXN_DATE_FORMAT), "yyyy-MM").alias("month"), "state", "category",
+        C.parse_int("cid", "bigint").alias("cid"), "amount",
+    ).groupBy(*by, "cid").agg(F.count(F.lit(1)).alias("sales"), F.sum("amount").alias("revenue"))
+    named = F.concat_ws("+", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in by])
+    cube = buyers.cube(*by).agg(
+        named.alias("grain"), F.sum("sales").alias("sales"), F.sum("revenue").alias("revenue"),
+        F.count_distinct("cid").alias("customers"))
+    grain = F.when(F.col("grain") == "", "total").otherwise(F.col("grain"))
+    # without any sale there is no total either
+    return cube.where("sales > 0").select(grain.alias("grain"), *by, "sales", "revenue", "customers")
+
+
 def cash_sales_report(lines: DataFrame, state: str = "California", transtype: str = "cash") -> DataFrame:
     """Sum, max, min, count and mean of the sales of one payment type in one state."""
     t = transactions(lines).where(
@@ -323,6 +343,10 @@ def txn_amount_moments_job(spark: SparkSession, root: str) -> DataFrame:
     return txn_amount_moments(_lines(spark, root))
 
 
+def txn_sales_subtotals_job(spark: SparkSession, root: str) -> DataFrame:
+    return sales_subtotals(_lines(spark, root))
+
+
 def cash_sales_report_job(spark: SparkSession, root: str) -> DataFrame:
     return cash_sales_report(_lines(spark, root))
 
@@ -404,6 +428,15 @@ SELECT city, count(*) AS txns, sum(amount) AS total, min(amount) AS min_amount,
        max(amount) AS max_amount FROM txns GROUP BY city
 """
 
+TXN_SALES_SUBTOTALS_SQL = TRANSACTIONS_SQL + f"""
+, sales AS (SELECT strftime(try_strptime(dt, '%m-%d-%Y'), '%Y-%m') AS month, state, category, amount,
+                   {_sql_num('cid', 'BIGINT', _INT_RE)} AS buyer FROM txns)
+SELECT ['total', 'category', 'state', 'state+category', 'month', 'month+category', 'month+state', 'month+state+category'
+       ][8 - grouping_id(month, state, category)] AS grain,
+       month, state, category, count(*) AS sales, sum(amount) AS revenue, count(DISTINCT buyer) AS customers
+FROM sales GROUP BY CUBE (month, state, category) HAVING count(*) > 0
+"""
+
 TXN_TYPE_COUNTS_SQL = TRANSACTIONS_SQL + "SELECT transtype, count(*) AS txns FROM txns GROUP BY transtype"
 
 TXN_AMOUNT_MOMENTS_SQL = TRANSACTIONS_SQL + """
