@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tidewater.plans import fleet, insurance, quotes, retail, social, transactions, webusers
+from tidewater.plans import fleet, insurance, quotes, retail, social, transactions, weblog, webusers
 from tidewater.sources import io
 from tidewater.sources.tables import Tables
 
@@ -120,8 +120,8 @@ def test_documents_and_messages(spark, scratch):
     p = social.upsert_tweet_documents(spark, tweets, base)
     assert spark.read.parquet(p).count() == tweets.select("id").distinct().count()
     msgs = fleet.violation_messages(fleet.accepted_events(t.truck_feed), t.driver_weeks)
-    fleet.publish_violation_messages(msgs, f"{scratch}/msgs", batch_id=3)
-    fleet.publish_violation_messages(msgs, f"{scratch}/msgs", batch_id=3)
+    for _ in range(2):
+        assert fleet.violation_messages_job(spark, data("sf0.001"), f"{scratch}/msgs", batch_id=3).count() == msgs.count()
     assert spark.read.json(f"{scratch}/msgs").count() == msgs.count()
     profiles = webusers.customer_profiles(webusers.user_rows(t.user_feed), t.access_lines, t.city_countries,
                                           t.status_codes)
@@ -129,3 +129,34 @@ def test_documents_and_messages(spark, scratch):
     webusers.upsert_profiles(spark, profiles, pb)
     p = webusers.upsert_profiles(spark, profiles, pb)
     assert spark.read.parquet(p).count() == profiles.select("custid").distinct().count()
+
+
+def test_jobs_leave_their_outputs(spark, scratch):
+    root = data("sf0.001")
+    t = Tables(spark, root)
+
+    def rows(folder):
+        return spark.read.parquet(f"{scratch}/{folder}").count()
+
+    plans = insurance.insurance_cleanse_job(spark, root, f"{scratch}/cleanse")
+    assert rows("cleanse/plans") == plans.count() and rows("cleanse/rejects") == insurance.cleanse_rejects(t.plan_lines).count()
+    insurance.insurance_customer_master_job(spark, root, f"{scratch}/states")
+    assert rows("states") == insurance.reference_states(t.plan_lines).count()
+    assert insurance.insurance_enrich_job(spark, root, f"{scratch}/enriched").count() == rows("enriched")
+    rejected = fleet.fleet_feed_rejects_job(spark, root, f"{scratch}/feed").count()
+    assert spark.read.parquet(f"{scratch}/feed/counts").first().rejected == rejected == rows("feed/rejects")
+    weblog.access_log_table_job(spark, root, f"{scratch}/log")
+    assert rows("log") == weblog.access_log_rejects(t.access_lines).count()
+    social.tweet_digest_job(spark, root, f"{scratch}/tweets")
+    assert spark.read.parquet(io.current_snapshot(spark, f"{scratch}/tweets")).count() == t.events.select("event_id").distinct().count()
+    webusers.web_customer_profile_job(spark, root, f"{scratch}/web")
+    assert rows("web/quarantine") == webusers.quarantine(t.user_feed).count()
+    quotes.scd2_merge_job(spark, root, f"{scratch}/scd2")
+    assert io.committed_snapshots(spark, f"{scratch}/scd2") == [1, 2]
+
+
+def test_ingest_appends_to_its_table(spark, scratch):
+    once = transactions.txn_ingest_job(spark, data("sf0.001"), f"{scratch}/rejects", "ingest_test").count()
+    assert transactions.txn_ingest_job(spark, data("sf0.001"), f"{scratch}/rejects", "ingest_test").count() == 2 * once
+    assert spark.read.parquet(f"{scratch}/rejects").count() == transactions.txn_rejects(Tables(spark, data("sf0.001")).txn_lines).count()
+    spark.sql("DROP TABLE ingest_test")

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import columns as C
 from tidewater.operators.joins import bounded_broadcast
-from tidewater.session import ensure_utc
+from tidewater.session import ensure_utc, new_work_dir
+from tidewater.sources.io import publish_messages, stored
 from tidewater.sources.tables import Tables
 
 NORMAL_EVENT = "Perfect Driving"
@@ -514,8 +515,11 @@ def fleet_driver_coverage_job(spark: SparkSession, root: str) -> DataFrame:
     return fleet_driver_coverage(t.truck_drivers, t.driver_weeks, accepted_events(t.truck_feed, columns=["driver_id"]))
 
 
-def fleet_feed_rejects_job(spark: SparkSession, root: str) -> DataFrame:
-    return feed_rejects(_tables(spark, root).truck_feed)
+def fleet_feed_rejects_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The quarantine table written to ``out``; the counts of records read, accepted and rejected lie beside it."""
+    feed, out = _tables(spark, root).truck_feed, out or new_work_dir(spark, "feed_rejects")
+    stored(feed_counts(feed), f"{out}/counts")
+    return stored(feed_rejects(feed), f"{out}/rejects")
 
 
 def certified_driver_violations_job(spark: SparkSession, root: str) -> DataFrame:
@@ -564,9 +568,12 @@ def distinct_trucks_per_route_job(spark: SparkSession, root: str) -> DataFrame:
     return distinct_trucks_per_route(accepted_events(_tables(spark, root).truck_feed, dedupe=False))
 
 
-def violation_messages_job(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
-    return violation_messages(accepted_events(t.truck_feed, columns=VIOLATION_COLUMNS), t.driver_weeks)
+def violation_messages_job(spark: SparkSession, root: str, out: str | None = None, batch_id: int = 0) -> DataFrame:
+    """Publish the messages to ``out`` as one batch, which replaces an earlier run of it, and return them."""
+    t, out = _tables(spark, root), out or new_work_dir(spark, "violation_messages")
+    messages = violation_messages(accepted_events(t.truck_feed, columns=VIOLATION_COLUMNS), t.driver_weeks)
+    publish_messages(messages, out, batch_id)
+    return spark.read.schema(messages.schema).json(f"{out}/batch_id={batch_id}")
 
 
 def hot_key_spread_job(spark: SparkSession, root: str, buckets: int = 8) -> DataFrame:
@@ -594,12 +601,6 @@ def fleet_feed_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return feed_counts(_tables(spark, root).truck_feed)
 
 
-def publish_violation_messages(messages: DataFrame, target: str, batch_id: int | None = None,
-                               kafka_servers: str | None = None) -> None:
-    """Write the keyed violation messages to a topic, or to files keyed by batch id."""
-    from tidewater.sources.io import publish_messages
-    publish_messages(messages, target, batch_id, kafka_servers)
-
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what the reports return, for checking
 # --------------------------------------------------------------------------

@@ -6,6 +6,8 @@ The input holds the initial history (load 0) and later increments (loads
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -170,12 +172,20 @@ def quote_market_trend_job(spark: SparkSession, root: str) -> DataFrame:
     return market_trend(_loads(spark, root))
 
 
-def scd1_merge_job(spark: SparkSession, root: str) -> DataFrame:
-    return scd1_merge(_loads(spark, root))
+def _after_two_loads(spark: SparkSession, root: str, apply: Callable[[SparkSession, str, DataFrame], str], out: str) -> DataFrame:
+    """The dimension below ``out`` after the history and the first increment, each a snapshot of its own."""
+    loads = _loads(spark, root)
+    for load_no in (0, 1):
+        path = apply(spark, out, load_rows(loads, load_no))
+    return spark.read.parquet(path)
+
+
+def scd1_merge_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _after_two_loads(spark, root, apply_scd1_increment, out or new_work_dir(spark, "scd1_merge"))
 
 
-def scd2_merge_job(spark: SparkSession, root: str) -> DataFrame:
-    return scd2_merge(_loads(spark, root))
+def scd2_merge_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _after_two_loads(spark, root, apply_scd2_increment, out or new_work_dir(spark, "scd2_merge"))
 
 
 def scd1_replay_job(spark: SparkSession, root: str) -> DataFrame:

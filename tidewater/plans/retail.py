@@ -269,13 +269,19 @@ def retail_payment_cells_job(spark: SparkSession, root: str) -> DataFrame:
     return payment_cells(_tables(spark, root).shop_payments)
 
 
-def retail_payment_export_job(spark: SparkSession, root: str) -> DataFrame:
-    return payment_export_lines(_tables(spark, root).shop_payments)
-
-
-def retail_stock_documents_job(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
-    return stock_documents(t.shop_payments, t.shop_order_lines)
+def retail_payment_export_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The packed payment lines, also written as a CSV folder to ``out``."""
+    payments = _tables(spark, root).shop_payments
+    export_payment_lines(payments, out or new_work_dir(spark, "payment_lines"))
+    return payment_export_lines(payments)
+
+
+def retail_stock_documents_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The documents that ``out`` holds once those of this run are appended."""
+    t, out = _tables(spark, root), out or new_work_dir(spark, "stock_documents")
+    docs = stock_documents(t.shop_payments, t.shop_order_lines)
+    publish_stock_documents(docs, out)
+    return spark.read.schema(docs.schema).json(out)
 
 
 def retail_customer_activity_job(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import columns as C
 from tidewater.operators import changelog
-from tidewater.session import ensure_utc
+from tidewater.session import ensure_utc, new_work_dir
 from tidewater.sources.tables import Tables
 
 
@@ -169,13 +169,17 @@ def build_timelines_job(spark: SparkSession, root: str) -> DataFrame:
     return build_timelines(follow_edges(e), posts_from_events(e))
 
 
-def tweet_digest_job(spark: SparkSession, root: str) -> DataFrame:
-    return max_favourites_per_place(tweets_from_events(_events(spark, root)))
+def tweet_digest_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The digest; the tweets' search documents are brought up to date below ``out``."""
+    tweets = tweets_from_events(_events(spark, root))
+    upsert_tweet_documents(spark, tweets, out or new_work_dir(spark, "tweet_documents"))
+    return max_favourites_per_place(tweets)
 
 
 def tweet_documents_job(spark: SparkSession, root: str) -> DataFrame:
     return tweet_documents(tweets_from_events(_events(spark, root)))
 
+
 def upsert_tweet_documents(spark: SparkSession, tweets: DataFrame, base: str) -> str:
     """Upsert tweet documents by id into the newest snapshot below ``base`` (a
     later document replaces an earlier one of the same id); returns the new snapshot."""

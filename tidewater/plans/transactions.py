@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidewater.functions import columns as C
 from tidewater.operators.aggregates import global_stats
 from tidewater.operators.joins import broadcast_lookup
-from tidewater.session import ensure_utc
+from tidewater.session import ensure_utc, new_work_dir
 from tidewater.sources.tables import Tables
 
 TXN_PREFIX = "txns/"
@@ -303,16 +303,23 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return Tables(spark, root).txn_lines
 
 
-def txn_ingest_job(spark: SparkSession, root: str) -> DataFrame:
-    return txn_ingest(_lines(spark, root))
+def txn_ingest_job(spark: SparkSession, root: str, rejects: str | None = None, table: str | None = None) -> DataFrame:
+    """Append the typed rows to ``table`` (else a new one), set invalid lines aside, and return the table."""
+    folder = new_work_dir(spark, "txn_rejects")
+    table = table or f"txns_{folder.rpartition('/')[2]}"
+    run_ingest(_lines(spark, root), rejects or folder, table)
+    return spark.table(table)
 
 
 def txn_dialect_read_job(spark: SparkSession, root: str) -> DataFrame:
     return txn_dialect_read(_lines(spark, root))
 
 
-def txn_fee_lookup_job(spark: SparkSession, root: str) -> DataFrame:
-    return txn_fee_lookup(_lines(spark, root), payment_fees(spark))
+def txn_fee_lookup_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Transactions with their fees, also written as text lines to ``out``."""
+    fees = txn_fee_lookup(_lines(spark, root), payment_fees(spark))
+    write_fee_lines(fees, out or new_work_dir(spark, "txn_fees"))
+    return fees
 
 
 def txn_customer_join_job(spark: SparkSession, root: str) -> DataFrame:

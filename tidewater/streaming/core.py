@@ -289,15 +289,3 @@ def keep_lookup(df: DataFrame, path: str) -> DataFrame:
     """Load a lookup once for the life of a query: written to ``path`` and read from there."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def line_stream(spark: SparkSession, path: str | None = None, host: str | None = None,
-                port: int | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of text lines (``value``): from a socket when ``host`` is given,
-    otherwise from new text files landing in ``path``."""
-    if host:
-        return spark.readStream.format("socket").option("host", host).option("port", port).load()
-    reader = spark.readStream.format("text")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(path)

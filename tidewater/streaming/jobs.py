@@ -17,6 +17,7 @@ from tidewater.functions import columns as C
 from tidewater.operators.joins import join_as_of, valid_spans
 from tidewater.plans import documents, fleet, weblog, webusers
 from tidewater.session import ensure_utc, new_work_dir
+from tidewater.sources.growing_files import growing_lines
 from tidewater.sources.tables import Tables
 from tidewater.streaming.core import (add_by_day, arrivals, current_rows, first_deliveries, for_each_batch, get_days, keep_lookup,
                                       note, put_by_day, read_batches, stored_days, table_stream, upsert, write_batch)
@@ -281,6 +282,21 @@ def visit_sessions(spark: SparkSession, lines: DataFrame, work_dir: str, gap_min
     return query if query.isActive else weblog.visits(get_days(spark, store, schema), gap_minutes)
 
 
+def followed_logs(spark: SparkSession, folder: str, work_dir: str, trigger: dict | None = None) -> DataFrame:
+    """Requests and bytes of each log file by status, counted as servers add lines to the files in ``folder``.
+
+    Each batch writes the counts of its own lines under its batch id; the result sums them.
+    """
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        parsed = weblog.access_log_table(batch.withColumnRenamed("position", "line_no"))
+        counts = parsed.groupBy("file_name", "status").agg(F.count(F.lit(1)).alias("hits"), F.sum("bytes").alias("bytes"))
+        write_batch(counts, f"{work_dir}/counts", batch_id)
+
+    query = for_each_batch(growing_lines(spark, folder), per_batch, f"{work_dir}/_checkpoint", trigger)
+    return query if query.isActive else read_batches(spark, f"{work_dir}/counts").groupBy("file_name", "status").agg(
+        F.sum("hits").alias("hits"), F.sum("bytes").alias("bytes"))
+
+
 # --------------------------------------------------------------------------
 # Word counts
 # --------------------------------------------------------------------------
