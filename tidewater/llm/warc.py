@@ -27,6 +27,8 @@ from tidewater.sources.tables import load
 #: Separates and ends records; also the writer's line separator.
 END = "\r\n\r\n"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+#: Says that a revisit has the payload of the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def sha1_base32(payload: Column) -> Column:
@@ -57,6 +59,8 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     header = [
         F.lit("WARC/1.1"), F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">")),
+        F.concat(F.lit("WARC-Date: "), F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        F.when(revisit, f"WARC-Profile: {SAME_PAYLOAD}"),
         F.concat(F.lit("WARC-Target-URI: "), "url"), F.concat(F.lit("WARC-Payload-Digest: sha1:"), "digest"),
         F.concat(F.lit("WARC-Payload-Length: "), F.col("bytes").cast("string")),  # of the full payload, also in revisits
         F.concat(F.lit("WARC-Refers-To: <urn:page:"), F.col("holder").cast("string"), F.lit(">")),  # null: left out
@@ -105,13 +109,13 @@ class WarcReader(DataSourceReader):
                 yield f
 
     def partitions(self) -> list[InputPartition]:
-        store, path = fs.FileSystem.from_uri(self.path)
+        store, path = _store(self.path)
         files = [f for f in store.get_file_info(fs.FileSelector(path, recursive=True)) if f.is_file and f.size]
         return [InputPartition(f.path) for f in sorted(files, key=lambda f: -f.size)
                 if not f.base_name.startswith(("_", "."))]
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
-        store, _ = fs.FileSystem.from_uri(self.path)
+        store, _ = _store(self.path)
         packed = partition.value.endswith(".gz")
         with store.open_input_stream(partition.value) if packed else store.open_input_file(partition.value) as raw:
             yield from self.records(raw)
@@ -148,6 +152,12 @@ class WarcReader(DataSourceReader):
                        row["refers_to"], payload)
 
 
+def _store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path and the path in it; ``s3a`` and ``s3n`` are Hadoop's names for ``s3``."""
+    scheme, mark, rest = path.partition("://")
+    return fs.FileSystem.from_uri(f"s3://{rest}" if mark and scheme in ("s3a", "s3n") else path)
+
+
 def _pass_over(file, count: int, chunk: int) -> None:
     """Go ``count`` bytes on; a compressed file has to be unpacked for that."""
     if file.seekable():
