@@ -56,6 +56,7 @@ MORE = [
     (quotes.scd1_merge_job, quotes.SCD1_MERGE_SQL),
     (quotes.scd1_replay_job, quotes.SCD1_REPLAY_LOADS_SQL),
     (quotes.quote_key_range_scan_job, quotes.QUOTE_KEY_RANGE_SCAN_SQL),
+    (quotes.quote_company_lookup_job, quotes.QUOTE_COMPANY_LOOKUP_SQL),
     (quotes.quote_snapshot_as_of_job, quotes.QUOTE_SNAPSHOT_AS_OF_SQL),
     (quotes.quote_recent_versions_job, quotes.QUOTE_RECENT_VERSIONS_SQL),
     (retail.retail_top_products_job, retail.RETAIL_TOP_PRODUCTS_SQL),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import scd
 from tidewater.operators.aggregates import largest_key_share, newest_with_previous
 from tidewater.session import ensure_utc, new_work_dir
+from tidewater.sources import key_ranges
 from tidewater.sources.tables import Tables
 
 QUOTE_COLUMNS = ["id", "exchang", "company", "quote_date", "value"]
@@ -115,6 +116,18 @@ def key_range_scan(loads: DataFrame, start: int = 1, stop: int = 1001) -> DataFr
         .select("id", "load_no", "quote_date", "value")
 
 
+def company_lookup(spark: SparkSession, loads: DataFrame, prefix: str, store: str) -> DataFrame:
+    """Quotes of the companies whose names begin with ``prefix``, from a store sorted by company.
+
+    The history and the increments are added to the store as two loads.  Once it stands, each
+    lookup opens only the files whose range of names can hold the prefix
+    (``key_ranges.read_prefix``).
+    """
+    for number, part in enumerate((F.col("load_no") == 0, F.coalesce(F.col("load_no") != 0, F.lit(True)))):
+        key_ranges.add_load(loads.where(part), "company", store, number)
+    return key_ranges.read_prefix(spark, store, "company", prefix, ["company", "id", "load_no", "quote_date", "value"])
+
+
 def tall_by_load(loads: DataFrame) -> DataFrame:
     """One row per stock and load with the closing value, for all loads; rows without a value are left out.
 
@@ -208,6 +221,10 @@ def quote_key_range_scan_job(spark: SparkSession, root: str) -> DataFrame:
     return key_range_scan(_loads(spark, root))
 
 
+def quote_company_lookup_job(spark: SparkSession, root: str, prefix: str = "D", store: str | None = None) -> DataFrame:
+    return company_lookup(spark, _loads(spark, root), prefix, store or new_work_dir(spark, "quotes_by_company"))
+
+
 def quote_wide_by_load_job(spark: SparkSession, root: str) -> DataFrame:
     return wide_by_load(_loads(spark, root))
 
@@ -257,6 +274,10 @@ QUOTE_KEY_RANGE_SCAN_SQL = """
 SELECT id, load_no, quote_date, value FROM quote_loads WHERE id >= 1 AND id < 1001
 """
 
+QUOTE_COMPANY_LOOKUP_SQL = """
+SELECT company, id, load_no, quote_date, value FROM quote_loads WHERE starts_with(company, 'D')
+"""
+
 QUOTE_SNAPSHOT_AS_OF_SQL = """
 SELECT load_no, id, exchang, company, quote_date, value FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY quote_date DESC, load_no DESC,
