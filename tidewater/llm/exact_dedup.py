@@ -26,8 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.llm.storage import shuffle_width
-from tidewater.session import new_work_dir
+from tidewater.llm.storage import shuffle_width, work_folder
 from tidewater.sources.tables import load
 
 _BLANKS = bytes.maketrans(b"\t\n\v\f\r", b"     ")
@@ -206,7 +205,7 @@ def _distinct(df: DataFrame, id_col: str, text_col: str, keep_text: bool = True,
 
     rows = records.mapInArrow(step(False), schema)
     buckets, level, paths = shuffle_width(spark), 0, []
-    work = new_work_dir(spark, "exact-dedup")
+    work = work_folder(spark, "exact-dedup")
     while True:
         dealt = rows.repartition(buckets, F.xxhash64("digest", F.lit(level)))
         merged = dealt.mapInArrow(step(True), schema)
