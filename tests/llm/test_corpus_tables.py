@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.conftest import data
 from tidewater.llm import bpe, html_extraction, mixing, ngram_join, warc
+from tidewater.session import shared_root
 
 
 def linked(rows, words=5, percent=75):
@@ -160,8 +162,11 @@ def test_tokens_equal_the_tokenizers_library(spark):
             len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(), hashlib.sha256(back.encode()).hexdigest())
 
 
-def test_pipeline_runs_over_odd_rows(spark):
+def test_pipeline_runs_over_odd_rows_and_leaves_only_its_result(spark):
+    shared = Path(shared_root(spark).removeprefix("file:"))
+    before = set(shared.glob("tidewater/*/*"))
     out = corpus_pipeline.run(spark, data("odd"))
+    assert [p.parent.name for p in set(shared.glob("tidewater/*/*")) - before] == ["corpus-pipeline"]
     assert out.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"] and out.count() > 0
 
 
