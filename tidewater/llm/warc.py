@@ -4,27 +4,38 @@ Pages with equal payloads are archived once: the record of the largest page id i
 ``response`` that holds the payload, the others are ``revisit`` records that
 refer to it.  Digests are SHA-1 in base 32, as archives write them.
 
-Spark's own text writer writes the archives, so a lost or repeated task leaves no
-partial record.  The reader is a Python data source: it plans one partition per
-file, takes filters on record type, target address and id, reads the headers of a
-record first, and skips the payload of a record that a filter rejects, or of every
-record when the payload isn't asked for.
+Archives are written and read by a Python data source.  Each record is a gzip member of
+its own, as archives are usually packed, and the member says how long it is.  The reader plans
+one partition per file, takes filters on record type, target address and id, unpacks the
+headers of a record first, and skips the payload of a record that a filter rejects, or of
+every record when the payload isn't asked for, without unpacking it.  It also reads plain
+archives and those of other writers; where these are packed, it has to unpack them whole.
+
+The files of a write get their names when all tasks are done.  A lost or repeated task
+leaves nothing that a reader would take.
 """
 
 from __future__ import annotations
 
+import io
+import struct
+import uuid
+import zlib
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition
+from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In, InputPartition,
+                                    WriterCommitMessage)
 from pyspark.sql.types import StructType
 
 from tidewater.session import new_work_dir
 from tidewater.sources.tables import load
 
-#: Separates and ends records; also the writer's line separator.
+#: Ends the headers of a record, and the record.
 END = "\r\n\r\n"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 #: Says that a revisit has the payload of the record it refers to.
@@ -66,8 +77,9 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
         F.concat(F.lit("WARC-Refers-To: <urn:page:"), F.col("holder").cast("string"), F.lit(">")),  # null: left out
         F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string")),
     ]
-    record = F.concat(F.concat_ws("\r\n", *header), F.lit(END), block)
-    rows.select(record.alias("value")).write.option("lineSep", END).option("compression", "gzip").text(path)
+    pages.sparkSession.dataSource.register(WarcSource)
+    rows.select(F.concat_ws("\r\n", *header).alias("header"), block.alias("block")) \
+        .write.format("warc").mode("append").save(path)
 
 
 SCHEMA = ("record_type string, record_id string, target_uri string, payload_digest string, "
@@ -78,8 +90,24 @@ _HEADERS = {
 }
 
 
+#: Start of a gzip member whose extra field, named "tw", holds the length of the whole member.
+_MEMBER = struct.Struct("<4sIHH2sHQ")
+_MARK = (b"\x1f\x8b\x08\x04", 0, 0xff00, 12, b"tw", 8)
+
+
+def packed(record: bytes) -> bytes:
+    """A gzip member with one record."""
+    deflate = zlib.compressobj(wbits=-15)
+    body = deflate.compress(record) + deflate.flush()
+    end = struct.pack("<II", zlib.crc32(record), len(record) & 0xffffffff)
+    return _MEMBER.pack(*_MARK, _MEMBER.size + len(body) + len(end)) + body + end
+
+
 class WarcSource(DataSource):
-    """``spark.read.format("warc").load(folder)``; ``option("payload", "false")`` leaves payloads out."""
+    """``spark.read.format("warc").load(folder)``; ``option("payload", "false")`` leaves payloads out.
+
+    Writing takes the columns ``header`` and ``block`` and adds files to the folder.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -91,6 +119,50 @@ class WarcSource(DataSource):
     def reader(self, schema: StructType) -> WarcReader:
         return WarcReader(self.options)
 
+    def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
+        if overwrite:
+            raise ValueError("archives are only added to: use mode('append')")
+        return WarcWriter(self.options["path"])
+
+
+@dataclass
+class Written(WriterCommitMessage):
+    name: str
+
+
+class WarcWriter(DataSourceArrowWriter):
+    """Writes a file per task to a hidden folder of this write, and moves the files out when all are complete."""
+
+    def __init__(self, path: str):
+        self.path, self.run = path, uuid.uuid4().hex
+
+    def _folders(self) -> tuple[fs.FileSystem, str, str]:
+        store, path = _store(self.path)
+        return store, path, f"{path}/_writing-{self.run}"
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
+        store, _, hidden = self._folders()
+        store.create_dir(hidden, recursive=True)
+        name = f"{uuid.uuid4().hex}.warc.gz"
+        with store.open_output_stream(f"{hidden}/{name}", compression=None, buffer_size=1 << 20) as out:
+            for batch in iterator:
+                for header, block in zip(batch.column("header"), batch.column("block")):
+                    out.write(packed((header.as_py() + END + block.as_py() + END).encode("utf-8", "replace")))
+        return Written(name)
+
+    def commit(self, messages: list[Written | None]) -> None:
+        store, path, hidden = self._folders()
+        store.create_dir(hidden, recursive=True)
+        for message in messages:
+            if message is not None:
+                store.move(f"{hidden}/{message.name}", f"{path}/{message.name}")
+        store.delete_dir(hidden)  # with what lost attempts left
+
+    def abort(self, messages: list[Written | None]) -> None:
+        store, _, hidden = self._folders()
+        if store.get_file_info(hidden).type == fs.FileType.Directory:
+            store.delete_dir(hidden)
+
 
 class WarcReader(DataSourceReader):
     def __init__(self, options: dict):
@@ -112,13 +184,50 @@ class WarcReader(DataSourceReader):
         store, path = _store(self.path)
         files = [f for f in store.get_file_info(fs.FileSelector(path, recursive=True)) if f.is_file and f.size]
         return [InputPartition(f.path) for f in sorted(files, key=lambda f: -f.size)
-                if not f.base_name.startswith(("_", "."))]
+                if not any(part.startswith(("_", ".")) for part in f.path[len(path):].split("/"))]
 
-    def read(self, partition: InputPartition) -> Iterator[tuple]:
+    def read(self, partition: InputPartition | None) -> Iterator[tuple]:
+        if partition is None:  # a folder without archives
+            return
         store, _ = _store(self.path)
-        packed = partition.value.endswith(".gz")
-        with store.open_input_stream(partition.value) if packed else store.open_input_file(partition.value) as raw:
-            yield from self.records(raw)
+        with store.open_input_file(partition.value) as raw:
+            yield from self.members(raw) if partition.value.endswith(".gz") else self.records(raw)
+
+    def members(self, file: pa.NativeFile, step: int = 1 << 12) -> Iterator[tuple]:
+        """Records of an archive packed one by one; of unwanted ones only the headers are unpacked."""
+        at, end, near = 0, file.size(), io.BufferedReader(file, 1 << 20)
+        while at < end:
+            near.seek(at)
+            start = near.read(_MEMBER.size)
+            if len(start) < _MEMBER.size or (mark := _MEMBER.unpack(start))[:-1] != _MARK:
+                near.seek(at)  # from here on by another writer
+                yield from self.records(pa.CompressedInputStream(pa.PythonFile(near, "r"), "gzip"))
+                return
+            left, unpack, text, part = mark[-1] - _MEMBER.size, zlib.decompressobj(wbits=-15), b"", b""
+            while (cut := text.find(b"\r\n\r\n")) < 0 and (part or left):
+                if not part:
+                    part = near.read(min(step, left))
+                    left -= len(part)
+                text += unpack.decompress(part, step)
+                part = unpack.unconsumed_tail
+            row, length, take = self.described(text[:cut])
+            if take:
+                payload = None
+                if self.payload:
+                    text += unpack.decompress(part + near.read(left))
+                    payload = text[cut + len(END):cut + len(END) + length]
+                yield (*row, payload)
+            at += mark[-1]
+
+    def described(self, head: bytes) -> tuple[tuple, int, bool]:
+        """What the headers of a record say: its row without the payload, the length of its block, and if it's wanted."""
+        lines = head.strip(b"\r\n").split(b"\r\n")
+        header = {k.strip().lower(): v.strip() for k, _, v in (line.partition(b":") for line in lines[1:])}
+        length = int(header.get(b"content-length", 0))
+        row = {name: header[key].decode("utf-8", "replace") if key in header else None for name, key in _HEADERS.items()}
+        take = all(row[name] in values for name, values in self.wanted.items())
+        full = int(header.get(b"warc-payload-length", length))
+        return (row["record_type"], row["record_id"], row["target_uri"], row["payload_digest"], full, row["refers_to"]), length, take
 
     def records(self, file, chunk: int = 1 << 20) -> Iterator[tuple]:
         """Records of one archive; the bytes of unwanted payloads are passed over, not kept."""
@@ -129,12 +238,8 @@ class WarcReader(DataSourceReader):
                 if not more:
                     return
                 held, at = held[at:] + more, 0
-            lines = held[at:end].strip(b"\r\n").split(b"\r\n")
+            row, length, take = self.described(held[at:end])
             at = end + 4
-            header = {k.strip().lower(): v.strip() for k, _, v in (line.partition(b":") for line in lines[1:])}
-            length = int(header.get(b"content-length", 0))
-            row = {name: header[key].decode("utf-8", "replace") if key in header else None for name, key in _HEADERS.items()}
-            take = all(row[name] in values for name, values in self.wanted.items())
             payload = None
             if take and self.payload:
                 if len(held) - at < length:
@@ -147,9 +252,7 @@ class WarcReader(DataSourceReader):
                 _pass_over(file, behind - len(held), chunk)
                 held, at = b"", 0
             if take:
-                full = int(header.get(b"warc-payload-length", length))
-                yield (row["record_type"], row["record_id"], row["target_uri"], row["payload_digest"], full,
-                       row["refers_to"], payload)
+                yield (*row, payload)
 
 
 def _store(path: str) -> tuple[fs.FileSystem, str]:
