@@ -1,4 +1,4 @@
-"""From raw documents to the token counts of a training mix.
+"""From raw documents to the tokens of a training mix.
 
 Each stage takes all documents that the one before it kept.  ``STAGES`` lists
 them in order as (name, function); a function takes the session, the documents
@@ -41,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token counts and digests of the mix."""
+    """The token ids of each document of the mix, with their number and digests."""
     return bpe.tokenized(docs, bpe.read_vocabulary())
 
 

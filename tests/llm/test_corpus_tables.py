@@ -167,7 +167,15 @@ def test_pipeline_runs_over_odd_rows_and_leaves_only_its_result(spark):
     before = set(shared.glob("tidewater/*/*"))
     out = corpus_pipeline.run(spark, data("odd"))
     assert [p.parent.name for p in set(shared.glob("tidewater/*/*")) - before] == ["corpus-pipeline"]
-    assert out.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"] and out.count() > 0
+    assert out.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"] and out.count() > 0
+
+
+def test_tokens_of_the_mix_are_kept(spark):
+    docs = spark.createDataFrame([(1, "the house"), (1, "the house"), (2, None)], "doc_id long, text string")
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = reference.encode("the house", add_special_tokens=False).ids
+    assert sorted((r.doc_id, r.n_tokens, r.ids) for r in corpus_pipeline.tokenize(spark, docs, "").collect()) == \
+        [(1, len(ids), ids), (1, len(ids), ids), (2, 0, [])]
 
 
 def test_texts_stay_where_no_language_is_labelled(spark):

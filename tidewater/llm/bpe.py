@@ -259,14 +259,14 @@ def read_vocabulary(path: str | None = None) -> str:
 
 
 def tokenized(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """Length and digests of the tokens and of the decoded text of each document."""
+    """The token ids of each document, after their number and the digests of them and of the decoded text."""
     coded = docs.select("doc_id", round_trip(vocabulary, F.col("text")).alias("coded")).select("doc_id", "coded.*")
     return coded.select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("back", 256).alias("decoded_sha256"))
+        F.sha2("back", 256).alias("decoded_sha256"), "ids")
 
 
 def tokenize_documents_job(spark: SparkSession, root: str) -> DataFrame:
     """Token counts and digests of all documents."""
-    return tokenized(load(spark, root, "documents").select("doc_id", "text"), read_vocabulary())
+    return tokenized(load(spark, root, "documents").select("doc_id", "text"), read_vocabulary()).drop("ids")
