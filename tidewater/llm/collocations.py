@@ -1,6 +1,6 @@
 """Phrase collocations: neighbouring words that come together more often than chance.
 
-Each task counts the phrases of its texts in a HAT-trie: hash containers, each for a
+Each task counts the phrases of its texts in a HAT-trie: flat containers, each for a
 range of first words.  A container that grows past ``BURST`` entries bursts into two at
 the first word in its middle, or at the second word once it has one first word only.
 When a task holds ``HELD`` entries, it spills its largest containers, which hold whole
@@ -17,7 +17,6 @@ empty and a null language as ``und``; repeated rows count each time.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +33,8 @@ from tidewater.sources.tables import load
 BURST, HELD = 40_000, 1_000_000
 #: Bytes of text counted at once, and bytes of all texts for each partition of the merge.
 CHUNK, MERGED = 2_000_000, 16_000_000
+#: Bytes of runs that a task hands over at once.
+SENT = 4_000_000
 
 _PLAIN = bytes(10 if b in b".,;:!?\n\v\f\r" else 32 if b in b"\t " else b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Bits of a word's number; three of them make the key of a place.
@@ -45,50 +46,57 @@ _END, _NOTHING = 0, 1
 _RUN = "part int, lang string, pairs binary, pair_sizes binary, follow binary, thirds binary, third_sizes binary, counts binary"
 
 
+def summed(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Two rows: the different keys in ascending order, and the sum of the counts of each."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    return np.stack([keys[starts], np.add.reduceat(counts[order], starts) if len(starts) else counts])
+
+
 class Trie:
-    """Counts of keys, in containers that each hold the keys from one prefix up to the next."""
+    """Counts of keys, in containers that each hold the keys from one prefix up to the next.
+
+    A container is a pair of arrays, keys and counts: a sixth of what a dictionary takes.
+    """
 
     def __init__(self) -> None:
         self.starts = [0]
-        self.containers = [Counter()]
+        self.containers = [np.zeros((2, 0), np.int64)]
 
     def add(self, keys: np.ndarray) -> None:
-        at = np.searchsorted(self.starts, keys, "right") - 1
-        order = np.argsort(at, kind="stable")
-        ends = np.cumsum(np.bincount(at, minlength=len(self.starts))).tolist()
-        values = keys[order].tolist()
-        for container, start, end in zip(list(self.containers), [0, *ends], ends):
-            container.update(values[start:end])
+        new = summed(keys, np.ones(len(keys), np.int64))
+        ends = [*np.searchsorted(new[0], self.starts[1:]).tolist(), new.shape[1]]
+        for i, (start, end) in enumerate(zip([0, *ends], ends)):
+            if start < end:
+                self.containers[i] = summed(*np.hstack([self.containers[i], new[:, start:end]]))
         for i in reversed(range(len(self.containers))):
-            if len(self.containers[i]) > BURST:
+            if self.containers[i].shape[1] > BURST:
                 self._burst(i)
 
     def _burst(self, i: int) -> None:
-        keys = np.sort(np.fromiter(self.containers[i], np.int64, len(self.containers[i])))
+        keys = self.containers[i][0]
         for shift in (2 * _BITS, _BITS):  # at a first word, else at a second one
             prefixes = keys >> shift
             new = np.flatnonzero(prefixes[1:] != prefixes[:-1]) + 1
             if len(new):
                 start = int(prefixes[new[np.abs(new - len(keys) // 2).argmin()]]) << shift
-                old, upper = self.containers[i], Counter()
-                for key in keys[np.searchsorted(keys, start):].tolist():
-                    upper[key] = old.pop(key)
                 self.starts.insert(i + 1, start)
-                self.containers.insert(i + 1, upper)
+                self.containers[i:i + 1] = np.split(self.containers[i], [np.searchsorted(keys, start)], axis=1)
                 return
 
     def entries(self) -> int:
-        return sum(map(len, self.containers))
+        return sum(c.shape[1] for c in self.containers)
 
     def cut(self, most: int) -> Trie:
         """Take the largest containers out until ``most`` entries are left."""
         out, left = Trie(), self.entries()
-        for i in sorted(range(len(self.containers)), key=lambda i: -len(self.containers[i])):
+        for i in sorted(range(len(self.containers)), key=lambda i: -self.containers[i].shape[1]):
             if left <= most:
                 break
-            left -= len(self.containers[i])
+            left -= self.containers[i].shape[1]
             out.containers.append(self.containers[i])
-            self.containers[i] = Counter()
+            self.containers[i] = np.zeros((2, 0), np.int64)
         return out
 
 
@@ -140,24 +148,23 @@ class PhraseCounter:
         if len(self.numbers) > min(HELD, _WORD // 2):
             yield from self.rest()
         elif (held := sum(t.entries() for t in self.tries.values())) > HELD:
-            yield self._runs({lang: trie.cut(trie.entries() * HELD // (2 * held)) for lang, trie in self.tries.items()}, {})
+            yield from self._runs({lang: trie.cut(trie.entries() * HELD // (2 * held)) for lang, trie in self.tries.items()}, {})
 
     def rest(self) -> Iterator[pa.RecordBatch]:
         """Runs of all that is left."""
         if self.singles:
-            yield self._runs(self.tries, self.singles)
+            yield from self._runs(self.tries, self.singles)
         self.forget()
 
-    def _runs(self, tries: dict[str, Trie], singles: dict[str, np.ndarray]) -> pa.RecordBatch:
+    def _runs(self, tries: dict[str, Trie], singles: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
         """A row for each language and partition: pairs in ascending order, and what follows each."""
         words = pa.array(self.numbers, pa.binary())
         rank = np.empty(len(words), np.int64)
         rank[pc.sort_indices(words).to_numpy()] = np.arange(len(words))
         spread = np.fromiter(map(xxhash.xxh3_64_intdigest, self.numbers), np.uint64, len(words))
-        rows = []
+        rows, held = [], 0
         for lang, trie in sorted(tries.items()):
-            keys = [np.fromiter(c, np.int64, len(c)) for c in trie.containers]
-            counts = [np.fromiter(c.values(), np.int64, len(c)) for c in trie.containers]
+            keys, counts = map(list, zip(*trie.containers))
             if lang in singles:  # single words, and the number of all words as the word of no letters
                 some = np.flatnonzero(singles[lang])
                 keys.append(np.append(some, _NOTHING) << 2 * _BITS)
@@ -180,9 +187,17 @@ class PhraseCounter:
                 start, end = int(heads[i]), int(heads[j - 1] + sizes[j - 1])
                 rows.append((int(part[start]), lang, *packed(pairs[i:j]), sizes[i:j].tobytes(),
                              *packed(thirds[start:end]), count[start:end].tobytes()))
-        kinds = (pa.int32(), pa.string(), *[pa.binary()] * 6)
-        columns = zip(*rows) if rows else [()] * len(kinds)
-        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds)], [f.split()[0] for f in _RUN.split(", ")])
+                held += sum(map(len, rows[-1][2:]))
+                if held >= SENT:
+                    yield _run_batch(rows)
+                    rows, held = [], 0
+        if rows:
+            yield _run_batch(rows)
+
+
+def _run_batch(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = (pa.int32(), pa.string(), *[pa.binary()] * 6)
+    return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], [f.split()[0] for f in _RUN.split(", ")])
 
 
 def _counted(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
