@@ -135,6 +135,16 @@ def test_template_is_found_whatever_the_size_of_the_host(spark):
     assert got == {i: f"Text {i % 72}" for i in range(73)}
 
 
+def test_boxes_are_counted_on_pages_with_an_article_too(spark):
+    teaser, links = "<div><article>Read this</article></div>", "<ul><li>Home<li>Shop</ul>"
+    rows = [(i, f"http://h.example/{i}", f"<body><nav>{links}</nav>{teaser}<article><p>The own text of page {i}</article>") for i in range(12)]
+    rows += [(12, "http://h.example/12", f"<body>{links}<div><p>No article element</div>"),
+             (13, "http://other.example/", f"<body>{links}{teaser}<article><p>The own text of page 13</article>")]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_extraction.extract_articles(df).collect()}
+    assert got == {i: f"The own text of page {i}" for i in range(12)} | {12: "No article element", 13: "Read this The own text of page 13"}
+
+
 def test_archives_round_trip(spark, scratch):
     tricky = "a\r\n\r\nWARC/1.1\r\n\r\nContent-Length: 9\r\n\r\n"
     rows = [(1, "u\r\nx: y", tricky), (2, None, None), (3, "v", "é\r\n" * 700_000), (4, "w", ""), (5, "v", tricky)]

@@ -10,7 +10,8 @@ itself, a heading or what the article stands in: ``<body class="has-sidebar">``
 how a page looks, not that it is a sidebar.
 
 What stands inside an article element is never taken for template, however many pages
-share it, so copied articles and lists stay whole.  On pages without one, headings,
+share it, so copied articles and lists stay whole.  But a short article in a box that
+the site repeats, such as a teaser, is not the page's own and goes with its box.  On pages without one, headings,
 paragraphs, list items, quotes, code and table cells aren't either.  A null html gives an
 empty text.  Time grows with the length of a page, also where its tags don't match.
 """
@@ -222,18 +223,42 @@ def _digest(root: Element) -> None:
         element.digest = h.digest()
 
 
-def _article(root: Element) -> list[Element]:
-    """The outermost article (or else main) elements, or the whole page."""
+def _length(element: Element) -> int:
+    """How much text stands in an element."""
+    length, todo = 0, [element]
+    while todo:
+        for child in todo.pop().children:
+            if isinstance(child, str):
+                length += len(child.strip())
+            else:
+                todo.append(child)
+    return length
+
+
+def _container(element: Element) -> bool:
+    """Can the element be template?"""
+    return element.tag in BLOCKS and element.tag not in TEXT_BLOCKS
+
+
+def _article(root: Element, template: frozenset[bytes] = frozenset()) -> list[Element]:
+    """The outermost article (or else main) elements, or the whole page.
+
+    Those in a template box are left out if they have less than half the text of the longest.
+    """
     for wanted in ("article", "main"):
-        found, todo = [], [root]
+        found, todo = [], [(root, False)]
         while todo:
-            element = todo.pop()
+            element, repeated = todo.pop()
             if element.tag == wanted and not element.marked:
-                found.append(element)
+                found.append((element, repeated))
             elif element.tag not in DROPPED and not element.marked:
-                todo += [c for c in reversed(element.children) if isinstance(c, Element)]
+                repeated = repeated or element.digest in template and _container(element)
+                todo += [(c, repeated) for c in reversed(element.children) if isinstance(c, Element)]
+        if any(repeated for _, repeated in found):
+            longest = max(_length(e) for e, _ in found)
+            return [e for e, repeated in found if not repeated or 2 * _length(e) >= longest]
         if found:
-            return found
+            return [e for e, _ in found]
     return [root]
 
 
@@ -250,7 +275,7 @@ def _kept_texts(tops: list[Element], template: frozenset[bytes]) -> list[str]:
         elif item.tag == "br":
             blocks[-1].append(" ")
         elif item in tops or not (item.tag in DROPPED or item.marked or (
-                item.digest in template and item.tag in BLOCKS and item.tag not in TEXT_BLOCKS)):
+                item.digest in template and _container(item))):
             inner: list[Element | str | None] = list(reversed(item.children))
             todo += [None, *inner, None] if item.tag in BLOCKS else inner
     return [text for block in blocks if (text := " ".join("".join(block).split()))]
@@ -259,32 +284,35 @@ def _kept_texts(tops: list[Element], template: frozenset[bytes]) -> list[str]:
 def main_text(page: str | None, template: frozenset[bytes] = frozenset()) -> str:
     """The article of a page: its blocks, each with single spaces, joined by one space."""
     root = parse(page or "")
-    tops = _article(root)
-    if template and tops[0].tag != "article":
+    if template:
         _digest(root)
-        return " ".join(_kept_texts(tops, template))
-    return " ".join(_kept_texts(tops, frozenset()))
+    tops = _article(root, template)
+    return " ".join(_kept_texts(tops, template if tops[0].tag != "article" else frozenset()))
 
 
-def subtrees(page: str | None) -> tuple[bytes, list[bytes]]:
-    """A hash of the main text, and the distinct hashes of the containers on the page.
+def subtrees(page: str | None) -> tuple[bytes, list[bytes], list[bytes]]:
+    """A hash of the main text, and the distinct hashes of the containers outside articles.
 
-    None of a page with an article element: its text doesn't depend on any template.
+    First those that only a template removes, then those that go in any case, such as menus
+    and what stands in them: the same box may stand unmarked on another page.
     """
     root = parse(page or "")
+    _digest(root)
     tops = _article(root)
-    found: set[bytes] = set()
-    todo = [root] if tops[0].tag != "article" else []
-    if todo:
-        _digest(root)
+    articles = set(tops) if tops[0].tag == "article" else set()
+    left: set[bytes] = set()
+    gone: set[bytes] = set()
+    todo = [(root, False)]
     while todo:
-        element = todo.pop()
-        if element.children and element.tag in BLOCKS and element.tag not in TEXT_BLOCKS and element not in tops \
-                and element.tag not in DROPPED and not element.marked:
-            found.add(element.digest)
-        if element.tag not in DROPPED and not element.marked:  # these go in any case
-            todo += [c for c in element.children if isinstance(c, Element)]
-    return blake2b(" ".join(_kept_texts(tops, frozenset())).encode("utf-8", "replace"), digest_size=8).digest(), sorted(found)
+        element, dropped = todo.pop()
+        if element in articles:
+            continue
+        dropped = dropped or element.tag in DROPPED or element.marked > 0
+        if element.children and _container(element) and element not in tops:
+            (gone if dropped else left).add(element.digest)
+        todo += [(c, dropped) for c in element.children if isinstance(c, Element)]
+    text = " ".join(_kept_texts(tops, frozenset()))
+    return blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), sorted(left), sorted(gone - left)
 
 
 def host_of(url: Column) -> Column:
@@ -303,14 +331,14 @@ def page_templates(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFram
     Pages with the same article count once, so a copied page doesn't turn its own
     parts into template.  ``pages`` has url and html; pages without template are left out.
     """
-    @F.pandas_udf("article binary, parts array<binary>")
+    @F.pandas_udf("article binary, parts array<binary>, gone array<binary>")
     def hashed(pages: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([subtrees(p) for p in pages], columns=["article", "parts"])
+        return pd.DataFrame([subtrees(p) for p in pages], columns=["article", "parts", "gone"])
 
     seen = stored(pages.select(host_of(F.col("url")).alias("host"), _page_key(F.col("html")).alias("page"),
                                hashed(F.col("html")).alias("h"))
-                  .select("host", "page", "h.article", "h.parts"), "page-parts")
-    repeated = stored(seen.select("host", "article", F.explode("parts").alias("part")).distinct()
+                  .select("host", "page", "h.*"), "page-parts")
+    repeated = stored(seen.select("host", "article", F.explode(F.concat("parts", "gone")).alias("part")).distinct()
                       .groupBy("host", "part").agg(F.count(F.lit(1)).alias("n"))
                       .where(F.col("n") >= least_pages).select("host", "part"), "page-templates")
     return stored(seen.select("host", "page", F.explode("parts").alias("part")).join(repeated, ["host", "part"])
