@@ -4,6 +4,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tidewater.plans import driver_review, fleet, follower_graph, lookups, quotes, transactions, weblog
 from tidewater.plans.social import follow_edges
@@ -143,3 +144,19 @@ def test_page_flow_over_midnight_and_gaps(spark):
 def test_subtotals_of_no_sales(spark):
     none = spark.createDataFrame([], "file_name string, line_no long, value string")
     assert transactions.sales_subtotals(none).collect() == []
+
+
+def test_suggestions_counted_in_many_buckets(spark, monkeypatch):
+    edges = {(a, b) for a in range(40) for b in range(40) if a != b and (a * 7 + b * 11) % 13 < 3}
+    follows = {a: {b for x, b in edges if x == a} for a in range(40)}
+    want = set()
+    for user, mine in follows.items():
+        common = {c: sum(c in follows[via] for via in mine) for c in range(40) if c != user and c not in mine}
+        best = sorted((-n, c) for c, n in common.items() if n)[:5]
+        want |= {(user, rank, c, -n) for rank, (n, c) in enumerate(best, 1)}
+    monkeypatch.setattr(follower_graph, "PATHS", 200)
+    got = follower_graph.follow_suggestions(spark.createDataFrame(sorted(edges), "follower bigint, followee bigint"))
+    # Dealing by bucket is all that the counts need: no task gathers the paths of others again.
+    tasks = got.select("user_id", F.spark_partition_id().alias("task")).distinct()
+    assert {tuple(r) for r in got.collect()} == want and want
+    assert tasks.select("task").distinct().count() > 8

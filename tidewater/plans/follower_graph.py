@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from tidewater.plans.social import follow_edges
 from tidewater.session import ensure_utc, new_work_dir
+from tidewater.sources.io import stored
 from tidewater.sources.tables import Tables
 
+#: Paths of two follows that one task counts, about.
+PATHS = 1_000_000
+
 
 def follow_influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """Score of every user in the graph: a follow passes on ``damping`` of the follower's score,
@@ -72,16 +76,26 @@ def _still_to_come(state: DataFrame, damping: float, tolerance: float) -> float
 def follow_suggestions(edges: DataFrame, n: int = 5) -> DataFrame:
     """For every user the ``n`` users most followed by those they follow and not yet followed themselves.
 
-    Ties go to the smaller id.  The follows that exist already go into the same count as
-    the suggestions, marked, so that leaving them out takes no further join.
+    Ties go to the smaller id.  Users are dealt into buckets, as many as the number of paths
+    of two follows asks for, and each bucket gets the follows of those whom its users follow.
+    So all counts of a user are made in one task, and tasks don't grow with the graph.  Every
+    user is also taken to follow themselves: what is found that way is followed already.
     """
-    mine = edges.select(F.col("follower").alias("user_id"), F.col("followee").alias("via"))
-    theirs = edges.select(F.col("follower").alias("via"), F.col("followee").alias("suggested"))
-    found = mine.join(theirs, "via").where("user_id <> suggested").select("user_id", "suggested", F.lit(1).alias("common"))
-    known = mine.select("user_id", F.col("via").alias("suggested"), F.lit(None).cast("int").alias("common"))
-    counted = found.unionByName(known).groupBy("user_id", "suggested").agg(
-        F.count("common").alias("common"), F.count(F.lit(1)).alias("rows"))
-    order = Window.partitionBy("user_id").orderBy(F.desc("common"), "suggested")
+    spark = edges.sparkSession
+    edges = stored(edges, new_work_dir(spark, "follow_suggestions"))
+    follows = edges.groupBy(F.col("follower").alias("user_id")).agg(F.count(F.lit(1)).alias("out"))
+    followed = edges.groupBy(F.col("followee").alias("user_id")).agg(F.count(F.lit(1)).alias("in"))
+    paths = follows.join(followed, "user_id").agg(F.sum(F.col("in") * F.col("out"))).first()[0] or 0
+    buckets = 1 + paths // PATHS
+    mine = edges.select(F.col("follower").alias("user_id"), F.col("followee").alias("via")) \
+        .unionByName(follows.select("user_id", F.col("user_id").alias("via"))) \
+        .withColumn("bucket", F.pmod(F.hash("user_id"), F.lit(buckets)))
+    theirs = edges.select(F.col("follower").alias("via"), F.col("followee").alias("suggested")) \
+        .join(mine.select("bucket", "via").distinct(), "via")
+    counted = mine.repartition(buckets, "bucket").join(theirs.repartition(buckets, "bucket"), ["bucket", "via"]) \
+        .where("user_id <> suggested").groupBy("bucket", "user_id", "suggested").agg(
+            F.count(F.when(F.col("via") != F.col("user_id"), 1)).alias("common"), F.count(F.lit(1)).alias("rows"))
+    order = Window.partitionBy("bucket", "user_id").orderBy(F.desc("common"), "suggested")
     return counted.where("common = rows").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n) \
         .select("user_id", "rank", "suggested", "common")
 
