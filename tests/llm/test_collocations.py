@@ -64,6 +64,14 @@ def test_equals_counts_in_one_place(spark, monkeypatch, burst, held):
     assert sum(sums.values()) == 2 * totals["en"] + pairs
 
 
+def test_runs_leave_a_task_in_small_batches(monkeypatch):
+    monkeypatch.setattr(module, "SENT", 100)
+    counter = PhraseCounter(50)
+    counter.add("en", [" ".join(f"w{i}" for i in range(500)).encode()])
+    sizes = [run.nbytes for run in counter.rest()]
+    assert len(sizes) > 10 and max(sizes) < sum(sizes) / 10
+
+
 def test_counts_of_phrases(spark):
     docs = spark.createDataFrame([(1, "b b b b, b b", None, "x")], SCHEMA)
     assert {tuple(r) for r in phrase_counts(docs, 1).collect()} == \
