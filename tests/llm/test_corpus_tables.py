@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.conftest import data
 from tidewater.llm import bpe, html_extraction, mixing, ngram_join, warc
+from tidewater.llm.storage import stored
 from tidewater.session import shared_root
 
 
@@ -62,6 +64,29 @@ def test_large_groups_are_searched_in_blocks(spark, monkeypatch):
     assert {r.component_id for r in ngram_join.near_duplicates(df).collect()} == {0}
 
 
+def test_near_copies_shuffle_no_texts(spark):
+    """Made-up texts of random words; every tenth has a near copy."""
+    draw = random.Random(5)
+    rows = [(i, " ".join(f"{draw.getrandbits(96):024x}" for _ in range(200))) for i in range(2000)]
+    rows += [(5000 + i, text + " end") for i, text in rows[::10]]
+    df = stored(spark.createDataFrame(rows, "doc_id long, text string"), "texts")
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+
+    def shuffled():
+        return {f: f.stat().st_size for folder in folders for f in Path(folder.getPath()).glob("*/shuffle_*.data")}
+
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with large tables
+    try:
+        before = shuffled()
+        kept = {r.doc_id for r in ngram_join.without_near_copies(df).collect()}
+        written = sum(size for f, size in shuffled().items() if f not in before)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert kept == set(range(2000))
+    assert 0 < written < sum(len(text) for _, text in rows) / 2
+
+
 def test_targets_share_everything_within_limits(spark):
     totals = spark.createDataFrame([("a", 10, 1.0), ("b", 1000, 2.0), ("c", 40, 3.0), (None, 500, 1.0), ("z", 0, 2.0)],
                                    "source string, source_size long, weight double")

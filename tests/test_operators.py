@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidewater.functions import columns as C
 from tidewater.operators import changelog, scd
 from tidewater.operators.aggregates import distinct_count_by, duplicate_count, top_k
-from tidewater.operators.joins import bounded_broadcast, cogroup_by_key, subtract_rows
+from tidewater.operators.joins import bounded_broadcast, cogroup_by_key, split_by_keys, subtract_rows
 from tidewater.plans import documents, quotes, retail, social, transactions
 
 
@@ -261,3 +261,16 @@ def test_user_functions(spark):
     out = udf.rows_per_input(spark.createDataFrame([(1, "x y"), (2, None)], "id int, t string"),
                              words, "word string, pos int", ["t"])
     assert rows(out.select("id", "word", "pos")) == [(1, "x", 0), (1, "y", 1), (2, "", 0)]
+
+
+def test_split_by_keys_misses_no_key_and_keeps_all_rows(spark):
+    df = spark.createDataFrame([(i % 5000, f"r{i}") for i in range(6000)] + [(None, "none")], "id long, name string")
+    keys = spark.range(0, 5000, 50).select(F.col("id"))
+    for most_bits in (1 << 27, 64):  # few marks let more rows through, never fewer
+        likely, others = split_by_keys(df, keys, "id", most_bits)
+        likely, others = likely.collect(), others.collect()
+        assert sorted(r.name for r in likely + others) == sorted(r.name for r in df.collect())
+        assert not [r for r in others if r.id is not None and r.id % 50 == 0]
+        assert others or most_bits == 64
+    likely, others = split_by_keys(df, keys.where("id < 0"), "id")
+    assert likely.count() == 0 and others.count() == 6001

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected
 from tidewater.llm.storage import shuffle_width, stored
+from tidewater.operators.joins import split_by_keys
 from tidewater.sources.tables import load
 
 #: Words of a shingle, and the similarity in percent from which two texts link.
@@ -233,18 +234,20 @@ def _links(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> Dat
     shared = dealt.groupBy("bucket") \
         .applyInArrow(lambda rows: _count_shared(rows, buckets), "slot bigint, keys binary, counts binary") \
         .groupBy("slot").applyInArrow(_sum_shared, "key bigint, shared bigint")
-    hopeful = classes.join(shared, "key").where(F.col("shared") * 100 >= F.col("n_shingles") * percent).select("key", "doc_id")
+    hopeful = stored(classes.join(shared, "key").where(F.col("shared") * 100 >= F.col("n_shingles") * percent)
+                     .select("key", "doc_id", "n_shingles"), "hopeful-sets")
 
-    # The shingles of the sets that are left, read from one document of each class.
+    # The shingles of the sets that are left, read from one document of each class.  No text is shuffled.
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(t, words) for t in batch.column("text").to_pylist()]
-            yield pa.record_batch({"wanted": batch.column("key"), "key": pa.array([set_key(s) for s in sets], pa.int64()),
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "key": pa.array([set_key(s) for s in sets], pa.int64()),
                                    "hashes": pa.array([s.tobytes() for s in sets], pa.binary())})
 
-    sets = stored(docs.join(hopeful, "doc_id").select("key", "text")
-                  .mapInArrow(sets_of, "wanted bigint, key bigint, hashes binary")
-                  .where("wanted = key").drop("wanted").dropDuplicates(["key"]), "shingle-sets")
+    likely, _ = split_by_keys(docs, hopeful.select("doc_id"), "doc_id")
+    sets = stored(likely.mapInArrow(sets_of, "doc_id bigint, key bigint, hashes binary")
+                  .join(hopeful, ["key", "doc_id"], "left_semi")
+                  .dropDuplicates(["key", "doc_id"]).drop("doc_id"), "shingle-sets")
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -252,13 +255,15 @@ def _links(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> Dat
             lengths = np.array([len(h) for h in hashes], np.int64)
             if len(hashes):
                 yield pa.record_batch({"key": np.repeat(batch.column("key").to_numpy(), lengths),
-                                       "size": np.repeat(lengths, lengths), "hash": np.concatenate(hashes)})
+                                       "hash": np.concatenate(hashes)})
 
-    each = sets.mapInArrow(spread, "key bigint, size bigint, hash bigint")
+    # Dealt out once, for the count and for the join with it; the filter makes both plans read the same exchange.
+    each = sets.mapInArrow(spread, "key bigint, hash bigint").where("key is not null and hash is not null").repartition("hash")
     common = each.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("head")).where("n > 1")
-    own = each.join(common, "hash").groupBy("key").agg(
-        F.array_sort(F.collect_list(F.struct("n", "hash", "head"))).alias("common"), F.first("size").alias("size"))
-    beyond = F.size("common") - F.ceil(F.col("size") * percent / 100) + 1
+    # Shingles that tie in this order have the same head, so it does not matter which of them a set takes.
+    own = each.join(common, "hash").groupBy("key").agg(F.array_sort(F.collect_list(F.struct("n", "head"))).alias("common")) \
+        .join(hopeful.select("key", "n_shingles"), "key")
+    beyond = F.size("common") - F.ceil(F.col("n_shingles") * percent / 100) + 1
     rarest = own.where(beyond > 0).select("key", F.explode(F.slice("common", 1, beyond.cast("int"))).alias("c"))
     groups = connected(rarest.select(F.col("key").alias("a"), F.col("c.head").alias("b")).distinct())
 
@@ -302,11 +307,12 @@ def without_near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Rows with a null id stay.  Rows that repeat an id stay together when one of them does.
     """
-    gone = near_duplicates(df, id_col, text_col).where("doc_id is not null").groupBy("doc_id") \
-        .agg(F.min(F.col("doc_id") != F.col("component_id")).alias("gone")).where("gone") \
-        .select("doc_id")
+    gone = stored(near_duplicates(df, id_col, text_col).where("doc_id is not null").groupBy("doc_id")
+                  .agg(F.min(F.col("doc_id") != F.col("component_id")).alias("gone")).where("gone")
+                  .select("doc_id"), "near-copies")
     rows = df.select(F.col(id_col).cast("bigint").alias("doc_id"), F.struct("*").alias("row"))
-    return rows.join(gone, "doc_id", "left_anti").select("row.*")
+    likely, others = split_by_keys(rows, gone, "doc_id")
+    return others.union(likely.join(gone, "doc_id", "left_anti")).select("row.*")
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:

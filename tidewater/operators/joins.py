@@ -37,6 +37,27 @@ def broadcast_lookup(
     return df.join(bounded_broadcast(lookup, max_rows), on, how)
 
 
+def split_by_keys(df: DataFrame, keys: DataFrame, on: str, most_bits: int = 1 << 27) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``df`` whose ``on`` may be among ``keys``, and those whose ``on`` is not.
+
+    No row of the first part is missed; a few others are in it, so an exact join
+    follows, which then shuffles those rows only.  Every task gets a bitmap of
+    hashed keys, of ``most_bits`` at most: with more keys the first part has more
+    rows than needed.  ``keys`` is read twice or more and has one column, ``on``,
+    of the same type as in ``df``.
+    """
+    bits = min(max(32 * keys.count(), 1 << 15), most_bits)
+    place = F.pmod(F.xxhash64(on), F.lit(bits)) + 1
+    marks = keys.groupBy(F.bitmap_bucket_number(place).alias("marks_bucket")) \
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("marks"))
+    place = F.pmod(F.xxhash64(df[on]), F.lit(bits)) + 1
+    bit = F.bitmap_bit_position(place).cast("int")
+    byte = F.conv(F.hex(F.substring(F.col("marks"), F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    marked = (F.bitmap_bucket_number(place) == F.col("marks_bucket")) & (F.getbit(byte, bit % 8) == 1)
+    marks = F.broadcast(marks)
+    return df.join(marks, marked, "left_semi"), df.join(marks, marked, "left_anti")
+
+
 def subtract_rows(a: DataFrame, b: DataFrame) -> DataFrame:
     """Rows of ``a`` whose whole tuple does not occur in ``b``, nulls equal, repeats kept.
 
