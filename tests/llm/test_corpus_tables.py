@@ -5,6 +5,7 @@ import os
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -213,6 +214,13 @@ def test_tokens_of_the_mix_are_kept(spark):
         [(1, len(ids), ids), (1, len(ids), ids), (2, 0, [])]
 
 
+def test_tokens_leave_a_task_in_small_batches():
+    texts = [f"text {i}" for i in range(2500)]
+    parts = list(bpe.there_and_back(bpe.read_vocabulary(), [pa.array(texts), pa.array([], pa.string())]))
+    assert [len(p) for p in parts] == [1000, 1000, 500]
+    assert [r["back"] for p in parts for r in p.to_pylist()] == texts
+
+
 def test_texts_stay_where_no_language_is_labelled(spark):
     docs = spark.createDataFrame([(1, "the house", None), (2, "das Haus", None), (3, "12 %", None), (4, None, None), (5, "", None)],
                                  "doc_id long, text string, lang string")

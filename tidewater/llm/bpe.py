@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
@@ -31,6 +31,9 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Words whose tokens a task remembers before it starts over, and words that it tests at once.
 REMEMBERED, GROUP = 400_000, 50_000
 
+#: Texts whose tokens leave a task together.
+ROWS = 1_000
+
 
 def byte_of_char() -> dict[str, int]:
     """Vocabulary files write bytes as characters: visible Latin-1 characters stand
@@ -238,18 +241,25 @@ def decoded(vocabulary: str, ids: Column) -> Column:
     return decode(ids)
 
 
+def there_and_back(vocabulary: str, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """Token ids of texts and what they decode to, some texts at a time, to keep the arrays small."""
+    codec = _codec(vocabulary)
+    for batch in batches:
+        for start in range(0, len(batch), ROWS):
+            ids, counts = codec.encode(batch.slice(start, ROWS).to_pylist())
+            offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
+            yield pa.StructArray.from_arrays(
+                [pa.ListArray.from_arrays(offsets, pa.array(ids)), pa.array(codec.decode(ids, counts), pa.string())],
+                ["ids", "back"])
+
+
 def round_trip(vocabulary: str, text: Column) -> Column:
     """Struct column of the token ids of each text, ``ids``, and what they decode to, ``back``."""
     @F.arrow_udf("ids array<int>, back string")
-    def there_and_back(texts: pa.Array) -> pa.Array:
-        codec = _codec(vocabulary)
-        ids, counts = codec.encode(texts.to_pylist())
-        offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
-        return pa.StructArray.from_arrays(
-            [pa.ListArray.from_arrays(offsets, pa.array(ids)), pa.array(codec.decode(ids, counts), pa.string())],
-            ["ids", "back"])
-
-    return there_and_back(text)
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return there_and_back(vocabulary, batches)
+
+    return coded(text)
 
 
 def read_vocabulary(path: str | None = None) -> str:
